@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windtally.settings import ensure_checkpoint_dir
+
 # Largest arrival range handled by one task of a running computation.
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
@@ -66,36 +68,45 @@ def running_over_arrival(
     out_col: str,
     by: tuple[str, ...] = (),
     order_col: str = "arrival_seq",
-    collapse_copies: bool = True,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    materialize: bool = True,
 ) -> DataFrame:
-    """Add `out_col`: the running max of `value` (how="max") or the running row count
-    (how="count") over all rows of the same `by` group with `order_col` <= the row's own.
-
-    Plan: one shuffle on (by, bucket); copies of a row (same `order_col`) are collapsed inside
-    that partitioning; a window sorted on `order_col` runs per (by, bucket); the per-bucket
-    totals of earlier buckets are joined back on (by, bucket), which matches the existing
-    partitioning, so only the small summary side moves.
+    """Add `out_col`: the running max of `value` (how="max") or the running count of distinct
+    `order_col` values (how="count") over the rows of the same `by` group with `order_col` <=
+    the row's own. Copies (rows repeating an `order_col` value) are collapsed to one row.
+
+    Plan: one shuffle on (by, bucket). With `materialize`, the shuffled narrow rows are saved
+    with a reliable checkpoint, which keeps their hash partitioning, so the sorted window per
+    (by, bucket) and the per-bucket totals both read them without another shuffle and without
+    recomputing the input. The totals of earlier buckets (a table of at most one row per
+    bucket and group) are joined back on (by, bucket); only that small side moves.
     """
     if how not in ("max", "count"):
         raise ValueError("how must be 'max' or 'count'")
     keys = [*by, BUCKET]
-    part = with_bucket(df, rng, order_col, rows_per_bucket).repartition(*keys)
-    if collapse_copies:
-        part = part.dropDuplicates([*keys, order_col])
+    part = with_bucket(df, rng, order_col, rows_per_bucket)
     if how == "max":
         part = part.withColumn("_running_value", value)
-        agg_in_bucket = F.max("_running_value")
+    part = part.repartition(*keys)
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        part = part.checkpoint(eager=True)
+
+    ordered = Window.partitionBy(*keys).orderBy(order_col)
+    if how == "max":
+        in_bucket = F.max("_running_value").over(
+            ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         bucket_total = F.max("_running_value")
         carry_total = F.max("_bucket_total")
     else:
-        agg_in_bucket = F.count(F.lit(1))
-        bucket_total = F.count(F.lit(1))
+        in_bucket = F.dense_rank().over(ordered)
+        bucket_total = F.count_distinct(order_col)
         carry_total = F.sum("_bucket_total")
-    in_bucket = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = part.withColumn("_in_bucket", agg_in_bucket.over(in_bucket))
-
+    local = (
+        part.withColumn("_in_bucket", in_bucket)
+        .withColumn("_copy", F.lag(order_col).over(ordered) == F.col(order_col))
+        .where(F.col("_copy").isNull() | ~F.col("_copy"))
+    )
     earlier = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = (
@@ -108,7 +119,8 @@ def running_over_arrival(
         result = F.greatest(F.col("_in_bucket"), F.col("_carry"))
     else:
         result = F.col("_in_bucket") + F.coalesce(F.col("_carry"), F.lit(0))
-    drop = [BUCKET, "_in_bucket", "_carry"] + (["_running_value"] if how == "max" else [])
+    drop = [BUCKET, "_in_bucket", "_carry", "_copy"] + (
+        ["_running_value"] if how == "max" else [])
     return joined.withColumn(out_col, result).drop(*drop)
 
 

@@ -16,32 +16,33 @@ STRICT = "strict"
 LENIENT = "lenient"
 
 SALE_COLUMNS = ("arrival_seq", "topic_partition", "topic_offset", "id", "make", "year", "ts")
+DECODED_COLUMNS = (*SALE_COLUMNS, "reason")
 
 
-def deliveries(messages: DataFrame) -> DataFrame:
-    """One row per delivery: drop the rows the landing wrote twice (equal `arrival_seq`)."""
-    return messages.dropDuplicates(["arrival_seq"])
+def deliveries(rows: DataFrame) -> DataFrame:
+    """One row per delivery: drop the rows the landing wrote twice.
+
+    Copies share `arrival_seq` and are equal in every column, so this is a plain `distinct`,
+    which aggregates on the map side with hash keys only (no string buffers to sort).
+    """
+    return rows.distinct()
 
 
 def decode_messages(messages: DataFrame, payload_col: str = "msg_value",
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every delivery, valid or not, into sale columns plus `reason` (null when valid).
 
-    The payload text itself is only kept when listed in `keep`, so wide payloads (notes of
-    several kilobytes) are not carried into later shuffles.
+    The decoded struct is expanded with `inline`, so the payload is parsed once per row and
+    a later filter on `reason` stays above the parse instead of being pushed into the scan,
+    where it would parse every payload a second time. The payload text itself is only kept
+    when listed in `keep`, so wide payloads (notes of several kilobytes) are not carried into
+    later shuffles.
     """
-    d = decoded_payload(payload_col)
     extra = [c for c in keep if c not in ("id", "make", "year", "ts", "reason")]
-    return (
-        messages
-        .withColumn("_sale", d)
-        .select(
-            "arrival_seq", "topic_partition", "topic_offset",
-            F.col("_sale.id").alias("id"), F.col("_sale.make").alias("make"),
-            F.col("_sale.year").alias("year"), F.col("msg_ts").alias("ts"),
-            F.col("_sale.reason").alias("reason"), *extra,
-        )
-    )
+    return messages.select(
+        "arrival_seq", "topic_partition", "topic_offset", F.col("msg_ts").alias("ts"),
+        *extra, F.inline(F.array(decoded_payload(payload_col))),
+    ).select(*DECODED_COLUMNS, *extra)
 
 
 def fail_on_bad(decoded: DataFrame, what: str = "delivery") -> DataFrame:

@@ -30,6 +30,7 @@ def flag_late(
     clock_by: tuple[str, ...] = (),
     initial_clock: Column | None = None,
     order_col: str = "arrival_seq",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add clock_start (C at the sale's arrival) and late (window_start <= C - R).
 
@@ -40,7 +41,7 @@ def flag_late(
     """
     clocked = running_over_arrival(
         windowed, rng, F.col("window_start"), "max", "clock_start",
-        by=clock_by, order_col=order_col,
+        by=clock_by, order_col=order_col, materialize=materialize,
     )
     if initial_clock is not None:
         clocked = clocked.withColumn("clock_start", F.greatest("clock_start", initial_clock))

@@ -23,7 +23,9 @@ from windtally.operators import uploads as up
 from windtally.operators import windows
 from windtally.operators.arrival import arrival_range, lower_median, running_over_arrival
 from windtally.settings import StatsSettings, shared_work_dir
-from windtally.sources.tables import read_messages, read_requests, read_upload_lines
+from windtally.sources.tables import read_requests, read_upload_lines
+from windtally.sources.tables import read_messages as _read_landed
+from windtally.sources.tables import spread
 
 DEFAULT = StatsSettings()
 HOURLY = StatsSettings(window_ms=3_600_000)
@@ -43,6 +45,11 @@ LOOKUP_NOW = _utc(2024, 5, 7, 2, 0, 0)
 
 # ---------------------------------------------------------------- shared building steps
 
+def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic, spread over enough tasks for payload decoding."""
+    return spread(_read_landed(spark, tables_dir))
+
+
 def sales(spark: SparkSession, tables_dir: str, mode: str = decode.LENIENT) -> DataFrame:
     """Valid deliveries as typed sales, one row per arrival_seq."""
     return decode.decode_sales(read_messages(spark, tables_dir), mode)
@@ -63,16 +70,17 @@ def _sale_rows(messages: DataFrame, settings: StatsSettings) -> DataFrame:
 def flagged_sales(spark: SparkSession, tables_dir: str, settings: StatsSettings = DEFAULT,
                   clock_by: tuple[str, ...] = (), up_to_seq: int | None = None) -> DataFrame:
     """Windowed sales (one row per delivery) with clock_start and late."""
-    messages = read_messages(spark, tables_dir)
+    messages = _read_landed(spark, tables_dir)
     if up_to_seq is not None:
         messages = messages.where(F.col("arrival_seq") <= F.lit(up_to_seq))
     rng = arrival_range(messages)
+    messages = spread(messages)
     return lateness.flag_late(_sale_rows(messages, settings), rng, settings, clock_by)
 
 
 def median_arrival(spark: SparkSession, tables_dir: str) -> int | None:
     """N: the median arrival_seq of the landed topic (lower median over its rows)."""
-    return lower_median(read_messages(spark, tables_dir).select("arrival_seq"), "arrival_seq")
+    return lower_median(_read_landed(spark, tables_dir).select("arrival_seq"), "arrival_seq")
 
 
 # ---------------------------------------------------------------- decoding and keys
@@ -122,8 +130,8 @@ def hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_stats(spark: SparkSession, tables_dir: str,
                   settings: StatsSettings = DEFAULT) -> DataFrame:
     """Per sale, its window's count just after it, without a task per hot window."""
-    messages = read_messages(spark, tables_dir)
-    rows = _sale_rows(messages, settings)
+    messages = _read_landed(spark, tables_dir)
+    rows = _sale_rows(spread(messages), settings)
     counted = running_over_arrival(rows, arrival_range(messages), None, "count", "quantity",
                                    by=("key", "window_start"))
     return counted.select("arrival_seq", "key", "window_start", "make", "year", "quantity")
@@ -209,11 +217,11 @@ def lookup_responses_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topic audits
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.dedupe_redeliveries(read_messages(spark, tables_dir))
+    return audit.dedupe_redeliveries(_read_landed(spark, tables_dir))
 
 
 def offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.offset_audit(read_messages(spark, tables_dir))
+    return audit.offset_audit(_read_landed(spark, tables_dir))
 
 
 def first_delivered_sales(spark: SparkSession, tables_dir: str,
@@ -291,7 +299,7 @@ def transform_in_place(spark: SparkSession, tables_dir: str,
                        factory: transform.TransformerFactory = transform.RecordTransformer
                        ) -> DataFrame:
     """Transform in the scan tasks; copies the landing wrote twice are collapsed afterwards."""
-    rows = (decode.decode_messages(read_messages(spark, tables_dir))
+    rows = (decode.decode_messages(_read_landed(spark, tables_dir))
             .where(F.col("reason").isNull()))
     done = transform.transform_in_place(keyed.keyed_sales(rows), factory)
     return done.dropDuplicates(["arrival_seq"])

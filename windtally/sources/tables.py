@@ -58,3 +58,15 @@ def read_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(tables_dir, REQUESTS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan of a few large row groups enough tasks for CPU-heavy work (JSON decoding).
+
+    Large tables already arrive in many splits and pass through unchanged; only a scan with
+    fewer partitions than the cluster's default parallelism is redistributed round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
