@@ -302,3 +302,22 @@ UPLOAD_FILE_STATS = _upload_stats("")
 UPLOAD_FIRST_LOAD_STATS = _upload_stats(
     "WHERE (file_name, loaded_at) IN (SELECT (file_name, min(timezone('UTC', loaded_at))) "
     "FROM sale_upload_lines GROUP BY file_name)")
+
+# Statistics the streaming store ends with over first deliveries only (redeliveries dropped).
+EXACTLY_ONCE_STREAM_STATS = (_FIRST + """,
+first_sales AS (SELECT * FROM first WHERE reason IS NULL)"""
+                             + _windowed(source="first_sales") + _FLAGGED + _LATE_AWARE
+                             + _RETAINED + """
+SELECT * FROM retained""")
+
+LATE_SALES_SIDE_OUTPUT = _BASE + _FLAGGED + """
+SELECT arrival_seq, key, id, make, year, ts, window_start, clock_start FROM flagged WHERE late"""
+
+READ_SALES_STREAM = """
+SELECT DISTINCT arrival_seq, topic_partition, topic_offset, msg_key, msg_value,
+       timezone('UTC', msg_ts) AS msg_ts
+FROM sale_messages"""
+
+STREAM_UPLOAD_FILES = _upload_stats("") .replace(
+    "FROM k GROUP BY key, window_start",
+    "FROM k WHERE window_start = (SELECT max(window_start) FROM k) GROUP BY key, window_start")

@@ -201,7 +201,9 @@ class StatisticsStore:
         if self.mode == PREDICTABLE:
             location = f"{self.layout.through}/batch_id={batch_id}"
             encode.write_through(keyed, location, self.through_partitions)
-            copy = encode.read_through(keyed.sparkSession, location)
+            copy = encode.read_through(
+                keyed.sparkSession, location,
+                T.StructType(keyed.schema.fields + [T.StructField("part", T.IntegerType())]))
             placed = (copy.repartition(self.through_partitions, "part")
                       .sortWithinPartitions("part", "key", "arrival_seq")
                       .select(*keyed.columns))
