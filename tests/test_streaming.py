@@ -52,7 +52,7 @@ def run_store(spark, msgs, root, files, **options):
 def test_store_equals_batch_whatever_the_batches(spark, scratch_dir, files):
     msgs = deliveries(spark)
     flags, history, retained = batch_results(spark, msgs)
-    layout = run_store(spark, msgs, scratch_dir, files)
+    layout = run_store(spark, msgs, scratch_dir, files, keep_history=True)
     assert_same_rows(st.read_live(spark, layout).toPandas(), retained.toPandas())
     assert_same_rows(st.read_history(spark, layout).toPandas(), history.toPandas())
     rebuilt = st.rebuild_from_changelog(st.read_changelog(spark, layout))

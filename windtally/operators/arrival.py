@@ -60,6 +60,24 @@ def with_bucket(df: DataFrame, rng: ArrivalRange, order_col: str = "arrival_seq"
     )
 
 
+def _checkpoint_keeping_partitioning(df: DataFrame) -> DataFrame:
+    """Save `df` with a reliable checkpoint whose hash partitioning the planner still knows.
+
+    An adaptive plan does not report its output partitioning to the checkpoint, so the
+    checkpoint job is planned without adaptive execution; later queries over the checkpoint
+    keep it.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def running_over_arrival(
     df: DataFrame,
     rng: ArrivalRange,
@@ -87,10 +105,12 @@ def running_over_arrival(
     part = with_bucket(df, rng, order_col, rows_per_bucket)
     if how == "max":
         part = part.withColumn("_running_value", value)
-    part = part.repartition(*keys)
+    # An explicit partition count keeps the hash partitioning fixed (adaptive execution does
+    # not coalesce it), so it survives the checkpoint and later steps on `keys` reuse it.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = part.repartition(partitions, *keys)
     if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        part = part.checkpoint(eager=True)
+        part = _checkpoint_keeping_partitioning(part)
 
     ordered = Window.partitionBy(*keys).orderBy(order_col)
     if how == "max":

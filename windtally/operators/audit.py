@@ -14,8 +14,12 @@ MESSAGE = ("topic_partition", "topic_offset")
 
 
 def _by_message(df: DataFrame) -> DataFrame:
-    """Co-locate all rows of a message and collapse copies of a delivery, in one shuffle."""
-    return df.repartition(*MESSAGE).dropDuplicates([*MESSAGE, "arrival_seq"])
+    """Co-locate all rows of a message and collapse copies of a delivery, in one shuffle.
+
+    Copies are equal in every column, so `distinct` collapses them with a hash aggregate that
+    reuses the message partitioning.
+    """
+    return df.repartition(*MESSAGE).distinct()
 
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ LOOKUP_NOW = _utc(2024, 5, 7, 2, 0, 0)
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic, spread over enough tasks for payload decoding."""
-    return spread(_read_landed(spark, tables_dir))
+    return spread(_read_landed(spark, tables_dir), "arrival_seq")
 
 
 def sales(spark: SparkSession, tables_dir: str, mode: str = decode.LENIENT) -> DataFrame:

@@ -60,13 +60,15 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(tables_dir, REQUESTS))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     """Give a scan of a few large row groups enough tasks for CPU-heavy work (JSON decoding).
 
     Large tables already arrive in many splits and pass through unchanged; only a scan with
-    fewer partitions than the cluster's default parallelism is redistributed round-robin.
+    fewer partitions than the cluster's default parallelism is redistributed. Spreading by
+    `by` (hash) instead of round-robin lets a later step that groups on that column, such as
+    collapsing copies of a delivery, reuse this shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, by) if by else df.repartition(target)
     return df

@@ -119,19 +119,19 @@ def rebuild_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed history table the default job upserts after every micro-batch."""
-    layout = run_topic_store(spark, tables_dir, "history")
+    layout = run_topic_store(spark, tables_dir, "history", keep_history=True)
     return st.read_history(spark, layout)
 
 
 def merge_live_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live-statistics table: upserted and expired after every micro-batch."""
-    layout = run_topic_store(spark, tables_dir, "live", keep_history=False)
+    layout = run_topic_store(spark, tables_dir, "live")
     return st.read_live(spark, layout)
 
 
 def late_sales_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The side table of sales the store discarded as late."""
-    layout = run_topic_store(spark, tables_dir, "late", keep_history=False)
+    layout = run_topic_store(spark, tables_dir, "late")
     schema = T.StructType([f for f in batch_late_schema().fields])
     return st.read_output(spark, layout, "late_sales", schema).select(*st.LATE_COLUMNS)
 
@@ -148,22 +148,19 @@ def batch_late_schema() -> T.StructType:
 
 def exactly_once_stream_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default job counting each topic message once, redeliveries dropped."""
-    layout = run_topic_store(spark, tables_dir, "exactly-once", exactly_once=True,
-                             keep_history=False)
+    layout = run_topic_store(spark, tables_dir, "exactly-once", exactly_once=True)
     return st.read_live(spark, layout)
 
 
 def transform_by_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 'predictable' job: through a keyed copy, transformer per key, then the store."""
-    layout = run_topic_store(spark, tables_dir, "predictable", mode=st.PREDICTABLE,
-                             keep_history=False)
+    layout = run_topic_store(spark, tables_dir, "predictable", mode=st.PREDICTABLE)
     return st.read_live(spark, layout)
 
 
 def transform_in_place_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 'unpredictable' job: transformer in the reading task, then the store."""
-    layout = run_topic_store(spark, tables_dir, "unpredictable", mode=st.UNPREDICTABLE,
-                             keep_history=False)
+    layout = run_topic_store(spark, tables_dir, "unpredictable", mode=st.UNPREDICTABLE)
     return st.read_live(spark, layout)
 
 
@@ -177,8 +174,7 @@ def run_configured_mode(spark: SparkSession, tables_dir: str, mode: str | None =
     if chosen not in st.MODES:
         return spark.createDataFrame([], st.STAT_SCHEMA)
     layout = run_topic_store(spark, tables_dir, f"mode-{chosen}", mode=chosen,
-                             settings=StatsSettings.from_retention_ms(retention_ms),
-                             keep_history=False)
+                             settings=StatsSettings.from_retention_ms(retention_ms))
     return st.read_live(spark, layout)
 
 
@@ -263,6 +259,6 @@ def stream_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed uploaded loads one per micro-batch into the windowed store."""
     layout = _layout(spark, "uploads")
     replay_loads(read_upload_lines(spark, tables_dir), _source(layout))
-    store = UploadStore(layout, decode_mode=decode.LENIENT, keep_history=False)
+    store = UploadStore(layout, decode_mode=decode.LENIENT)
     st.run_until_caught_up(upload_stream(spark, _source(layout)), store)
     return st.read_live(spark, layout).select(*STAT_COLUMNS)

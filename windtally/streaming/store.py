@@ -127,6 +127,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
+POSITION_SCHEMA = T.StructType([
+    T.StructField("topic_offset", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic_partition", T.IntegerType()),
+])
+
+
+def read_positions(spark: SparkSession, path: str) -> DataFrame | None:
+    """Topic positions delivered so far, partitioned by topic partition."""
+    try:
+        return spark.read.schema(POSITION_SCHEMA).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
 @dataclass
 class StatisticsStore:
     """The micro-batch function of a statistics job; pass `process_batch` to foreachBatch."""
@@ -139,7 +156,7 @@ class StatisticsStore:
     collapse_copies_across_batches: bool = True
     factory: transform.TransformerFactory = transform.RecordTransformer
     through_partitions: int = 10
-    keep_history: bool = True
+    keep_history: bool = False
     trace: bool = True
     runs: list = field(default_factory=list)
 
@@ -173,9 +190,7 @@ class StatisticsStore:
                 Window.partitionBy("topic_partition", "topic_offset").orderBy("arrival_seq")))
             .where(F.col("_n") == 1).drop("_n")
         )
-        seen = read_table(spark, self.layout.positions, T.StructType([
-            T.StructField("topic_partition", T.IntegerType()),
-            T.StructField("topic_offset", T.LongType())]))
+        seen = read_positions(spark, self.layout.positions)
         if seen is not None:
             ranges = (rows.groupBy("topic_partition")
                       .agg(F.min("topic_offset").alias("lo"), F.max("topic_offset").alias("hi"))
@@ -184,12 +199,18 @@ class StatisticsStore:
             for r in ranges:
                 cond = cond | ((F.col("topic_partition") == r["topic_partition"])
                                & F.col("topic_offset").between(r["lo"], r["hi"]))
-            earlier = seen.where((F.col("batch_id") < batch_id) & cond).drop("batch_id")
+            earlier = seen.where((F.col("batch_id") < batch_id) & cond).select(
+                "topic_partition", "topic_offset")
             first_here = first_here.join(earlier, on=["topic_partition", "topic_offset"],
                                          how="left_anti")
         first_here = first_here.persist(StorageLevel.MEMORY_AND_DISK)
-        _write_batch(first_here.select("topic_partition", "topic_offset"),
-                     self.layout.positions, batch_id)
+        # Positions are kept per topic partition, sorted by offset, so the range filter above
+        # prunes folders by partition and row groups by offset. A retried batch appends its
+        # positions again under the same batch_id, which the `batch_id < b` filter ignores.
+        (first_here.select("topic_partition", "topic_offset",
+                           F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .repartition("topic_partition").sortWithinPartitions("topic_partition", "topic_offset")
+         .write.mode("append").partitionBy("topic_partition").parquet(self.layout.positions))
         return first_here
 
     # ------------------------------------------------------------------ record transformer
@@ -224,52 +245,60 @@ class StatisticsStore:
         if prev is not None and prev["last_seq"] is not None and \
                 self.collapse_copies_across_batches:
             rows = rows.where(F.col("arrival_seq") > F.lit(prev["last_seq"]))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [rows]
+        cached = []
         try:
-            stats_row = rows.agg(F.min("arrival_seq").alias("lo"),
-                                 F.max("arrival_seq").alias("hi"),
-                                 F.count_distinct("arrival_seq").alias("n")).first()
             if self.exactly_once:
+                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(rows)
                 rows = self._first_positions(rows, batch_id)
                 cached.append(rows)
-            self._process(spark, rows, batch_id, prev, stats_row)
+            # Decode once; the payload text is only kept for bad deliveries.
+            decoded = (
+                decode.decode_messages(rows, keep=("msg_value",))
+                .withColumn("msg_value", F.when(F.col("reason").isNotNull(),
+                                                F.col("msg_value")))
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            cached.append(decoded)
+            self._process(spark, decoded, batch_id, prev)
         finally:
             for df in cached:
                 df.unpersist()
 
-    def _process(self, spark: SparkSession, rows: DataFrame, batch_id: int, prev,
-                 stats_row) -> None:
+    def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int, prev) -> None:
         s = self.settings
-        keep = ("msg_value",) if self.decode_mode == decode.LENIENT else ()
-        decoded = decode.decode_messages(rows, keep=keep)
-        if self.decode_mode == decode.STRICT:
-            decoded = decode.fail_on_bad(decoded)
-            bad_count = 0
-        else:
+        counts = decoded.agg(
+            F.min("arrival_seq").alias("lo"), F.max("arrival_seq").alias("hi"),
+            F.count_distinct("arrival_seq").alias("n"),
+            F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("arrival_seq")))
+            .alias("bad"),
+        ).first()
+        if counts["bad"] and self.decode_mode == decode.STRICT:
+            first_bad = decoded.where(F.col("reason").isNotNull()).agg(
+                F.min_by(F.struct("arrival_seq", "reason"), "arrival_seq")).first()[0]
+            raise ValueError(f"bad payload ({first_bad['reason']}) at arrival_seq "
+                             f"{first_bad['arrival_seq']}; stopping as configured")
+        if counts["bad"]:
             bad = (decode.deliveries(decoded.where(F.col("reason").isNotNull()))
                    .select("arrival_seq", "topic_partition", "topic_offset", "msg_value",
                            F.col("ts").alias("msg_ts"), "reason"))
-            bad = bad.persist(StorageLevel.MEMORY_AND_DISK)
             _write_batch(bad, self.layout.table("quarantine"), batch_id)
-            bad_count = bad.count()
-            bad.unpersist()
-        valid = decoded.where(F.col("reason").isNull()).drop("reason")
+        valid = decoded.where(F.col("reason").isNull()).drop("reason", "msg_value")
         keyed = self._transformed(
             rekey(valid).select(*KEYED_COLUMNS, "topic_partition", "topic_offset"), batch_id)
         windowed = assign_windows(keyed, s)
 
         prev_clock = None if prev is None else prev["clock"]
         seed = F.lit(prev_clock).cast("timestamp") if prev_clock is not None else None
-        lo = stats_row["lo"] if stats_row["lo"] is not None else 0
-        hi = stats_row["hi"] if stats_row["hi"] is not None else 0
-        flagged = flag_late(windowed, ArrivalRange(int(lo), int(hi)), s, initial_clock=seed)
+        rng = ArrivalRange(int(counts["lo"] or 0), int(counts["hi"] or 0))
+        flagged = flag_late(windowed, rng, s, initial_clock=seed, materialize=False)
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(flagged.where(F.col("late")).select(*LATE_COLUMNS),
-                         self.layout.table("late_sales"), batch_id)
             summary = flagged.agg(F.max("window_start").alias("newest"),
                                   F.count(F.when(F.col("late"), 1)).alias("late")).first()
+            if summary["late"]:
+                _write_batch(flagged.where(F.col("late")).select(*LATE_COLUMNS),
+                             self.layout.table("late_sales"), batch_id)
             clock = max([c for c in (prev_clock, summary["newest"]) if c is not None],
                         default=None)
             batch_stats = window_statistics(flagged.where(~F.col("late")), s)
@@ -278,9 +307,9 @@ class StatisticsStore:
             flagged.unpersist()
 
         prev_seq = None if prev is None else prev["last_seq"]
-        last_seq = max([v for v in (prev_seq, stats_row["hi"]) if v is not None], default=None)
+        last_seq = max([v for v in (prev_seq, counts["hi"]) if v is not None], default=None)
         progress = spark.createDataFrame(
-            [(clock, last_seq, int(stats_row["n"]), int(bad_count), int(summary["late"]))],
+            [(clock, last_seq, int(counts["n"]), int(counts["bad"]), int(summary["late"]))],
             PROGRESS_SCHEMA)
         _write_batch(progress, self.layout.progress, batch_id)
         self.runs.append(batch_id)
