@@ -212,7 +212,7 @@ def lookup_local_state(spark: SparkSession, tables_dir: str, year: str = batch.L
     lookup from the live windows saved in its checkpoint."""
     layout = _run_in_two_parts(spark, tables_dir, "local-state",
                                batch.median_arrival(spark, tables_dir), second_part=False)
-    saved = st.read_live(spark, layout, from_state=True)
+    saved = st.read_live(spark, layout)
     last = st.latest_batch(spark, layout)
     if last is not None and last["clock"] is not None:
         cutoff = F.unix_micros(F.lit(last["clock"]).cast("timestamp")) - F.lit(

@@ -27,7 +27,9 @@ windows from one batch to the next:
 Every write goes to the micro-batch's own `batch_id` partition with dynamic overwrite, and
 each batch reads only state written by earlier batch ids, so a retried batch rewrites exactly
 what it wrote before. The saved state (progress, live windows, delivered positions) lives in
-the store folder inside the job's checkpoint folder; output tables live beside it.
+the store folder inside the job's checkpoint folder and double as the table of live
+statistics; the other output tables (changelog, history, late sales, quarantine) live beside
+it.
 """
 
 from __future__ import annotations
@@ -342,9 +344,9 @@ class StatisticsStore:
                 cutoff = F.lit(clock).cast("timestamp")
                 live = merged.where(F.unix_micros("window_start")
                                     > F.unix_micros(cutoff) - F.lit(s.retention_us))
-            live = live.select(*STAT_COLUMNS)
-            _write_batch(live, self.layout.live_state, batch_id)
-            _write_batch(live, self.layout.table("live_stats"), batch_id)
+            # The live windows are both the store's saved state and its published table of
+            # live statistics: one versioned copy per micro-batch, read at the newest version.
+            _write_batch(live.select(*STAT_COLUMNS), self.layout.live_state, batch_id)
         finally:
             merged.unpersist()
 
@@ -382,11 +384,11 @@ def latest_batch(spark: SparkSession, layout: StoreLayout):
     return prog.orderBy(F.col("batch_id").desc()).limit(1).first()
 
 
-def read_live(spark: SparkSession, layout: StoreLayout, from_state: bool = False) -> DataFrame:
-    """The live statistics after the newest completed micro-batch."""
+def read_live(spark: SparkSession, layout: StoreLayout) -> DataFrame:
+    """The live statistics after the newest completed micro-batch, read from the store's
+    saved state in the job's checkpoint folder."""
     last = latest_batch(spark, layout)
-    path = layout.live_state if from_state else layout.table("live_stats")
-    table = None if last is None else read_table(spark, path, STAT_SCHEMA)
+    table = None if last is None else read_table(spark, layout.live_state, STAT_SCHEMA)
     if table is None:
         return spark.createDataFrame([], STAT_SCHEMA)
     return table.where(F.col("batch_id") == last["batch_id"]).select(*STAT_COLUMNS)
