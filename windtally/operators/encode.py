@@ -7,6 +7,9 @@ survives the round trip through `from_json`.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,15 +80,31 @@ def through(keyed: DataFrame, location: str, partitions: int = 10) -> DataFrame:
     return read_through(keyed.sparkSession, location)
 
 
+def _new_run_folder(location: str) -> str:
+    return f"{location.rstrip('/')}/run={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(stats: DataFrame, location: str) -> DataFrame:
-    """Replace the statistics table at `location` with `stats` and return it read back.
+    """Publish `stats` as the new content of the statistics table at `location`.
 
-    Rows are range-clustered and sorted by key, so a key lookup on the table skips the files
-    and row groups of other keys.
+    Each run writes a new version folder (`run=...`) and readers take the newest one, so a
+    rerun replaces the table's content without deleting anything and a reader never sees a
+    half-written version. Rows are range-clustered and sorted by key, so a key lookup skips the
+    files and row groups of other keys.
     """
+    folder = _new_run_folder(location)
     (
         stats.repartitionByRange("key", "window_start")
         .sortWithinPartitions("key", "window_start")
-        .write.mode("overwrite").parquet(location)
+        .write.parquet(folder)
     )
-    return stats.sparkSession.read.schema(stats.schema).parquet(location)
+    (stats.sparkSession.createDataFrame([(folder,)], "folder string")
+     .write.mode("append").json(f"{location.rstrip('/')}/_versions"))
+    return stats.sparkSession.read.schema(stats.schema).parquet(folder)
+
+
+def read_materialized(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The newest published version of a statistics table written by `materialize`."""
+    versions = spark.read.schema("folder string").json(f"{location.rstrip('/')}/_versions")
+    newest = versions.agg(F.max("folder")).first()[0]
+    return spark.read.schema(schema).parquet(newest)

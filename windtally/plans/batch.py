@@ -13,6 +13,7 @@ Defaults follow the source project: W = R = 300 s, lookups of year '2024' and ma
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -262,8 +263,9 @@ def encode_stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repartition_by_key(spark: SparkSession, tables_dir: str, partitions: int = 10,
                        location: str | None = None) -> DataFrame:
     """Write keyed sales to a durable copy in `partitions` parts by key and read it back."""
-    location = location or shared_work_dir(spark, "keyed-copy")
-    copy = encode.through(keyed.keyed_sales(sales(spark, tables_dir)), location, partitions)
+    folder = shared_work_dir(spark, "keyed-copy") if location is None else \
+        f"{location.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    copy = encode.through(keyed.keyed_sales(sales(spark, tables_dir)), folder, partitions)
     return copy.select("arrival_seq", "key", "id", "make", "year", "ts",
                        F.col("part").cast("int").alias("part"))
 

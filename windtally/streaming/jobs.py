@@ -164,12 +164,24 @@ def transform_in_place_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return st.read_live(spark, layout)
 
 
-def run_configured_mode(spark: SparkSession, tables_dir: str, mode: str | None = "none",
-                        retention_ms: int = 300_000) -> DataFrame:
+# Session settings read by `run_configured_mode` when no argument is given.
+MODE_SETTING = "windtally.transformer"
+RETENTION_SETTING = "windtally.retention-ms"
+
+
+def run_configured_mode(spark: SparkSession, tables_dir: str, mode: str | None = None,
+                        retention_ms: int | None = None) -> DataFrame:
     """Start the job the mode setting names, with window and retention from one setting.
 
-    An unknown or missing mode starts nothing and returns no statistics.
+    `mode` ('none', 'predictable' or 'unpredictable', any case) and `retention_ms` default to
+    the session settings `windtally.transformer` (default 'none') and
+    `windtally.retention-ms` (default 300000). An unknown mode starts nothing: no store is
+    created and no statistics are returned.
     """
+    if mode is None:
+        mode = spark.conf.get(MODE_SETTING, st.NONE)
+    if retention_ms is None:
+        retention_ms = int(spark.conf.get(RETENTION_SETTING, "300000"))
     chosen = (mode or "").strip().lower()
     if chosen not in st.MODES:
         return spark.createDataFrame([], st.STAT_SCHEMA)

@@ -337,7 +337,7 @@ class StatisticsStore:
             changed = merged.where("_changed").select(*STAT_COLUMNS)
             _write_batch(changed, self.layout.table("changelog"), batch_id)
             if self.keep_history:
-                merge_into_history(changed, self.layout.table("stats_history"))
+                merge_into_history(changed, self.layout.table("stats_history"), batch_id)
             if clock is None:
                 live = merged.where(F.lit(False))
             else:
@@ -351,28 +351,43 @@ class StatisticsStore:
             merged.unpersist()
 
 
-def merge_into_history(changed: DataFrame, path: str) -> None:
+HISTORY_SCHEMA = T.StructType(STAT_SCHEMA.fields + [
+    T.StructField("window_day", T.DateType()), T.StructField("batch_id", T.LongType())])
+
+
+def _newest_versions(history: DataFrame) -> DataFrame:
+    """Per window day, the rows of its newest version."""
+    newest = F.max("batch_id").over(Window.partitionBy("window_day"))
+    return history.withColumn("_newest", newest).where(
+        F.col("batch_id") == F.col("_newest")).drop("_newest")
+
+
+def merge_into_history(changed: DataFrame, path: str, batch_id: int) -> None:
     """Upsert changed statistics into a table keyed by (key, window_start).
 
-    The table is partitioned by the window's day; only days touched by the change set are
-    read, merged and replaced, so a micro-batch costs one day of statistics, not the table.
-    Changes carry absolute values, so merging the same change set twice changes nothing.
+    The table is partitioned by the window's day and versioned by micro-batch: a batch reads
+    the newest earlier version of each day it touches, merges its changes (insert new windows,
+    replace changed ones, delete nothing) and writes that day's new version under its own
+    batch_id. Older versions stay in place, so nothing is deleted, and a retried batch rewrites
+    only its own version with the same rows. A micro-batch costs the days it touches, not the
+    whole table.
     """
     spark = changed.sparkSession
     changed = changed.withColumn("window_day", F.to_date("window_start"))
     days = [r["window_day"] for r in changed.select("window_day").distinct().collect()]
     if not days:
         return
-    schema = T.StructType(STAT_SCHEMA.fields + [T.StructField("window_day", T.DateType())])
     try:
-        current = spark.read.schema(schema).parquet(path).where(F.col("window_day").isin(days))
+        current = (spark.read.schema(HISTORY_SCHEMA).parquet(path)
+                   .where(F.col("window_day").isin(days) & (F.col("batch_id") < batch_id)))
+        current = _newest_versions(current).drop("batch_id")
     except AnalysisException:
-        current = spark.createDataFrame([], schema)
+        current = spark.createDataFrame([], T.StructType(HISTORY_SCHEMA.fields[:-1]))
     merged = (current.join(changed, on=["key", "window_start"], how="left_anti")
               .unionByName(changed)
-              .checkpoint())
+              .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_day").parquet(path))
+     .partitionBy("window_day", "batch_id").parquet(path))
 
 
 # ---------------------------------------------------------------------- readers
@@ -406,12 +421,12 @@ def read_changelog(spark: SparkSession, layout: StoreLayout) -> DataFrame:
 
 
 def read_history(spark: SparkSession, layout: StoreLayout) -> DataFrame:
-    schema = T.StructType(STAT_SCHEMA.fields + [T.StructField("window_day", T.DateType())])
+    """The statistics history table: the newest version of every window day."""
     try:
-        return spark.read.schema(schema).parquet(layout.table("stats_history")).select(
-            *STAT_COLUMNS)
+        history = spark.read.schema(HISTORY_SCHEMA).parquet(layout.table("stats_history"))
     except AnalysisException:
         return spark.createDataFrame([], STAT_SCHEMA)
+    return _newest_versions(history).select(*STAT_COLUMNS)
 
 
 def rebuild_from_changelog(changelog: DataFrame) -> DataFrame:
