@@ -126,3 +126,13 @@ def test_upload_lines_classified(spark):
     sales = {r["line_no"]: r for r in uploads.load_sales(df).collect()}
     assert set(sales) == {2, 4}
     assert sales[4]["year"] == "" and sales[2]["key"] == "2020_a"
+
+
+def test_pipeline_modes_agree(spark):
+    from windtally.operators.pipeline import sales_pipeline
+    sales = batch.sales(spark, data_dir("sf0.001"))
+    results = [sales_pipeline(sales, mode).toPandas() for mode in ("none", "PREDICTABLE",
+                                                                   "unpredictable")]
+    from tests.helpers import assert_same_rows
+    assert_same_rows(results[1], results[0])
+    assert_same_rows(results[2], results[0])

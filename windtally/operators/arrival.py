@@ -43,6 +43,9 @@ class ArrivalRange:
         span = self.hi - self.lo + 1
         return max(int(rows_per_bucket), math.ceil(span / max_buckets), 1)
 
+    def bucket_count(self, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+        return math.ceil((self.hi - self.lo + 1) / self.bucket_width(rows_per_bucket))
+
 
 def arrival_range(df: DataFrame, order_col: str = "arrival_seq") -> ArrivalRange:
     """Bounds of the arrival positions: a one-row aggregate that only reads `order_col`."""
@@ -106,8 +109,10 @@ def running_over_arrival(
     if how == "max":
         part = part.withColumn("_running_value", value)
     # An explicit partition count keeps the hash partitioning fixed (adaptive execution does
-    # not coalesce it), so it survives the checkpoint and later steps on `keys` reuse it.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # not coalesce it), so it survives the checkpoint and later steps on `keys` reuse it. At
+    # least one partition per bucket keeps each sorted window task near one bucket's size.
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     rng.bucket_count(rows_per_bucket))
     part = part.repartition(partitions, *keys)
     if materialize:
         part = _checkpoint_keeping_partitioning(part)

@@ -32,17 +32,21 @@ def decode_messages(messages: DataFrame, payload_col: str = "msg_value",
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every delivery, valid or not, into sale columns plus `reason` (null when valid).
 
-    The decoded struct is expanded with `inline`, so the payload is parsed once per row and
-    a later filter on `reason` stays above the parse instead of being pushed into the scan,
-    where it would parse every payload a second time. The payload text itself is only kept
+    The decoded struct is computed in one projection, where code generation evaluates the
+    parse once for all fields, and then expanded with `inline`; a later filter on `reason`
+    therefore stays above the parse instead of being pushed into the scan, where it would
+    parse every payload a second time. The payload text itself is only kept
     when listed in `keep`, so wide payloads (notes of several kilobytes) are not carried into
     later shuffles.
     """
     extra = [c for c in keep if c not in ("id", "make", "year", "ts", "reason")]
-    return messages.select(
-        "arrival_seq", "topic_partition", "topic_offset", F.col("msg_ts").alias("ts"),
-        *extra, F.inline(F.array(decoded_payload(payload_col))),
-    ).select(*DECODED_COLUMNS, *extra)
+    cols = ["arrival_seq", "topic_partition", "topic_offset", F.col("msg_ts").alias("ts"), *extra]
+    return (
+        messages.select(*cols, decoded_payload(payload_col).alias("_sale"))
+        .select("arrival_seq", "topic_partition", "topic_offset", "ts", *extra,
+                F.inline(F.array("_sale")))
+        .select(*DECODED_COLUMNS, *extra)
+    )
 
 
 def fail_on_bad(decoded: DataFrame, what: str = "delivery") -> DataFrame:

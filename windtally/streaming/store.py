@@ -48,6 +48,7 @@ from windtally.operators.keyed import KEYED_COLUMNS, rekey
 from windtally.operators.lateness import flag_late
 from windtally.operators.windows import STAT_COLUMNS, assign_windows, window_statistics
 from windtally.settings import StatsSettings, ensure_checkpoint_dir
+from windtally.sources.tables import spread
 
 NONE, PREDICTABLE, UNPREDICTABLE = "none", "predictable", "unpredictable"
 MODES = (NONE, PREDICTABLE, UNPREDICTABLE)
@@ -254,9 +255,9 @@ class StatisticsStore:
                 cached.append(rows)
                 rows = self._first_positions(rows, batch_id)
                 cached.append(rows)
-            # Decode once; the payload text is only kept for bad deliveries.
+            # Decode once, over enough tasks; the payload text is only kept for bad deliveries.
             decoded = (
-                decode.decode_messages(rows, keep=("msg_value",))
+                decode.decode_messages(spread(rows, "arrival_seq"), keep=("msg_value",))
                 .withColumn("msg_value", F.when(F.col("reason").isNotNull(),
                                                 F.col("msg_value")))
                 .persist(StorageLevel.MEMORY_AND_DISK)
