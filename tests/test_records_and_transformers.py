@@ -136,3 +136,12 @@ def test_pipeline_modes_agree(spark):
     from tests.helpers import assert_same_rows
     assert_same_rows(results[1], results[0])
     assert_same_rows(results[2], results[0])
+
+
+def test_bulk_load_strict_stops_and_lenient_writes(spark):
+    import pytest
+    with pytest.raises(Exception):
+        batch.bulk_load_upload_files(spark, data_dir("sf0.001"), mode="strict")
+    loaded = batch.bulk_load_upload_files(spark, data_dir("sf0.001"))
+    report = batch.upload_validation_report(spark, data_dir("sf0.001"))
+    assert loaded.count() == report.agg(F.sum("valid")).first()[0]

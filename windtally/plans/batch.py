@@ -13,10 +13,11 @@ Defaults follow the source project: W = R = 300 s, lookups of year '2024' and ma
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.operators import audit, decode, encode, keyed, lateness, lookups, transform
@@ -28,6 +29,8 @@ from windtally.sources.tables import read_requests, read_upload_lines
 from windtally.sources.tables import read_messages as _read_landed
 from windtally.sources.tables import spread
 
+log = logging.getLogger(__name__)
+
 DEFAULT = StatsSettings()
 HOURLY = StatsSettings(window_ms=3_600_000)
 
@@ -46,6 +49,15 @@ LOOKUP_NOW = _utc(2024, 5, 7, 2, 0, 0)
 
 # ---------------------------------------------------------------- shared building steps
 
+def _write_observed(df: DataFrame, folder: str, what: str) -> DataFrame:
+    """Write `df` as a Parquet table, log its row count observed during the write, and
+    return the table read back."""
+    seen = Observation(what)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    log.info("%s: %d rows written to %s", what, seen.get["rows"], folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic, spread over enough tasks for payload decoding."""
     return spread(_read_landed(spark, tables_dir), "arrival_seq")
@@ -90,8 +102,16 @@ def decode_sales(spark: SparkSession, tables_dir: str, mode: str = decode.LENIEN
     return sales(spark, tables_dir, mode)
 
 
-def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.quarantine_bad_records(read_messages(spark, tables_dir))
+def quarantine_bad_records(spark: SparkSession, tables_dir: str,
+                           location: str | None = None) -> DataFrame:
+    """Write every bad delivery with its reason to a quarantine table and return it.
+
+    The number of bad deliveries is observed during the write itself (no second pass) and
+    reported in the log.
+    """
+    bad = decode.quarantine_bad_records(read_messages(spark, tables_dir))
+    return _write_observed(bad, location or shared_work_dir(spark, "quarantine"),
+                           "bad deliveries")
 
 
 def normalize_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,22 +329,37 @@ def transform_in_place(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- uploaded files
 
-def bulk_load_upload_files(spark: SparkSession, tables_dir: str, mode: str = decode.LENIENT
-                           ) -> DataFrame:
+def loaded_sales(spark: SparkSession, tables_dir: str, mode: str = decode.LENIENT
+                 ) -> DataFrame:
+    """Valid uploaded lines as keyed sales (not written anywhere)."""
     return up.load_sales(read_upload_lines(spark, tables_dir), mode)
 
 
+def bulk_load_upload_files(spark: SparkSession, tables_dir: str, mode: str = decode.LENIENT,
+                           location: str | None = None) -> DataFrame:
+    """Load uploaded files: write bad lines to a quarantine table and the valid lines as a
+    sales table, report both counts, and return the sales table. In strict mode the first
+    bad line stops the load before anything is written."""
+    lines = read_upload_lines(spark, tables_dir)
+    folder = location or shared_work_dir(spark, "upload-load")
+    if mode == decode.STRICT:
+        up.load_sales(lines, mode).select(F.count(F.lit(1))).collect()
+    _write_observed(up.bad_lines(lines), f"{folder}/quarantine", "bad upload lines")
+    return _write_observed(up.load_sales(lines, decode.LENIENT), f"{folder}/sales",
+                           "loaded sales")
+
+
 def upload_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return up.validation_report(read_upload_lines(spark, tables_dir))
 
 
 def upload_file_stats(spark: SparkSession, tables_dir: str, settings: StatsSettings = DEFAULT
                       ) -> DataFrame:
-    return up.upload_statistics(bulk_load_upload_files(spark, tables_dir), settings)
+    return up.upload_statistics(loaded_sales(spark, tables_dir), settings)
 
 
 def upload_first_load_stats(spark: SparkSession, tables_dir: str,
                             settings: StatsSettings = DEFAULT) -> DataFrame:
-    loaded = bulk_load_upload_files(spark, tables_dir)
+    loaded = loaded_sales(spark, tables_dir)
     return up.upload_statistics(up.first_loads(loaded, read_upload_lines(spark, tables_dir)),
                                 settings)
