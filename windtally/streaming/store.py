@@ -38,7 +38,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,6 +162,7 @@ class StatisticsStore:
     keep_history: bool = False
     trace: bool = True
     runs: list = field(default_factory=list)
+    _last: object = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -170,7 +171,13 @@ class StatisticsStore:
     # ------------------------------------------------------------------ state
 
     def previous(self, spark: SparkSession, batch_id: int):
-        """The progress record of the newest earlier batch, or None."""
+        """The progress record of the newest earlier batch, or None.
+
+        The record this object wrote for batch_id - 1 is reused from memory; after a restart
+        or for a retried batch it is read from the progress table.
+        """
+        if self._last is not None and self._last["batch_id"] == batch_id - 1:
+            return self._last
         progress = read_table(spark, self.layout.progress, PROGRESS_SCHEMA)
         if progress is None:
             return None
@@ -178,10 +185,16 @@ class StatisticsStore:
                 .orderBy(F.col("batch_id").desc()).limit(1).first())
 
     def previous_live(self, spark: SparkSession, prev) -> DataFrame:
-        live = None if prev is None else read_table(spark, self.layout.live_state, STAT_SCHEMA)
-        if live is None:
+        """The live windows saved by the previous batch, read from that batch's own folder."""
+        if prev is None:
             return spark.createDataFrame([], STAT_SCHEMA)
-        return live.where(F.col("batch_id") == prev["batch_id"]).drop("batch_id")
+        try:
+            return spark.read.schema(STAT_SCHEMA).parquet(
+                f"{self.layout.live_state}/batch_id={prev['batch_id']}")
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return spark.createDataFrame([], STAT_SCHEMA)
+            raise
 
     def _first_positions(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Keep each topic position once: its first delivery in this batch, and only if no
@@ -315,6 +328,8 @@ class StatisticsStore:
             [(clock, last_seq, int(counts["n"]), int(counts["bad"]), int(summary["late"]))],
             PROGRESS_SCHEMA)
         _write_batch(progress, self.layout.progress, batch_id)
+        self._last = Row(clock=clock, last_seq=last_seq, deliveries=int(counts["n"]),
+                         bad=int(counts["bad"]), late=int(summary["late"]), batch_id=batch_id)
         self.runs.append(batch_id)
 
     def _merge(self, spark: SparkSession, batch_stats: DataFrame, prev, clock, batch_id: int
