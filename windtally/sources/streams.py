@@ -7,9 +7,11 @@ The statistics jobs read a stream whose rows have the landed-message schema
 * `landed_topic_stream` reads a folder of landed Parquet files, one micro-batch per file,
   oldest file first.
 
-`replay_topic` turns a landed table back into such a folder, file by file in arrival order, for
-backfills and reprocessing; `replay_loads` does the same for uploaded files, one load per file,
-and `replay_requests` for lookup requests.
+`land_range` appends one arrival range of a landed table to such a folder, written in parallel;
+a job that lands range after range and lets the stream catch up after each one replays the
+table in arrival order at any size (see `windtally.streaming.jobs`). `replay_topic` lands a
+small table as a few single files in arrival order; `replay_loads` lands uploaded files one
+load per file, and `replay_requests` lands lookup requests.
 """
 
 from __future__ import annotations
@@ -23,11 +25,15 @@ from windtally.sources.tables import MESSAGE_SCHEMA, REQUEST_SCHEMA, UPLOAD_LINE
 
 
 def landed_topic_stream(spark: SparkSession, source_dir: str,
-                        files_per_trigger: int = 1) -> DataFrame:
-    """A stream of landed deliveries from a folder of Parquet files, oldest file first."""
-    return (spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+                        files_per_trigger: int | None = 1) -> DataFrame:
+    """A stream of landed deliveries from a folder of Parquet files, oldest file first.
+
+    With `files_per_trigger=None` every new file joins one micro-batch.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -55,24 +61,41 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def replay_topic(messages: DataFrame, target_dir: str, files: int = 4,
-                 order_col: str = "arrival_seq") -> list[tuple[int, int]]:
-    """Land `messages` into `target_dir` as `files` Parquet files covering consecutive
-    arrival ranges, written one after the other so file times follow arrival order.
-
-    Rows sharing an arrival position always land in the same file. Returns the ranges.
-    """
+def arrival_ranges(messages: DataFrame, parts: int, order_col: str = "arrival_seq"
+                   ) -> list[tuple[int, int]]:
+    """Cut the arrival positions of `messages` into `parts` consecutive ranges."""
     rng = arrival_range(messages, order_col)
-    width = max(1, -(-(rng.hi - rng.lo + 1) // files))
+    width = max(1, -(-(rng.hi - rng.lo + 1) // parts))
     ranges = []
-    for i in range(files):
+    for i in range(parts):
         lo = rng.lo + i * width
-        hi = min(rng.hi, lo + width - 1)
         if lo > rng.hi:
             break
-        part = messages.where(F.col(order_col).between(lo, hi))
-        part.coalesce(1).sortWithinPartitions(order_col).write.mode("append").parquet(target_dir)
-        ranges.append((lo, hi))
+        ranges.append((lo, min(rng.hi, lo + width - 1)))
+    return ranges
+
+
+def land_range(messages: DataFrame, target_dir: str, lo: int, hi: int,
+               order_col: str = "arrival_seq") -> None:
+    """Append the rows with lo <= order_col <= hi to a landed folder, written in parallel and
+    sorted by arrival within each file. Rows sharing a position land together."""
+    (messages.where(F.col(order_col).between(lo, hi))
+     .repartitionByRange(order_col).sortWithinPartitions(order_col)
+     .write.mode("append").parquet(target_dir))
+
+
+def replay_topic(messages: DataFrame, target_dir: str, files: int = 4,
+                 order_col: str = "arrival_seq") -> list[tuple[int, int]]:
+    """Land `messages` into `target_dir` as `files` single files covering consecutive arrival
+    ranges, written one after the other, so that a file stream with one file per trigger
+    reads them in arrival order. Meant for small replays and tests; `land_range` lands a
+    large range in parallel. Returns the ranges.
+    """
+    ranges = arrival_ranges(messages, files, order_col)
+    for lo, hi in ranges:
+        (messages.where(F.col(order_col).between(lo, hi))
+         .coalesce(1).sortWithinPartitions(order_col)
+         .write.mode("append").parquet(target_dir))
     return ranges
 
 

@@ -1,9 +1,10 @@
 """Named streaming jobs over a folder of landed tables.
 
-Each job replays the landed table it reads as an ordered file stream (one micro-batch per
-file, see `windtally.sources.streams.replay_topic`), runs the statistics store over it with
-`trigger(availableNow=True)`, and returns a batch read of the job's output. Every run gets its
-own folder under the session's shared checkpoint folder.
+Each job replays the landed table it reads as a stream in arrival order: the table is landed
+range by range into a source folder, and after each range the streaming query catches up with
+`trigger(availableNow=True)` and stops, restarting from its checkpoint for the next range (see
+`replay_into_store`). The job then returns a batch read of its output. Every run gets its own
+folder under the session's shared checkpoint folder.
 
 Jobs over the landed topic run the store in quarantine mode, because the landed topic holds
 bad payloads; `StatisticsStore` itself stops at the first bad payload unless told otherwise.
@@ -23,10 +24,11 @@ from windtally.operators.windows import STAT_COLUMNS
 from windtally.plans import batch
 from windtally.settings import StatsSettings, ensure_checkpoint_dir, shared_work_dir
 from windtally.sources.streams import (
+    arrival_ranges,
+    land_range,
     landed_topic_stream,
     replay_loads,
     replay_requests,
-    replay_topic,
     request_stream,
     upload_stream,
 )
@@ -48,14 +50,27 @@ def _source(layout: st.StoreLayout) -> str:
     return f"{layout.root}/source"
 
 
+def replay_into_store(spark: SparkSession, messages: DataFrame, layout: st.StoreLayout,
+                      store: st.StatisticsStore, parts: int = REPLAY_FILES) -> None:
+    """Replay landed deliveries into the store in arrival order, one micro-batch per range.
+
+    Each arrival range is landed in parallel, then the stream catches up on it and stops
+    (trigger availableNow), restarting from its checkpoint for the next range. Micro-batches
+    therefore follow arrival order whatever the file timestamps, and every range after the
+    first also exercises a restart.
+    """
+    for lo, hi in arrival_ranges(messages, parts):
+        land_range(messages, _source(layout), lo, hi)
+        st.run_until_caught_up(landed_topic_stream(spark, _source(layout), None), store)
+
+
 def run_topic_store(spark: SparkSession, tables_dir: str, purpose: str,
                     files: int = REPLAY_FILES, **store_options) -> st.StoreLayout:
     """Replay the landed topic and run a statistics store over it until caught up."""
     layout = _layout(spark, purpose)
-    replay_topic(read_messages(spark, tables_dir), _source(layout), files)
     store_options.setdefault("decode_mode", decode.LENIENT)
     store = st.StatisticsStore(layout, **store_options)
-    st.run_until_caught_up(landed_topic_stream(spark, _source(layout)), store)
+    replay_into_store(spark, read_messages(spark, tables_dir), layout, store, files)
     return layout
 
 
@@ -86,12 +101,15 @@ def read_sales_stream(spark: SparkSession, tables_dir: str, files: int = REPLAY_
                       ) -> DataFrame:
     """Every delivery of the topic once, under the declared message schema."""
     layout = _layout(spark, "deliveries")
-    replay_topic(read_messages(spark, tables_dir), _source(layout), files)
-    q = (landed_topic_stream(spark, _source(layout)).writeStream
-         .foreachBatch(DeliveryLog(layout).process_batch)
-         .option("checkpointLocation", layout.checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    messages = read_messages(spark, tables_dir)
+    log_writer = DeliveryLog(layout)
+    for lo, hi in arrival_ranges(messages, files):
+        land_range(messages, _source(layout), lo, hi)
+        q = (landed_topic_stream(spark, _source(layout), None).writeStream
+             .foreachBatch(log_writer.process_batch)
+             .option("checkpointLocation", layout.checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
     return st.read_output(spark, layout, "deliveries", MESSAGE_SCHEMA).select(
         *MESSAGE_SCHEMA.fieldNames())
 
@@ -195,18 +213,16 @@ def run_configured_mode(spark: SparkSession, tables_dir: str, mode: str | None =
 def _run_in_two_parts(spark: SparkSession, tables_dir: str, purpose: str,
                       split_seq: int | None, second_part: bool = True) -> st.StoreLayout:
     """Run the default job over deliveries up to `split_seq`, stop, then (optionally) land
-    the rest and restart from the same checkpoint."""
+    the rest and restart from the same checkpoint with a new store object."""
     layout = _layout(spark, purpose)
     messages = read_messages(spark, tables_dir)
-    replay_topic(messages.where(F.col("arrival_seq") <= split_seq), _source(layout),
-                 REPLAY_FILES // 2)
-    store = st.StatisticsStore(layout, decode_mode=decode.LENIENT)
-    st.run_until_caught_up(landed_topic_stream(spark, _source(layout)), store)
+    replay_into_store(spark, messages.where(F.col("arrival_seq") <= split_seq), layout,
+                      st.StatisticsStore(layout, decode_mode=decode.LENIENT),
+                      REPLAY_FILES // 2)
     if second_part:
-        replay_topic(messages.where(F.col("arrival_seq") > split_seq), _source(layout),
-                     REPLAY_FILES // 2)
-        st.run_until_caught_up(landed_topic_stream(spark, _source(layout)),
-                               st.StatisticsStore(layout, decode_mode=decode.LENIENT))
+        replay_into_store(spark, messages.where(F.col("arrival_seq") > split_seq), layout,
+                          st.StatisticsStore(layout, decode_mode=decode.LENIENT),
+                          REPLAY_FILES // 2)
     return layout
 
 
