@@ -1,4 +1,4 @@
-"""The source project's sample: forty clean sales in one window, eighteen statistics.
+"""A clean sample: forty sales of ten makes and two years in one window, eighteen statistics.
 
 Rows are generated from the sample's counts per make and year, in all three transformer
 modes of the streaming store and in the batch jobs.
@@ -15,7 +15,7 @@ from windtally.operators.arrival import arrival_range
 from windtally.sources.streams import landed_topic_stream, replay_topic
 from windtally.streaming import store as st
 
-# Sales per make in the sample: (make, year 2019 count, year 2020 count).
+# Made-up sales counts per make: (make, year 2019 count, year 2020 count).
 SAMPLE_COUNTS = [("Audi", 2, 2), ("BMW", 2, 2), ("Bugatti", 1, 1), ("Ferrari", 5, 0),
                  ("Mercedes", 3, 3), ("Nissan", 2, 2), ("Renault", 1, 1), ("Toyota", 2, 2),
                  ("Volkswagen", 2, 2), ("Volvo", 0, 5)]

@@ -1,4 +1,4 @@
-"""Sale payloads: strict JSON decoding with the source's defaults, and JSON encoding.
+"""Sale payloads: strict JSON decoding with the sale defaults, and JSON encoding.
 
 A payload is valid when, after dropping one leading byte-order mark (U+FEFF), it is strict JSON
 for an object whose `id`, `make` and `year` fields are each absent, null, a string, a number or a
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The sale fields a payload may carry, in the order the source's sale record declares them.
+# The sale fields a payload may carry.
 SALE_FIELDS = ("id", "make", "year")
 
 # Reasons a payload is not a valid sale, in the order they are tested.

@@ -109,10 +109,11 @@ def running_over_arrival(
     if how == "max":
         part = part.withColumn("_running_value", value)
     # An explicit partition count keeps the hash partitioning fixed (adaptive execution does
-    # not coalesce it), so it survives the checkpoint and later steps on `keys` reuse it. At
-    # least one partition per bucket keeps each sorted window task near one bucket's size.
-    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                     rng.bucket_count(rows_per_bucket))
+    # not coalesce it), so it survives the checkpoint and later steps on `keys` reuse it. About
+    # one partition per bucket keeps each sorted window task near one bucket's size; the count
+    # stays within 64 times the configured shuffle partitions.
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, min(rng.bucket_count(rows_per_bucket), 64 * configured))
     part = part.repartition(partitions, *keys)
     if materialize:
         part = _checkpoint_keeping_partitioning(part)

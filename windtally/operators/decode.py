@@ -2,7 +2,7 @@
 
 A delivery is one `arrival_seq`; rows sharing it are copies the landing wrote twice. A sale is
 a delivery whose payload decodes (see `windtally.functions.payload`). Bad deliveries either stop
-the job, as the source project does when its deserializer fails, or are set aside with a reason.
+the job, as a failing deserializer would, or are set aside with a reason.
 """
 
 from __future__ import annotations

@@ -60,7 +60,7 @@ def lookup(stats: DataFrame, year: str, make: str, now) -> DataFrame:
     """The answer to one lookup: zero or one row with key, make, year, quantity, window_start.
 
     The key filter reaches the scan of a stored statistics table; the window bounds follow
-    the source's fetch from the epoch up to `now`, both inclusive.
+    a window fetch from the epoch up to `now`, both inclusive.
     """
     key = sale_key(F.lit(year), F.lit(make))
     return (

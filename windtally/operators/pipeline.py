@@ -4,7 +4,7 @@
 * 'predictable': regroup by key, run the record transformer where each key lives, aggregate;
 * 'unpredictable': run the transformer in the reading task, then aggregate.
 
-The transformer of the source project returns its input, so the three modes give the same
+The default transformer returns its input, so the three modes give the same
 statistics; they differ in which task sees which sale.
 """
 

@@ -31,7 +31,7 @@ from windtally.operators.keyed import KEYED_COLUMNS
 # run them even where this package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The source project's transformer labels.
+# Labels of the two transformer placements, as written in trace lines.
 PREDICTABLE = "PREDICTABLE"
 UNPREDICTABLE = "UNPREDICTABLE"
 
@@ -127,5 +127,5 @@ def trace_line(label: str):
 
 
 def trace_records(keyed: DataFrame, label: str = PREDICTABLE) -> DataFrame:
-    """Keyed sales unchanged, plus the trace line the source's transformer prints."""
+    """Keyed sales unchanged, plus the trace line the pass-through transformer prints."""
     return keyed.select(*KEYED_COLUMNS, trace_line(label).alias("trace"))

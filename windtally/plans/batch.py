@@ -8,7 +8,7 @@ building steps:
 * windowed sales: sales with their key and 5-minute window;
 * flagged sales: windowed sales with the store's expiry clock and late flag.
 
-Defaults follow the source project: W = R = 300 s, lookups of year '2024' and make 'Aurelia'.
+Defaults: W = R = 300 s; the example lookups ask for year '2024' and make 'Aurelia'.
 """
 
 from __future__ import annotations

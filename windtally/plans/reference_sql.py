@@ -4,7 +4,7 @@ statement of what each job returns.
 Each constant is a complete query over views named like the landed tables (`sale_messages`,
 `sale_upload_lines`, `stat_requests`). They share common table expressions built below:
 
-* `sales`: valid deliveries decoded with the source's defaults, one row per arrival_seq;
+* `sales`: valid deliveries decoded with the sale defaults, one row per arrival_seq;
 * `keyed`: sales plus key, window_start and window_end (W = 300 s);
 * `flagged`: keyed sales plus clock_start and late (R = W).
 

@@ -55,7 +55,7 @@ class StatsSettings:
 
     @classmethod
     def from_retention_ms(cls, retention_ms: int) -> "StatsSettings":
-        """The source project's single setting: window size and retention are the same length."""
+        """One millisecond setting for both: window size and retention are the same length."""
         return cls(window_ms=int(retention_ms))
 
 
