@@ -113,3 +113,18 @@ def test_transformer_modes_agree(spark, scratch_dir, mode):
 def test_strict_mode_stops_on_bad_payload(spark, scratch_dir):
     with pytest.raises(Exception):
         run_store(spark, deliveries(spark), scratch_dir, 2, decode_mode=decode.STRICT)
+
+
+def test_kafka_records_map_to_landed_schema(spark):
+    from windtally.sources.streams import kafka_records_to_messages
+    from windtally.sources.tables import MESSAGE_SCHEMA
+    # Made-up Kafka source rows: binary key and value, partition, offset and timestamp.
+    rows = [(b"k1", sale_payload("A", "2024").encode(), 3, 7, T0),
+            (None, b"ping", 0, 8, T0 + timedelta(milliseconds=1))]
+    records = spark.createDataFrame(rows, "key binary, value binary, partition int, "
+                                          "offset long, timestamp timestamp")
+    out = kafka_records_to_messages(records)
+    assert out.schema.fieldNames() == MESSAGE_SCHEMA.fieldNames()
+    got = sorted(out.collect(), key=lambda r: r["arrival_seq"])
+    assert [r["topic_offset"] for r in got] == [7, 8]
+    assert got[0]["msg_key"] == "k1" and got[1]["msg_value"] == "ping"

@@ -36,22 +36,17 @@ def landed_topic_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       starting_offsets: str = "earliest") -> DataFrame:
-    """The sale topic itself, mapped to the landed-message schema.
+def kafka_records_to_messages(records: DataFrame) -> DataFrame:
+    """Map Kafka source rows (partition, offset, key, value, timestamp) to the landed-message
+    schema.
 
     Kafka gives no order across partitions; arrival_seq orders records by timestamp (in
     milliseconds), then offset and partition, packed into one integer.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
     seq = (F.unix_millis("timestamp") * F.lit(1 << 20)
            + F.pmod(F.col("offset"), F.lit(1 << 10)) * F.lit(1 << 10)
            + F.pmod(F.col("partition"), F.lit(1 << 10)))
-    return raw.select(
+    return records.select(
         seq.alias("arrival_seq"),
         F.col("partition").cast("int").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
@@ -61,6 +56,18 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
+def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                       starting_offsets: str = "earliest") -> DataFrame:
+    """The sale topic itself, mapped to the landed-message schema (needs the Kafka
+    connector on the classpath)."""
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic)
+           .option("startingOffsets", starting_offsets)
+           .load())
+    return kafka_records_to_messages(raw)
+
+
 def arrival_ranges(messages: DataFrame, parts: int, order_col: str = "arrival_seq"
                    ) -> list[tuple[int, int]]:
     """Cut the arrival positions of `messages` into `parts` consecutive ranges."""
