@@ -112,8 +112,11 @@ def running_over_arrival(
     # not coalesce it), so it survives the checkpoint and later steps on `keys` reuse it. About
     # one partition per bucket keeps each sorted window task near one bucket's size; the count
     # stays within 64 times the configured shuffle partitions.
+    # With no grouping columns the bucket is the whole key, so one partition per bucket is
+    # enough and small inputs do not pay for empty tasks.
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, min(rng.bucket_count(rows_per_bucket), 64 * configured))
+    buckets = min(rng.bucket_count(rows_per_bucket), 64 * configured)
+    partitions = buckets if not by else max(configured, buckets)
     part = part.repartition(partitions, *keys)
     if materialize:
         part = _checkpoint_keeping_partitioning(part)
