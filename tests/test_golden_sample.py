@@ -7,7 +7,6 @@ modes of the streaming store and in the batch jobs.
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import T0, messages_df, sale_payload
 from windtally.operators import decode, keyed, lateness, lookups, windows

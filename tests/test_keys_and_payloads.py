@@ -1,7 +1,6 @@
 """Statistic keys and payload decoding on hand-made rows, including odd ones."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from windtally.functions import decoded_payload, sale_key
 

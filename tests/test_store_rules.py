@@ -3,7 +3,6 @@
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import message_rows, messages_df, sale_payload
 from windtally.operators import decode, keyed, lateness, lookups, windows

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -91,12 +90,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="windtally-"))
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python can list a local folder written by Spark."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windtally.operators import decode, lookups
+from windtally.operators import decode, encode, lookups
 from windtally.operators.windows import STAT_COLUMNS
 from windtally.plans import batch
 from windtally.settings import StatsSettings, ensure_checkpoint_dir, shared_work_dir
@@ -130,9 +130,11 @@ def write_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The statistics recovered from the default job's changelog alone."""
+    """Recover the statistics table from the default job's changelog alone, as after losing
+    the store, write it as a new statistics table and return it."""
     layout = run_topic_store(spark, tables_dir, "rebuild")
-    return st.rebuild_from_changelog(st.read_changelog(spark, layout))
+    recovered = st.rebuild_from_changelog(st.read_changelog(spark, layout))
+    return encode.materialize(recovered, layout.table("recovered_stats"))
 
 
 def merge_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
