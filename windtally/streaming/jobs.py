@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from windtally.operators import decode, encode, lookups
 from windtally.operators.windows import STAT_COLUMNS
@@ -152,18 +151,7 @@ def merge_live_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_sales_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The side table of sales the store discarded as late."""
     layout = run_topic_store(spark, tables_dir, "late")
-    schema = T.StructType([f for f in batch_late_schema().fields])
-    return st.read_output(spark, layout, "late_sales", schema).select(*st.LATE_COLUMNS)
-
-
-def batch_late_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("arrival_seq", T.LongType()), T.StructField("key", T.StringType()),
-        T.StructField("id", T.StringType()), T.StructField("make", T.StringType()),
-        T.StructField("year", T.StringType()), T.StructField("ts", T.TimestampType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("clock_start", T.TimestampType()),
-    ])
+    return st.read_output(spark, layout, "late_sales", st.LATE_SCHEMA).select(*st.LATE_COLUMNS)
 
 
 def exactly_once_stream_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,17 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("late", T.LongType()),
 ])
 
-LATE_COLUMNS = ("arrival_seq", "key", "id", "make", "year", "ts", "window_start", "clock_start")
+LATE_SCHEMA = T.StructType([
+    T.StructField("arrival_seq", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("make", T.StringType()),
+    T.StructField("year", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("clock_start", T.TimestampType()),
+])
+LATE_COLUMNS = tuple(LATE_SCHEMA.fieldNames())
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
