@@ -87,7 +87,8 @@ class DeliveryLog:
         last = None if prog is None else (
             prog.where(F.col("batch_id") < batch_id).agg(F.max("last_seq")).first()[0])
         rows = batch_df if last is None else batch_df.where(F.col("arrival_seq") > last)
-        rows = rows.dropDuplicates(["arrival_seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+        # Copies of a delivery are equal in every column; `distinct` collapses them.
+        rows = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         st._write_batch(rows, self.layout.table("deliveries"), batch_id)
         r = rows.agg(F.max("arrival_seq"), F.count(F.lit(1))).first()
         rows.unpersist()
