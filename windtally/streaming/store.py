@@ -186,6 +186,8 @@ class StatisticsStore:
         The record this object wrote for batch_id - 1 is reused from memory; after a restart
         or for a retried batch it is read from the progress table.
         """
+        if batch_id == 0:
+            return None
         if self._last is not None and self._last["batch_id"] == batch_id - 1:
             return self._last
         progress = read_table(spark, self.layout.progress, PROGRESS_SCHEMA)
