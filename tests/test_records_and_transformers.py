@@ -145,3 +145,15 @@ def test_bulk_load_strict_stops_and_lenient_writes(spark):
     loaded = batch.bulk_load_upload_files(spark, data_dir("sf0.001"))
     report = batch.upload_validation_report(spark, data_dir("sf0.001"))
     assert loaded.count() == report.agg(F.sum("valid")).first()[0]
+
+
+def test_only_one_trailing_carriage_return_is_removed(spark):
+    # Made-up upload lines; after the one carriage return is removed, a second one is left
+    # as JSON white space, so both lines are valid sales.
+    df = spark.createDataFrame(
+        [("f", 1, '{"id":"1","make":"A","year":"2020"}\r\r'),
+         ("f", 2, '{"id":"2","make":"B","year":"2020"}\r')],
+        "file_name string, line_no long, line string").withColumn(
+        "loaded_at", F.lit("2024-05-06 01:00:00").cast("timestamp"))
+    classes = {r["line_no"]: r["class"] for r in uploads.classified_lines(df).collect()}
+    assert classes == {1: "valid", 2: "valid"}
