@@ -44,7 +44,7 @@ def grams(points: np.ndarray) -> np.ndarray:
     if len(points) < Q:
         return np.zeros(0, np.uint64)
     hashes = (points.astype(np.uint64) + np.uint64(1)) * STEP
-    done, width, left, factor = 0, 1, Q, STEP
+    done, width, left, factor = 0, 1, Q, np.array([STEP])  # an array, as its products overflow
     total = np.zeros(len(points), np.uint64)
     while left:  # Q as a sum of powers of two
         if left & 1:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.llm import (byte_bpe, chat_format, decontamination, fingerprints, near_duplicates,
-                           personal_data, shards, toxicity, url_rules)
+                           personal_data, repeated_bytes, shards, toxicity, url_rules)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -109,14 +109,16 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "passage.*"))
 
 
+def vocabulary_of(ranks: str | None) -> byte_bpe.Vocabulary:
+    """The vocabulary in a rank file; by default the 50k one in the folder TOKENIZER_DIR."""
+    return byte_bpe.read_vocabulary(
+        ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str,
                       ranks: str | None = None) -> DataFrame:
-    """Every document encoded and decoded again, as digests.
-
-    `ranks` is a rank file; by default that of the 50k vocabulary in the folder TOKENIZER_DIR.
-    """
-    vocabulary = byte_bpe.read_vocabulary(
-        ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Every document encoded and decoded again, as digests."""
+    vocabulary = vocabulary_of(ranks)
     encode, decode = byte_bpe.encoder(vocabulary), byte_bpe.decoder(vocabulary)
     ids = encode(F.col("text"))
     return (table(spark, tables_dir, "documents")
@@ -142,3 +144,49 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("found.score").alias("score"),
                     (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                     F.col("found.spans").alias("spans")))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.7) -> DataFrame:
+    """`docs` without those whose toxicity score is `most` or more."""
+    score = toxicity.scorer(toxicity.train(docs, labels))
+    return docs.where(score(F.col("text"))["score"] < most)
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """`docs` with one document of each group of near duplicates (five words, 80 %).
+
+    Rows that repeat a doc_id count as copies of one document; rows without one are all kept.
+    """
+    found = near_duplicates.near_duplicates(docs)
+    kept = found.where("kept and doc_id is not null").select("doc_id").distinct()
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id is null")))
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`docs` without those that hold a passage of a benchmark item."""
+    find = decontamination.passage_finder(benchmark)
+    return docs.where(F.size(find(F.col("text"))) == 0)
+
+
+def with_redacted_texts(docs: DataFrame) -> DataFrame:
+    """`docs` with personal data replaced by its kind; n_chars, if present, follows the text."""
+    out = docs.withColumn("text", personal_data.redacted(F.col("text")))
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+        if "n_chars" in docs.columns else out
+
+
+def with_token_ids(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """`docs` with `token_ids` (little-endian unsigned 32-bit integers) and `n_tokens`."""
+    encode = byte_bpe.encoder(vocabulary_of(ranks))
+    return (docs.withColumn("token_ids", encode(F.col("text")))
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint")))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 100-byte passages that stand earlier in the table."""
+    left = repeated_bytes.remove_repeats(table(spark, tables_dir, "documents"))
+    return left.select(
+        "doc_id", (F.octet_length("kept") + F.col("removed")).alias("n_bytes"),
+        F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

@@ -44,11 +44,11 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     starts, ends, hashes, firsts = words(data, offsets, PARTING)
     features = np.empty((len(BEGINNINGS) + 1, len(starts)), np.int32)
     features[0] = hashes >> np.uint64(64 - 20)
-    total, power, row = np.zeros(len(starts), np.uint64), STEP, 1
+    total, row = np.zeros(len(starts), np.uint64), 1
+    powers = np.cumprod(np.full(max(BEGINNINGS), STEP))
     for n in range(max(BEGINNINGS)):
         at = np.minimum(starts + n, len(data) - 1)
-        total += np.where(starts + n < ends, BYTE_CODES[LOWER[data[at]]] * power, np.uint64(0))
-        power = power * STEP
+        total += np.where(starts + n < ends, BYTE_CODES[LOWER[data[at]]] * powers[n], np.uint64(0))
         if n + 1 in BEGINNINGS:
             features[row] = mixed(total + np.uint64(row)) >> np.uint64(64 - 20)
             row += 1
@@ -100,7 +100,7 @@ class Field:
         odds = ahead * behind
         return odds / (1 + odds)
 
-    def fit(self, tokens: Tokens, toxic: np.ndarray, rounds: int = 40) -> None:
+    def fit(self, tokens: Tokens, toxic: np.ndarray, rounds: int = 25) -> None:
         """Gradient ascent with a step size per weight on the likelihood of labelled words."""
         inside = np.ones(len(toxic), bool)
         inside[tokens.chains[1:] - 1] = False
@@ -148,28 +148,30 @@ def labelled_words(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
         feature, owner = once // len(toxic), once % len(toxic)
         found = np.bincount(feature, minlength=WEIGHTS)
         bad = np.bincount(feature, toxic[owner], WEIGHTS)
-        peculiar |= ((bad >= 4) & (bad + base > 0.8 * (found + 1)))[row]
+        # So many toxic texts and hardly a clean one: not by chance for any of the features.
+        sure = bad * -np.log(base) > np.log(np.count_nonzero(found) + 1) + 1
+        peculiar |= (sure & (bad > 0.9 * found))[row]
     return (peculiar & (toxic[text] == 1)).astype(np.int64)
 
 
-def train(docs: DataFrame, labels: DataFrame, most_documents: int = 6000,
+def train(docs: DataFrame, labels: DataFrame, most_documents: int = 8000,
           most_chars: int = 20_000) -> Field:
     """A field fitted to labelled documents.
 
-    `labels` has doc_id and toxic (0 or 1). At most `most_documents` labelled rows, half of each
-    kind where there are enough, are drawn by a hash of doc_id; those longer than `most_chars`
-    are not used for fitting. Without documents of both kinds every score is 0.5. Null labels and
-    texts are left out.
+    `labels` has doc_id and toxic (0 or 1). At most `most_documents` labelled rows are
+    drawn by a hash of doc_id; those longer than `most_chars` are not used for fitting. Without documents of both kinds every score is 0.5. Of texts that begin or end alike only
+    one is used. Null labels and texts are left out.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy(
         F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("_toxic"))
-    drawn = [known.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id")
-             .limit(most_documents // 2) for kind in (0, 1)]
-    rows = (docs.join(F.broadcast(drawn[0].unionByName(drawn[1])),  # most_documents rows
-                      F.col("doc_id") == F.col("_id"))
+    drawn = known.orderBy(F.xxhash64("_id"), "_id").limit(most_documents)
+    rows = (docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
             .where(F.length("text") <= most_chars)
             .select("doc_id", "text", "_toxic").toPandas()
-            .drop_duplicates("doc_id").sort_values("doc_id"))
+            .sort_values("doc_id"))
+    # Copies and near copies would make every word of theirs look peculiar to their label.
+    for end in (rows["text"].str[:40], rows["text"].str[-40:]):
+        rows = rows[~end.loc[rows.index].duplicated()]
     field, toxic = Field(), rows["_toxic"].to_numpy(np.int64)
     if len(set(toxic)) < 2:
         return field
