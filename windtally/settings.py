@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -58,6 +59,11 @@ class StatsSettings:
         return cls(window_ms=int(retention_ms))
 
 
+def one_machine(spark: SparkSession) -> bool:
+    """Whether tasks run in this process, so that a private temporary folder is shared by all."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run's intermediate tables and checkpoints.
 
@@ -68,8 +74,7 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not one_machine(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder all executors share"
             )
@@ -87,6 +92,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if root:
         spark.sparkContext.setCheckpointDir(root)
         return
-    if not spark.sparkContext.master.startswith("local"):
+    if not one_machine(spark):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="windtally-"))
