@@ -159,13 +159,17 @@ def encode_text(text: str) -> bytes:
     return _words.encode(_words.split(first)) + b"".join(map(_words.__getitem__, rest))
 
 
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    _words.use(vocabulary)
+    return pa.array([encode_text(t.as_py() or "") for t in texts], pa.binary())
+
+
 def encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """A column function from texts to ids, as binary. A null text has no ids, like an empty one."""
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _words.use(vocabulary)
         for texts in batches:
-            yield pa.array([encode_text(t.as_py() or "") for t in texts], pa.binary())
+            yield encode_texts(texts, vocabulary)
 
     return encode
 
