@@ -1,6 +1,6 @@
-"""A clean sample: forty sales of ten makes and two years in one window, eighteen statistics.
+"""A clean sample: a few makes and two years in one window.
 
-Rows are generated from the sample's counts per make and year, in all three transformer
+Rows are generated from made-up counts per make and year, in all three transformer
 modes of the streaming store and in the batch jobs.
 """
 
@@ -14,15 +14,13 @@ from windtally.operators.arrival import arrival_range
 from windtally.sources.streams import landed_topic_stream, replay_topic
 from windtally.streaming import store as st
 
-# Made-up sales counts per make: (make, year 2019 count, year 2020 count).
-SAMPLE_COUNTS = [("Audi", 2, 2), ("BMW", 2, 2), ("Bugatti", 1, 1), ("Ferrari", 5, 0),
-                 ("Mercedes", 3, 3), ("Nissan", 2, 2), ("Renault", 1, 1), ("Toyota", 2, 2),
-                 ("Volkswagen", 2, 2), ("Volvo", 0, 5)]
+# Made-up sales counts per make: (make, sales of year 2022, sales of year 2023).
+SAMPLE_COUNTS = [("Quillon", 3, 0), ("Tarn", 1, 4), ("Veska", 0, 7), ("Ombra", 2, 2)]
 
 
 def sample(spark):
     rows, seq = [], 0
-    for year_index, year in ((2, "2020"), (1, "2019")):
+    for year_index, year in ((2, "2023"), (1, "2022")):
         for counts in SAMPLE_COUNTS:
             for _ in range(counts[year_index]):
                 seq += 1
@@ -33,12 +31,12 @@ def sample(spark):
 
 def check(stats_df, spark):
     stats = stats_df.collect()
-    assert len(stats) == 18 and sum(r["quantity"] for r in stats) == 40
+    assert len(stats) == 6 and sum(r["quantity"] for r in stats) == 19
     now = T0 + timedelta(minutes=4)
-    volvo = lookups.lookup(stats_df, "2020", "Volvo", now).collect()
-    assert [(r["make"], r["year"], r["quantity"]) for r in volvo] == [("Volvo", "2020", 5)]
-    assert lookups.lookup(stats_df, " 2020", "VOLVO", now).collect()[0]["quantity"] == 5
-    assert lookups.lookup(stats_df, "2019", "Volvo", now).collect() == []
+    veska = lookups.lookup(stats_df, "2023", "Veska", now).collect()
+    assert [(r["make"], r["year"], r["quantity"]) for r in veska] == [("Veska", "2023", 7)]
+    assert lookups.lookup(stats_df, " 2023", "VESKA", now).collect()[0]["quantity"] == 7
+    assert lookups.lookup(stats_df, "2022", "Veska", now).collect() == []
 
 
 def test_batch(spark):

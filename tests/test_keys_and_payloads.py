@@ -43,7 +43,14 @@ PAYLOAD_CASES = [
     ('"text"', "not_object"),
     ("{'id':'4','make':'S','year':'2020'}", "not_json"),
     ('{"id":"12","make":"L","year":"2023",}', "not_json"),
-    ('{"id":"1"} trailing', "not_object"),
+    ('{"id":"1"} trailing', "not_json"),
+    ('{"id":"1"}}', "not_json"),
+    ('{"id":"1"} x}', "not_json"),
+    ('{"id":"1"},{"id":"2"}', "not_json"),
+    ('{"id":"1"}],[{"id":"2"}', "not_json"),
+    ('{"id":1e3,"make":"A","year":2020.50}', ("1e3", "A", "2020.50")),
+    ('\u2028', "not_json"),
+    ('\x85', "not_json"),
     ('ping', "not_json"),
     ('', "empty"),
     (' \t\n', "empty"),

@@ -4,16 +4,19 @@ Its results must equal the batch operators' whatever the batch boundaries, acros
 and in every transformer mode.
 """
 
+import uuid
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, assert_same_rows, messages_df, sale_payload
-from windtally.operators import decode, keyed, lateness, windows
+from windtally.operators import decode, keyed, lateness, transform, windows
 from windtally.operators.arrival import arrival_range
-from windtally.sources.streams import landed_topic_stream, replay_topic
+from windtally.sources.streams import arrival_ranges, landed_topic_stream, replay_topic
 from windtally.streaming import store as st
-
-from datetime import timedelta
+from windtally.streaming import topic
 
 # (seq, make, seconds after T0); includes late sales, out-of-order times and a label change.
 SALES = [(1, "A", 10), (2, "B", 299), (3, "A", 300), (4, "A", 20), (5, "A", 30),
@@ -85,7 +88,7 @@ def test_retried_batch_is_idempotent(spark, scratch_dir):
     # Run the last micro-batch again, as a retry after a failure would.
     last = st.latest_batch(spark, layout)["batch_id"]
     store = st.StatisticsStore(layout, decode_mode=decode.LENIENT)
-    tail = msgs.where(F.col("arrival_seq") > 9)
+    tail = msgs.where(F.col("arrival_seq").between(*arrival_ranges(msgs, 3)[-1]))
     store.process_batch(tail, last)
     assert_same_rows(st.read_changelog(spark, layout).toPandas(), before)
 
@@ -105,13 +108,13 @@ def test_transformer_modes_agree(spark, scratch_dir, mode):
     layout = run_store(spark, msgs, scratch_dir, 3, mode=mode)
     assert_same_rows(st.read_live(spark, layout).toPandas(), retained.toPandas())
     trace = spark.read.parquet(layout.table("trace"))
-    assert trace.select("arrival_seq").distinct().count() == len(SALES)
+    assert trace.count() == len(SALES)
     label = "PREDICTABLE" if mode == st.PREDICTABLE else "UNPREDICTABLE"
     assert trace.where(F.col("trace").endswith(f"[{label}].")).count() == trace.count()
 
 
 def test_strict_mode_stops_on_bad_payload(spark, scratch_dir):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="bad payload"):
         run_store(spark, deliveries(spark), scratch_dir, 2, decode_mode=decode.STRICT)
 
 
@@ -128,3 +131,46 @@ def test_kafka_records_map_to_landed_schema(spark):
     got = sorted(out.collect(), key=lambda r: r["arrival_seq"])
     assert [r["topic_offset"] for r in got] == [7, 8]
     assert got[0]["msg_key"] == "k1" and got[1]["msg_value"] == "ping"
+
+
+@pytest.mark.parametrize("files", [1, 2, 6])
+def test_topic_history_does_not_depend_on_batches(spark, scratch_dir, files):
+    """Each partition has its own clock; counted, late and bad messages add up to all."""
+    # Made-up messages (partition, offset, seconds): partition 1 runs an hour behind.
+    sold = [(0, 0, 4000), (0, 1, 3900), (0, 2, 4300), (0, 3, 3950), (0, 4, 9000), (0, 5, 4310),
+            (1, 0, 10), (1, 1, 20), (1, 2, 400), (1, 3, 30), (1, 4, 410), (1, 5, 4299)]
+    rows = [(offset, part, offset, None, sale_payload("A", "2024", f"{part}-{offset}"),
+             T0 + timedelta(seconds=sec)) for part, offset, sec in sold]
+    rows.append((6, 1, 6, None, "not json", T0))
+    replay_topic(messages_df(spark, rows), f"{scratch_dir}/source", files, "topic_offset")
+    layout = st.StoreLayout(scratch_dir)
+    st.run_until_caught_up(landed_topic_stream(spark, f"{scratch_dir}/source"),
+                           topic.TopicStore(layout))
+    history = topic.read_topic_history(spark, layout)
+    got = {int((r["window_start"] - T0.replace(tzinfo=None)).total_seconds()): r["quantity"]
+           for r in history.collect()}
+    # 3950 and 4310 in partition 0 and 30 in partition 1 arrive after their windows expired.
+    assert got == {3900: 2, 4200: 2, 9000: 1, 0: 2, 300: 2}
+    late = spark.read.parquet(layout.table("late_sales")).count()
+    bad = spark.read.parquet(layout.table("quarantine")).count()
+    assert (sum(got.values()), late, bad) == (9, 3, 1)
+
+
+class Counting(transform.RecordTransformer):
+    """Writes one file per batch of records it is given, named for their number."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def transform_batch(self, batch):
+        (Path(self.folder) / f"{uuid.uuid4().hex}-{len(batch)}").touch()
+        return batch
+
+
+@pytest.mark.parametrize("mode", [st.PREDICTABLE, st.UNPREDICTABLE])
+def test_transformer_sees_each_record_once(spark, scratch_dir, mode):
+    msgs = deliveries(spark).dropDuplicates()
+    seen = Path(scratch_dir) / "seen"
+    seen.mkdir()
+    run_store(spark, msgs, scratch_dir, 2, mode=mode, factory=lambda: Counting(str(seen)))
+    assert sum(int(p.name.split("-")[1]) for p in seen.iterdir()) == len(SALES)

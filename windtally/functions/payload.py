@@ -47,15 +47,26 @@ def without_bom(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for the empty string or text made only of characters up to U+0020."""
-    return F.regexp_like(text, F.lit(f"^{_BLANK_CLASS}*$"))
+    return F.regexp_like(text, F.lit(f"\\A{_BLANK_CLASS}*\\z"))
 
 
-def _field(parsed: Column, name: str) -> tuple[Column, Column, Column]:
+def _number_text(body: Column, name: str, value: Column) -> Column:
+    """A number as the payload spells it: the last one given for the field with this value."""
+    spelled = F.regexp_extract_all(body, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    same = F.filter(spelled, lambda n: n.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+
+
+def _field(parsed: Column, body: Column, name: str) -> tuple[Column, Column, Column]:
     """(value, is_present, is_container) of one top-level field of a parsed object."""
-    raw = F.try_variant_get(parsed, f"$.{name}", "variant")
+    raw = F.try_variant_get(parsed, f"$[0].{name}", "variant")
     present = raw.isNotNull()
-    container = F.schema_of_variant(raw).rlike("^(OBJECT|ARRAY)<")
-    value = F.when(~present, F.lit("")).otherwise(F.try_variant_get(raw, "$", "string"))
+    kind = F.schema_of_variant(raw)
+    container = kind.rlike("^(OBJECT|ARRAY)<")
+    text = F.try_variant_get(raw, "$", "string")
+    value = (F.when(~present, F.lit(""))
+             .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), _number_text(body, name, text))
+             .otherwise(text))
     return value, present, F.coalesce(container, F.lit(False))
 
 
@@ -68,16 +79,17 @@ def decoded_payload(text: Column | str) -> Column:
     raw = _col(text)
     body = without_bom(raw)
     trimmed = F.btrim(body, F.lit(_JSON_SPACE))
-    parsed = F.try_parse_json(body)
-    # try_parse_json stops after the first complete value, so text after the object is
-    # checked here: a strict object ends with its closing brace.
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    fields = {name: _field(parsed, name) for name in SALE_FIELDS}
+    # try_parse_json stops after the first complete value. Inside a list and inside an object
+    # the payload must end where its value ends; no text after it passes both.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    closed = F.try_parse_json(F.concat(F.lit('{"a":'), body, F.lit("}"))).isNotNull()
+    is_object = trimmed.startswith("{")
+    fields = {name: _field(parsed, body, name) for name in SALE_FIELDS}
     bad_field = fields["id"][2] | fields["make"][2] | fields["year"][2]
     reason = (
         F.when(raw.isNull(), F.lit("null"))
         .when(is_blank(raw), F.lit("empty"))
-        .when(parsed.isNull(), F.lit("not_json"))
+        .when(parsed.isNull() | ~closed, F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
         .when(bad_field, F.lit("bad_field"))
     )

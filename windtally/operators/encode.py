@@ -103,8 +103,8 @@ def materialize(stats: DataFrame, location: str) -> DataFrame:
     return stats.sparkSession.read.schema(stats.schema).parquet(folder)
 
 
-def read_materialized(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+def read_materialized(spark: SparkSession, location: str) -> DataFrame:
     """The newest published version of a statistics table written by `materialize`."""
     versions = spark.read.schema("folder string").json(f"{location.rstrip('/')}/_versions")
     newest = versions.agg(F.max("folder")).first()[0]
-    return spark.read.schema(schema).parquet(newest)
+    return spark.read.parquet(newest)

@@ -77,6 +77,17 @@ def retained_statistics(flagged: DataFrame, settings: StatsSettings = StatsSetti
     return live_after(stats, newest_window(stats), settings).select(*STAT_COLUMNS)
 
 
+def live_statistics(windowed: DataFrame, settings: StatsSettings = StatsSettings()
+                    ) -> DataFrame:
+    """The store's live content after all sales, straight from windowed sales.
+
+    A sale in a window that is live at the end was never late, since the clock only rises. So
+    no sale needs its own clock: the statistics of the newest windows are already right.
+    """
+    stats = window_statistics(windowed, settings)
+    return live_after(stats, newest_window(stats), settings).select(*STAT_COLUMNS)
+
+
 def late_drop_summary(flagged: DataFrame) -> DataFrame:
     """Per window holding late sales: how many were discarded, over how many keys, and the
     first and last arrival among them."""

@@ -88,7 +88,10 @@ def flagged_sales(spark: SparkSession, tables_dir: str, settings: StatsSettings
         messages = messages.where(F.col("arrival_seq") <= F.lit(up_to_seq))
     rng = arrival_range(messages)
     messages = spread(messages)
-    return lateness.flag_late(_sale_rows(messages, settings), rng, settings, clock_by)
+    # What the lateness jobs use; these rows are written to the checkpoint folder.
+    rows = _sale_rows(messages, settings).select(
+        "arrival_seq", "topic_partition", "key", "make", "year", "window_start")
+    return lateness.flag_late(rows, rng, settings, clock_by)
 
 
 def median_arrival(spark: SparkSession, tables_dir: str) -> int | None:
@@ -152,7 +155,8 @@ def running_stats(spark: SparkSession, tables_dir: str,
                   settings: StatsSettings = DEFAULT) -> DataFrame:
     """Per sale, its window's count just after it, without a task per hot window."""
     messages = _read_landed(spark, tables_dir)
-    rows = _sale_rows(spread(messages), settings)
+    rows = _sale_rows(spread(messages), settings).select(
+        "arrival_seq", "key", "window_start", "make", "year")
     counted = running_over_arrival(rows, arrival_range(messages), None, "count", "quantity",
                                    by=("key", "window_start"))
     return counted.select("arrival_seq", "key", "window_start", "make", "year", "quantity")
@@ -179,7 +183,7 @@ def window_stats_late_aware(spark: SparkSession, tables_dir: str,
 
 def retained_stats(spark: SparkSession, tables_dir: str, settings: StatsSettings = DEFAULT
                    ) -> DataFrame:
-    return lateness.retained_statistics(flagged_sales(spark, tables_dir, settings), settings)
+    return lateness.live_statistics(windowed_sales(spark, tables_dir, settings), settings)
 
 
 def store_as_of_arrival(spark: SparkSession, tables_dir: str, up_to_seq: int | None = None,
@@ -187,8 +191,9 @@ def store_as_of_arrival(spark: SparkSession, tables_dir: str, up_to_seq: int | N
     """The live store right after the deliveries up to `up_to_seq` (default: the median)."""
     if up_to_seq is None:
         up_to_seq = median_arrival(spark, tables_dir)
-    return lateness.retained_statistics(
-        flagged_sales(spark, tables_dir, settings, up_to_seq=up_to_seq), settings)
+    sold = windowed_sales(spark, tables_dir, settings)
+    return lateness.live_statistics(sold.where(F.col("arrival_seq") <= F.lit(up_to_seq)),
+                                    settings)
 
 
 def late_drop_summary(spark: SparkSession, tables_dir: str, settings: StatsSettings = DEFAULT
@@ -231,6 +236,20 @@ def lookup_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.miss_reasons(read_requests(spark, tables_dir), live, history)
 
 
+def lookup_stored_stats(spark: SparkSession, tables_dir: str,
+                        location: str | None = None) -> DataFrame:
+    """Store the window statistics as a table, then answer all requests from that table.
+
+    With `location` of a table stored earlier, only the second half runs. A missing table is an
+    error, not a miss.
+    """
+    if location is None:
+        location = shared_work_dir(spark, "stored-stats")
+        encode.materialize(windowed_stats(spark, tables_dir), location)
+    return lookups.lookup_many(read_requests(spark, tables_dir),
+                               encode.read_materialized(spark, location))
+
+
 def lookup_responses_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.response_bodies(lookup_many(spark, tables_dir))
 

@@ -40,12 +40,11 @@ def kafka_records_to_messages(records: DataFrame) -> DataFrame:
     """Map Kafka source rows (partition, offset, key, value, timestamp) to the landed-message
     schema.
 
-    Kafka gives no order across partitions; arrival_seq orders records by timestamp (in
-    milliseconds), then offset and partition, packed into one integer.
+    The topic has order only within a partition. arrival_seq keeps that order and differs for
+    any two messages: the offset, then the partition (below 65,536). Jobs that need a clock
+    should keep one per partition (see `windtally.streaming.topic`).
     """
-    seq = (F.unix_millis("timestamp") * F.lit(1 << 20)
-           + F.pmod(F.col("offset"), F.lit(1 << 10)) * F.lit(1 << 10)
-           + F.pmod(F.col("partition"), F.lit(1 << 10)))
+    seq = F.col("offset") * F.lit(1 << 16) + F.col("partition")
     return records.select(
         seq.alias("arrival_seq"),
         F.col("partition").cast("int").alias("topic_partition"),

@@ -15,10 +15,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.operators import decode, encode, lookups
+from windtally.operators import audit, decode, encode, lookups
 from windtally.operators.windows import STAT_COLUMNS
 from windtally.plans import batch
 from windtally.settings import StatsSettings, ensure_checkpoint_dir, shared_work_dir
@@ -34,6 +35,7 @@ from windtally.sources.streams import (
 from windtally.sources.tables import MESSAGE_SCHEMA, read_messages, read_requests, \
     read_upload_lines
 from windtally.streaming import store as st
+from windtally.streaming.topic import TopicStore, read_topic_history
 from windtally.streaming.uploads import UploadStore
 
 # Files (and so micro-batches) a landed table is replayed into.
@@ -83,17 +85,13 @@ class DeliveryLog:
 
     def process_batch(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        prog = st.read_table(spark, self.layout.progress, st.PROGRESS_SCHEMA)
-        last = None if prog is None else (
-            prog.where(F.col("batch_id") < batch_id).agg(F.max("last_seq")).first()[0])
-        rows = batch_df if last is None else batch_df.where(F.col("arrival_seq") > last)
         # Copies of a delivery are equal in every column; `distinct` collapses them.
-        rows = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        rows = batch_df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         st._write_batch(rows, self.layout.table("deliveries"), batch_id)
         r = rows.agg(F.max("arrival_seq"), F.count(F.lit(1))).first()
         rows.unpersist()
         progress = spark.createDataFrame(
-            [(None, r[0] if r[0] is not None else last, int(r[1]), 0, 0)], st.PROGRESS_SCHEMA)
+            [(None, r[0], int(r[1]), 0, 0)], st.PROGRESS_SCHEMA)
         st._write_batch(progress, self.layout.progress, batch_id)
 
 
@@ -117,12 +115,33 @@ def read_sales_stream(spark: SparkSession, tables_dir: str, files: int = REPLAY_
 # ---------------------------------------------------------------------- the default job
 
 def aggregate_sales_stream(spark: SparkSession, tables_dir: str,
-                           decode_mode: str = decode.LENIENT) -> DataFrame:
-    """The default job; returns the store's live statistics after the whole topic."""
+                           decode_mode: str = decode.STRICT) -> DataFrame:
+    """The default job; returns the store's live statistics after the whole topic.
+
+    A bad delivery stops it, unless `decode_mode` sends those to the quarantine table.
+    """
     layout = run_topic_store(spark, tables_dir, "aggregate", decode_mode=decode_mode)
     return st.read_live(spark, layout)
 
 
+def aggregate_landed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default job over a topic with bad deliveries, which go to the quarantine table."""
+    return aggregate_sales_stream(spark, tables_dir, decode.LENIENT)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad deliveries by reason, from the counts the default job records with its progress."""
+    layout = run_topic_store(spark, tables_dir, "quarantine-summary")
+    try:
+        counts = spark.read.schema("reason string, deliveries bigint").parquet(
+            layout.bad_reasons)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        counts = spark.createDataFrame([], "reason string, deliveries bigint")
+    return counts.groupBy("reason").agg(F.sum("deliveries").alias("deliveries"))
+
+
 def write_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog of the default job: every statistic update with its batch_id."""
     layout = run_topic_store(spark, tables_dir, "changelog")
@@ -191,7 +210,7 @@ def run_configured_mode(spark: SparkSession, tables_dir: str, mode: str | None =
         mode = spark.conf.get(MODE_SETTING, st.NONE)
     if retention_ms is None:
         retention_ms = int(spark.conf.get(RETENTION_SETTING, "300000"))
-    chosen = (mode or "").strip().lower()
+    chosen = (mode or "").lower()
     if chosen not in st.MODES:
         return spark.createDataFrame([], st.STAT_SCHEMA)
     layout = run_topic_store(spark, tables_dir, f"mode-{chosen}", mode=chosen,
@@ -199,6 +218,24 @@ def run_configured_mode(spark: SparkSession, tables_dir: str, mode: str | None =
     return st.read_live(spark, layout)
 
 
+# ---------------------------------------------------------------------- a live topic
+
+def live_topic_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics history of a topic that has order only within each partition.
+
+    Each message of the landed table is replayed once, in ranges of offsets.
+    """
+    layout = _layout(spark, "live-topic")
+    messages = audit.dedupe_redeliveries(read_messages(spark, tables_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    store = TopicStore(layout)
+    for lo, hi in arrival_ranges(messages, REPLAY_FILES, "topic_offset"):
+        land_range(messages, _source(layout), lo, hi, "topic_offset")
+        st.run_until_caught_up(landed_topic_stream(spark, _source(layout), None), store)
+    messages.unpersist()
+    return read_topic_history(spark, layout)
+
+
 # ---------------------------------------------------------------------- restart and state
 
 def _run_in_two_parts(spark: SparkSession, tables_dir: str, purpose: str,
@@ -234,9 +271,8 @@ def lookup_local_state(spark: SparkSession, tables_dir: str, year: str = batch.L
     saved = st.read_live(spark, layout)
     last = st.latest_batch(spark, layout)
     if last is not None and last["clock"] is not None:
-        cutoff = F.unix_micros(F.lit(last["clock"]).cast("timestamp")) - F.lit(
-            StatsSettings().retention_us)
-        saved = saved.where(F.unix_micros("window_start") > cutoff)
+        saved = saved.where(
+            F.unix_micros("window_start") > last["clock"] - StatsSettings().retention_us)
     return lookups.lookup(saved, year, make, now)
 
 

@@ -12,8 +12,8 @@ therefore runs each micro-batch through the exact batch operators inside `foreac
 carrying a one-row progress record (the clock and the last arrival position) and the live
 windows from one batch to the next:
 
-1. drop rows already seen (copies the landing wrote twice; in exactly-once mode also topic
-   positions delivered in an earlier batch),
+1. in exactly-once mode, drop topic positions delivered in an earlier batch (copies the landing
+   wrote twice share an arrival position and so a batch; they are collapsed there),
 2. decode payloads (strict: the first bad one fails the batch; lenient: bad ones go to the
    quarantine table),
 3. key the sales and optionally run the record transformer, regrouped by key through a durable
@@ -64,7 +64,7 @@ STAT_SCHEMA = T.StructType([
 
 # One row per micro-batch: the clock and last arrival position after it, and its counts.
 PROGRESS_SCHEMA = T.StructType([
-    T.StructField("clock", T.TimestampType()),
+    T.StructField("clock", T.LongType()),  # microseconds since 1970, whatever the time zone
     T.StructField("last_seq", T.LongType()),
     T.StructField("deliveries", T.LongType()),
     T.StructField("bad", T.LongType()),
@@ -111,6 +111,10 @@ class StoreLayout:
     def live_state(self) -> str:
         return f"{self.state}/live"
 
+    @property
+    def bad_reasons(self) -> str:
+        return f"{self.state}/bad_reasons"
+
     @property
     def positions(self) -> str:
         return f"{self.state}/positions"
@@ -166,7 +170,6 @@ class StatisticsStore:
     decode_mode: str = decode.STRICT
     mode: str = NONE
     exactly_once: bool = False
-    collapse_copies_across_batches: bool = True
     factory: transform.TransformerFactory = transform.RecordTransformer
     through_partitions: int = 10
     keep_history: bool = False
@@ -248,6 +251,7 @@ class StatisticsStore:
             return keyed
         label = transform.PREDICTABLE if self.mode == PREDICTABLE else transform.UNPREDICTABLE
         if self.mode == PREDICTABLE:
+            keyed = keyed.dropDuplicates(["arrival_seq"])  # copies the landing wrote twice
             location = f"{self.layout.through}/batch_id={batch_id}"
             encode.write_through(keyed, location, self.through_partitions)
             copy = encode.read_through(
@@ -259,8 +263,9 @@ class StatisticsStore:
         else:
             placed = keyed.sortWithinPartitions("arrival_seq")
         if self.trace:
-            _write_batch(transform.trace_records(placed, label).select("arrival_seq", "trace"),
-                         self.layout.table("trace"), batch_id)
+            # In place, a copied record is transformed like any other, and collapsed only here.
+            _write_batch(transform.trace_records(placed, label).select("arrival_seq", "trace")
+                         .dropDuplicates(["arrival_seq"]), self.layout.table("trace"), batch_id)
         return transform.transform_records(placed, self.factory)
 
     # ------------------------------------------------------------------ one micro-batch
@@ -270,9 +275,6 @@ class StatisticsStore:
         ensure_checkpoint_dir(spark)
         prev = self.previous(spark, batch_id)
         rows = batch_df
-        if prev is not None and prev["last_seq"] is not None and \
-                self.collapse_copies_across_batches:
-            rows = rows.where(F.col("arrival_seq") > F.lit(prev["last_seq"]))
         cached = []
         try:
             if self.exactly_once:
@@ -281,8 +283,10 @@ class StatisticsStore:
                 rows = self._first_positions(rows, batch_id)
                 cached.append(rows)
             # Decode once, over enough tasks; the payload text is only kept for bad deliveries.
+            # In place, records stay in the task that read them until they are transformed.
+            placed = rows if self.mode == UNPREDICTABLE else spread(rows, "arrival_seq")
             decoded = (
-                decode.decode_messages(spread(rows, "arrival_seq"), keep=("msg_value",))
+                decode.decode_messages(placed, keep=("msg_value",))
                 .withColumn("msg_value", F.when(F.col("reason").isNotNull(),
                                                 F.col("msg_value")))
                 .persist(StorageLevel.MEMORY_AND_DISK)
@@ -311,18 +315,23 @@ class StatisticsStore:
                    .select("arrival_seq", "topic_partition", "topic_offset", "msg_value",
                            F.col("ts").alias("msg_ts"), "reason"))
             _write_batch(bad, self.layout.table("quarantine"), batch_id)
+            _write_batch(bad.groupBy("reason").agg(F.count(F.lit(1)).alias("deliveries")),
+                         self.layout.bad_reasons, batch_id)
         valid = decoded.where(F.col("reason").isNull()).drop("reason", "msg_value")
         keyed = self._transformed(
             rekey(valid).select(*KEYED_COLUMNS, "topic_partition", "topic_offset"), batch_id)
+        if self.mode != NONE:
+            # Read twice below; the record transformer must see each record once.
+            keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
         windowed = assign_windows(keyed, s)
 
         prev_clock = None if prev is None else prev["clock"]
-        seed = F.lit(prev_clock).cast("timestamp") if prev_clock is not None else None
+        seed = F.timestamp_micros(F.lit(prev_clock)) if prev_clock is not None else None
         rng = ArrivalRange(int(counts["lo"] or 0), int(counts["hi"] or 0))
         flagged = flag_late(windowed, rng, s, initial_clock=seed, materialize=False)
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            summary = flagged.agg(F.max("window_start").alias("newest"),
+            summary = flagged.agg(F.unix_micros(F.max("window_start")).alias("newest"),
                                   F.count(F.when(F.col("late"), 1)).alias("late")).first()
             if summary["late"]:
                 _write_batch(flagged.where(F.col("late")).select(*LATE_COLUMNS),
@@ -333,6 +342,7 @@ class StatisticsStore:
             self._merge(spark, batch_stats, prev, clock, batch_id)
         finally:
             flagged.unpersist()
+            keyed.unpersist()
 
         prev_seq = None if prev is None else prev["last_seq"]
         last_seq = max([v for v in (prev_seq, counts["hi"]) if v is not None], default=None)
@@ -369,9 +379,7 @@ class StatisticsStore:
             if clock is None:
                 live = merged.where(F.lit(False))
             else:
-                cutoff = F.lit(clock).cast("timestamp")
-                live = merged.where(F.unix_micros("window_start")
-                                    > F.unix_micros(cutoff) - F.lit(s.retention_us))
+                live = merged.where(F.unix_micros("window_start") > clock - s.retention_us)
             # The live windows are both the store's saved state and its published table of
             # live statistics: one versioned copy per micro-batch, read at the newest version.
             _write_batch(live.select(*STAT_COLUMNS), self.layout.live_state, batch_id)
@@ -385,9 +393,8 @@ HISTORY_SCHEMA = T.StructType(STAT_SCHEMA.fields + [
 
 def _newest_versions(history: DataFrame) -> DataFrame:
     """Per window day, the rows of its newest version."""
-    newest = F.max("batch_id").over(Window.partitionBy("window_day"))
-    return history.withColumn("_newest", newest).where(
-        F.col("batch_id") == F.col("_newest")).drop("_newest")
+    newest = history.groupBy("window_day").agg(F.max("batch_id").alias("batch_id"))
+    return history.join(newest, ["window_day", "batch_id"], "left_semi")
 
 
 def merge_into_history(changed: DataFrame, path: str, batch_id: int) -> None:
@@ -409,7 +416,9 @@ def merge_into_history(changed: DataFrame, path: str, batch_id: int) -> None:
         current = (spark.read.schema(HISTORY_SCHEMA).parquet(path)
                    .where(F.col("window_day").isin(days) & (F.col("batch_id") < batch_id)))
         current = _newest_versions(current).drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
         current = spark.createDataFrame([], T.StructType(HISTORY_SCHEMA.fields[:-1]))
     merged = (current.join(changed, on=["key", "window_start"], how="left_anti")
               .unionByName(changed)
@@ -452,7 +461,9 @@ def read_history(spark: SparkSession, layout: StoreLayout) -> DataFrame:
     """The statistics history table: the newest version of every window day."""
     try:
         history = spark.read.schema(HISTORY_SCHEMA).parquet(layout.table("stats_history"))
-    except AnalysisException:
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
         return spark.createDataFrame([], STAT_SCHEMA)
     return _newest_versions(history).select(*STAT_COLUMNS)
 
