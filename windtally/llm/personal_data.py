@@ -125,19 +125,22 @@ def add_spans(rows: DataFrame, text: str = "text", into: str = "spans",
         *names, *[f"{n}_gaps" for n in names], *[f"{n}_ends" for n in names])
 
 
-def redacted(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
-    """The text with every confirmed match replaced by its kind in brackets, such as [EMAIL].
+def redact(rows: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
+    """`rows` with every confirmed match in `text` replaced by its kind in brackets: [EMAIL].
 
     The kinds are replaced one after the other, so a match inside an earlier one is already
     gone. A null text stays null.
     """
     for kind in kinds:
-        text = _redacted_kind(text, kind)
-    return text
+        rows = _redact_kind(rows, text, kind)
+    return rows
 
 
-def _redacted_kind(text: Column, kind: Kind) -> Column:
-    matches = _matches(text, kind)
+def _redact_kind(rows: DataFrame, text: str, kind: Kind) -> DataFrame:
+    # A column of its own: within one expression the text would be searched again and again.
+    matches = f"_{text}_matches"
     pieces = F.zip_with(F.split(text, kind.pattern), matches, lambda gap, m: F.concat(
         gap, F.when(m.isNull(), "").when(kind.valid(m), f"[{kind.name.upper()}]").otherwise(m)))
-    return F.when(F.size(matches) > 0, F.array_join(pieces, "")).otherwise(text)
+    return (rows.withColumn(matches, _matches(F.col(text), kind))
+            .withColumn(text, F.when(F.size(matches) > 0, F.array_join(pieces, ""))
+                        .otherwise(F.col(text))).drop(matches))

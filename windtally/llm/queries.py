@@ -171,7 +171,7 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
 
 def with_redacted_texts(docs: DataFrame) -> DataFrame:
     """`docs` with personal data replaced by its kind; n_chars, if present, follows the text."""
-    out = docs.withColumn("text", personal_data.redacted(F.col("text")))
+    out = personal_data.redact(docs)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out
 
