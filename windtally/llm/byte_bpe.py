@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The ids of so many different words are remembered by a process; others are computed again.
 REMEMBERED = 1_000_000
+# Results leave a task in batches of so many rows, however large those that come in are.
+ROWS = 500
 MASK = (1 << 64) - 1
 
 
@@ -159,6 +161,12 @@ def encode_text(text: str) -> bytes:
     return _words.encode(_words.split(first)) + b"".join(map(_words.__getitem__, rest))
 
 
+def _small(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for column in batches:
+        for first in range(0, len(column), ROWS):
+            yield column.slice(first, ROWS)
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     _words.use(vocabulary)
     return pa.array([encode_text(t.as_py() or "") for t in texts], pa.binary())
@@ -168,7 +176,7 @@ def encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """A column function from texts to ids, as binary. A null text has no ids, like an empty one."""
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _small(batches):
             yield encode_texts(texts, vocabulary)
 
     return encode
@@ -180,7 +188,7 @@ def decoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
+        for column in _small(batches):
             yield pa.array([b"".join(map(entries.__getitem__, np.frombuffer(
                 ids.as_py() or b"", "<u4").tolist())) for ids in column], pa.binary())
 
