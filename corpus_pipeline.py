@@ -7,7 +7,6 @@ on all of them. `run` writes every stage's result and reads it back for the next
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windtally.llm import queries
 from windtally.settings import shared_work_dir
