@@ -1,67 +1,183 @@
-"""Passages that occur earlier in the corpus, found by distributed prefix doubling.
-
-Every position starts with a rank: the earliest position at which the same few bytes stand.
-Ranks of twice the length come from sorting pairs of ranks, that of a position and that of the
-one where its first half ends. Positions whose bytes stand nowhere else are dropped after each
-round, so later rounds only carry what still repeats. At the full length, a position whose rank is
-not itself begins a passage that also begins earlier.
+"""Passages that occur earlier in the corpus, found by prefix doubling over anchors.
+
+A position's rank names the text that starts there; ranks are refined to longer and longer text,
+and positions drop out as soon as their text stands nowhere else. To keep the first ranks few, they
+are given to anchors only: of the short strings inside each passage of the full length, the one
+with the smallest hash. Equal passages have equal anchors at equal places.
+
+1. Anchors are ranked by their short string; those that stand once drop out.
+2. The others are ranked by their surroundings, all passages that share the anchor. Wherever the
+   same surroundings stood before, all these passages repeat.
+3. First surroundings that share an anchor with different ones may still share some passages.
+   Only these are ranked position by position, by the pair of ranks of their two halves.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windtally.llm.textbytes import BYTE_CODES, STEP, blocks, mixed
 from windtally.settings import ensure_checkpoint_dir
 
-RESULT = pa.struct([("kept", pa.binary()), ("removed", pa.int64()), ("spans", pa.int64())])
+BACK = np.uint64(pow(int(STEP), -1, 2**64))
+# A place in a document is one number: a mark of the text (25 bits), where a run of positions
+# starts (31 bits), and how many more follow (7 bits).
+START_BITS, RUN_BITS = 31, 7
+RESULT_BYTES = 8_000_000
 
 
-def _first_hashes(docs: DataFrame, length: int) -> DataFrame:
-    """`doc_id`, `start`, `seed`: a hash of the `length` bytes from each position on."""
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(text: bytes | memoryview) -> int:
+    return zlib.crc32(text) & 0x1FFFFFF
+
+
+def _places(mark: np.ndarray | int, starts: np.ndarray, more: np.ndarray | int = 0) -> np.ndarray:
+    return (mark << START_BITS | starts) << RUN_BITS | more
+
+
+def _runs(places: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last positions of the places that belong to the text with this mark."""
+    own = places[places >> START_BITS + RUN_BITS == mark]
+    starts = own >> RUN_BITS & (1 << START_BITS) - 1
+    return starts, starts + (own & (1 << RUN_BITS) - 1)
+
+
+class _Hashes:
+    """Hashes of any parts of a byte array, each in constant time."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers = np.cumprod(np.full(len(data), STEP))
+        self.sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[data] * powers))
+        self.back = np.cumprod(np.full(len(data), BACK))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of each `width` neighbours stands, the first one of equals."""
+    where, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        later = values[step:] < values[:-step]
+        where = np.where(later, where[step:], where[:-step])
+        values = np.where(later, values[step:], values[:-step])
+        reach += step
+    return where
+
+
+def _anchors(docs: DataFrame, length: int) -> DataFrame:
+    """`gram`, `around`, `doc_id`, `place`: each anchor with the passages that it stands for."""
+    short = max(length // 5, length + 1 - (1 << RUN_BITS), 1)
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, offsets in blocks(batch.column(1), 1_000_000):
-                codes = BYTE_CODES[data]
-                total = np.zeros(max(0, len(data) - length + 1), np.uint64)
-                for i in range(length if len(total) else 0):
-                    total = total * STEP + codes[i:i + len(total)]
-                text = np.searchsorted(offsets, np.arange(len(total)), "right") - 1
-                inside = np.arange(len(total)) + length <= offsets[text + 1]
-                text, at = text[inside], np.flatnonzero(inside)
+                if len(data) < length:
+                    continue
+                hashes = _Hashes(data)
+                at = np.arange(len(data) - short + 1)
+                grams = hashes.of(at, at + short)
+                anchor = _smallest(grams, length - short + 1)
+                text = np.searchsorted(offsets, np.arange(len(anchor)), "right") - 1
+                at = np.flatnonzero(np.arange(len(anchor)) + length <= offsets[text + 1])
+                if not len(at):
+                    continue
+                new = np.append(True, (np.diff(anchor[at]) != 0) | (np.diff(at) != 1))
+                starts, lasts = at[new], at[np.append(new[1:], True)]
+                text = text[starts]
+                marks = np.array([_mark(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])])
+                around = hashes.of(starts, lasts + length) + (lasts - starts).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + text]), pa.array((at - offsets[text]).astype(np.int32)),
-                     pa.array(mixed(total[at]).view(np.int64))], ["doc_id", "start", "seed"])
+                    [pa.array(grams[anchor[starts]].view(np.int64)), pa.array(around.view(np.int64)),
+                     pa.array(ids[first + text]),
+                     pa.array(_places(marks[text], starts - offsets[text], lasts - starts))],
+                    ["gram", "around", "doc_id", "place"])
+
+    return docs.mapInArrow(anchors, "gram bigint, around bigint, doc_id bigint, place bigint")
 
-    return docs.mapInArrow(positions, "doc_id bigint, start int, seed bigint")
 
+def _first(positions: DataFrame, keys: list[str]) -> DataFrame:
+    """The earliest position of each key, with `n`, how many there are.
+
+    It is saved, so that the join that follows can split keys with very many positions.
+    """
+    return positions.groupBy(*keys).agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                        F.count("*").alias("n")).checkpoint()
 
-def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
-    """`doc_id`, `start`, `rank` of the positions that share their keys with another one."""
-    first = positions.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("rank"),
-                                         F.count("*").alias("n")).where("n > 1").drop("n")
-    return positions.join(first, keys).select("doc_id", "start", "rank")
 
+def _later(positions: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """`doc_id`, `place` of the positions whose keys stood before."""
+    return (positions.join(first.where("n > 1"), keys)
+            .where("first <> struct(doc_id, place)").select("doc_id", "place"))
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
-    """`doc_id`, `start` of the `length`-byte strings that also start earlier."""
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `packed`: the texts compressed, as they are shuffled twice."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            texts = batch.column(1).cast(pa.large_binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([compress(t.as_buffer()) for t in texts], pa.binary())],
+                ["doc_id", "packed"])
+
+    return docs.mapInArrow(pack, "doc_id bigint, packed binary")
+
+
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+
+
+def _halves(texts: DataFrame, length: int) -> DataFrame:
+    """`head`, `tail`, `doc_id`, `place`: the ranks of both halves at each of the given places."""
+    half = -(-length // 2)
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for doc_id, packed, places in zip(*batch.columns):
+                data = np.frombuffer(unpack(packed.as_buffer()), np.uint8)
+                mark = _mark(data)
+                firsts, lasts = _runs(places.values.to_numpy(), mark)
+                if not len(firsts):
+                    continue
+                edges = np.zeros(len(data) + 1, np.int64)
+                np.add.at(edges, firsts, 1)
+                np.add.at(edges, lasts + 1, -1)
+                at, hashes = np.flatnonzero(np.cumsum(edges)), _Hashes(data)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.of(at, at + half).view(np.int64)),
+                     pa.array(hashes.of(at + length - half, at + length).view(np.int64)),
+                     pa.array(np.full(len(at), doc_id.as_py())), pa.array(_places(mark, at))],
+                    ["head", "tail", "doc_id", "place"])
+
+    return texts.mapInArrow(positions, "head bigint, tail bigint, doc_id bigint, place bigint")
+
+
+def repeated_places(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """`doc_id`, `place` of all `length`-byte strings that also start earlier.
+
+    `texts` holds the compressed texts of `docs`.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
-    reach = -(-length // 4)
-    ranks = _ranked(_first_hashes(docs, reach), ["seed"]).checkpoint()
-    while reach < length:
-        step = min(reach, length - reach)  # the last two halves may overlap
-        later = ranks.select("doc_id", (F.col("start") - step).alias("start"),
-                             F.col("rank").alias("next"))
-        ranks = _ranked(ranks.withColumnRenamed("rank", "own").join(later, ["doc_id", "start"]),
-                        ["own", "next"]).checkpoint()
-        reach += step
-    return ranks.where("rank <> struct(doc_id, start)").select("doc_id", "start")
+    anchors = _anchors(docs, length)
+    repeated = anchors.groupBy("gram").count().where("count > 1").select("gram").checkpoint()
+    anchors = anchors.join(repeated, "gram", "left_semi").checkpoint()
+    first = _first(anchors, ["gram", "around"])
+    differing = first.groupBy("gram").count().where("count > 1").select("gram").checkpoint()
+    unsettled = _by_document(first.join(differing, "gram", "left_semi").select("first.*"))
+    halves = _halves(texts.join(unsettled, "doc_id").select("doc_id", "packed", "places"),
+                     length).checkpoint()
+    return (_later(anchors, first, ["gram", "around"])
+            .unionAll(_later(halves, _first(halves, ["head", "tail"]), ["head", "tail"])))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -70,28 +186,37 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Each byte covered by a `length`-byte string that also starts earlier is removed: in a
     document of smaller doc_id, or further ahead in the same one. Matches may overlap and are
     judged on the input. A null text counts as empty. Rows that repeat doc_id and text are one
-    document; a row without doc_id is left out. Columns other than doc_id and text are ignored.
+    document; different texts under one doc_id are documents of their own, in a fixed order. A row
+    without doc_id is left out. Columns other than doc_id and text are ignored.
     """
-    texts = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    starts = (repeated_starts(texts, length).groupBy("doc_id")
-              .agg(F.collect_list("start").alias("starts")))
-
-    @F.arrow_udf("struct<kept: binary, removed: bigint, spans: bigint>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = []
-        for text, own in zip(texts, starts):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            edges = np.zeros(len(data) + 1, np.int64)
-            if own.is_valid:
-                at = own.values.to_numpy()
-                edges[at] += 1
-                edges[at + length] -= 1
-            gone = np.cumsum(edges)[:-1] > 0
-            rows.append({"kept": data[~gone].tobytes(), "removed": int(gone.sum()),
-                         "spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())})
-        return pa.array(rows, RESULT)
-
-    return (texts.join(starts, "doc_id", "left")
-            .select("doc_id", cut("text", "starts").alias("result"))
-            .select("doc_id", "result.*"))
+    docs = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = _packed(docs)
+    places = _by_document(repeated_places(docs, texts, length))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        names = ["doc_id", "kept", "removed", "spans"]
+        for batch in batches:
+            rows, held = [], 0
+            for doc_id, packed, places in zip(*batch.columns):
+                data = np.frombuffer(unpack(packed.as_buffer()), np.uint8)
+                edges = np.zeros(len(data) + 1, np.int64)
+                if places.is_valid:
+                    firsts, lasts = _runs(places.values.to_numpy(), _mark(data))
+                    np.add.at(edges, firsts, 1)
+                    np.add.at(edges, lasts + length, -1)
+                gone = np.cumsum(edges)[:-1] > 0
+                rows.append((doc_id.as_py(), data[~gone].tobytes(), int(gone.sum()),
+                             int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
+                held += len(data)
+                if held > RESULT_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                    rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+    # Dealt by doc_id first, the texts need no second shuffle for the join.
+    return (texts.repartition("doc_id").distinct().join(places, "doc_id", "left")
+            .select("doc_id", "packed", "places")
+            .mapInArrow(cut, "doc_id bigint, kept binary, removed bigint, spans bigint"))
