@@ -104,13 +104,36 @@ def test_personal_data(docs):
         assert not brute.personal_spans(r.text or "")
 
 
-def test_repeats(docs):
+@pytest.mark.parametrize("length", [16, 33, 100, 150])
+def test_repeats(docs, length):
     data = {i: t.encode() for i, t in texts().items()}
-    expected = brute.without_repeats(data, 100)
-    for r in repeated_bytes.remove_repeats(docs, 100).collect():
+    expected = brute.without_repeats(data, length)
+    for r in repeated_bytes.remove_repeats(docs, length).collect():
         assert (r.removed, r.spans, bytes(r.kept)) == expected[r.doc_id]
 
 
+def test_repeats_around_shared_passages(spark):
+    # Made-up texts: pieces of one passage, of every length around the limit, in other words.
+    random.seed(5)
+    letters = [chr(random.randrange(97, 123)) for _ in range(600)]
+    data = {}
+    for i in range(120):
+        start, size = random.randrange(300), random.randrange(90, 260)
+        noise = ["".join(random.choices("xyzé ", k=random.randrange(150))) for _ in range(2)]
+        data[i] = noise[0] + "".join(letters[start:start + size]) + noise[1]
+    table = spark.createDataFrame(list(data.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.removed, r.spans, bytes(r.kept))
+             for r in repeated_bytes.remove_repeats(table).collect()}
+    assert found == brute.without_repeats({i: t.encode() for i, t in data.items()}, 100)
+
+
+def test_different_texts_under_one_id(spark):
+    table = spark.createDataFrame([(1, BASE * 2), (1, BASE * 2 + "more"), (1, BASE * 2)],
+                                  "doc_id long, text string")
+    found = repeated_bytes.remove_repeats(table).collect()
+    assert len(found) == 2 and sum(len(r.kept) + r.removed for r in found) == len(BASE) * 4 + 4
+
+
 def test_fingerprints(docs):
     own = {r.doc_id: list(r.own) for r in fingerprints.add_sketch(docs, "text", "own").collect()}
     assert own[0] == own[1] and own[3] == own[4] == own[5] == []

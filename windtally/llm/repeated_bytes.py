@@ -9,7 +9,9 @@ with the smallest hash. Equal passages have equal anchors at equal places.
 2. The others are ranked by their surroundings, all passages that share the anchor. Wherever the
    same surroundings stood before, all these passages repeat.
 3. First surroundings that share an anchor with different ones may still share some passages.
-   Only these are ranked position by position, by the pair of ranks of their two halves.
+   They are cut into blocks of eight passages. These have a long core in common, and only seven
+   bytes on either side tell them apart.
+4. First blocks that share a core with different ones are ranked passage by passage.
 """
 
 from __future__ import annotations
@@ -72,9 +74,13 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return where
 
 
+def _anchor_length(length: int) -> int:
+    return max(length // 5, length + 1 - (1 << RUN_BITS))
+
+
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
     """`gram`, `around`, `doc_id`, `place`: each anchor with the passages that it stands for."""
-    short = max(length // 5, length + 1 - (1 << RUN_BITS), 1)
+    short = _anchor_length(length)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,11 +142,15 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
-def _halves(texts: DataFrame, length: int) -> DataFrame:
-    """`head`, `tail`, `doc_id`, `place`: the ranks of both halves at each of the given places."""
-    half = -(-length // 2)
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """The passages at the given places, in blocks of up to eight that start side by side.
+
+    `core` is a hash of what all eight share, `left` and `right` are the seven bytes before and
+    after it, `skipped` and `more` say which of the eight belong to the place.
+    """
+    short = _anchor_length(length)
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for doc_id, packed, places in zip(*batch.columns):
@@ -149,17 +159,46 @@ def _halves(texts: DataFrame, length: int) -> DataFrame:
                 firsts, lasts = _runs(places.values.to_numpy(), mark)
                 if not len(firsts):
                     continue
-                edges = np.zeros(len(data) + 1, np.int64)
-                np.add.at(edges, firsts, 1)
-                np.add.at(edges, lasts + 1, -1)
-                at, hashes = np.flatnonzero(np.cumsum(edges)), _Hashes(data)
+                hashes, at = _Hashes(data), np.arange(len(data) - short + 1)
+                anchors = _smallest(hashes.of(at, at + short), length - short + 1)[firsts]
+                sizes = lasts - firsts + 1
+                run = np.repeat(np.arange(len(sizes)), sizes)
+                at = np.arange(len(run)) + (firsts - np.cumsum(sizes) + sizes)[run]
+                base = anchors[run] + (at - anchors[run]) // 8 * 8  # equal passages, equal blocks
+                new = np.append(True, (np.diff(base) != 0) | (np.diff(run) != 0))
+                starts, ends, base = at[new], at[np.append(new[1:], True)], base[new]
+                padded = np.pad(data, 7).astype(np.int64)
+                left, right = np.zeros((2, len(base)), np.int64)
+                for i in range(7, 14):
+                    left = left << 8 | padded[base + i]
+                    right = right << 8 | padded[base + length + i]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.of(at, at + half).view(np.int64)),
-                     pa.array(hashes.of(at + length - half, at + length).view(np.int64)),
-                     pa.array(np.full(len(at), doc_id.as_py())), pa.array(_places(mark, at))],
-                    ["head", "tail", "doc_id", "place"])
+                    [pa.array(hashes.of(base + 7, base + length).view(np.int64)), pa.array(left),
+                     pa.array(right), pa.array((starts - base).astype(np.int32)),
+                     pa.array((ends - starts).astype(np.int32)),
+                     pa.array(np.full(len(base), doc_id.as_py())),
+                     pa.array(_places(mark, starts, ends - starts))],
+                    ["core", "left", "right", "skipped", "more", "doc_id", "place"])
 
-    return texts.mapInArrow(positions, "head bigint, tail bigint, doc_id bigint, place bigint")
+    return texts.mapInArrow(cut, "core bigint, left bigint, right bigint, skipped int, more int, "
+                                 "doc_id bigint, place bigint")
+
+
+def _passages(blocks: DataFrame) -> DataFrame:
+    """Each passage of the blocks: its `core`, its place `nth` in the block and its other bytes."""
+    return (blocks.select("*", F.explode(F.sequence(F.lit(0), "more")).alias("i"))
+            .withColumn("nth", F.col("skipped") + F.col("i"))
+            .select("core", "nth", "doc_id",
+                    F.expr(f"shiftleft(shiftright(place, {RUN_BITS}) + i, {RUN_BITS})")
+                    .alias("place"),
+                    F.expr("shiftleft(left & (shiftleft(1L, 56 - 8 * nth) - 1), 8 * nth)"
+                           " | shiftright(right, 56 - 8 * nth)").alias("others")))
+
+
+def _differing(first: DataFrame, shared: str) -> DataFrame:
+    """The first positions of all kinds that share a key with another kind."""
+    several = first.groupBy(shared).count().where("count > 1").select(shared).checkpoint()
+    return first.join(several, shared, "left_semi").select("*", "first.*")
 
 
 def repeated_places(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -171,13 +210,20 @@ def repeated_places(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame
     anchors = _anchors(docs, length)
     repeated = anchors.groupBy("gram").count().where("count > 1").select("gram").checkpoint()
     anchors = anchors.join(repeated, "gram", "left_semi").checkpoint()
-    first = _first(anchors, ["gram", "around"])
-    differing = first.groupBy("gram").count().where("count > 1").select("gram").checkpoint()
-    unsettled = _by_document(first.join(differing, "gram", "left_semi").select("first.*"))
-    halves = _halves(texts.join(unsettled, "doc_id").select("doc_id", "packed", "places"),
+    around = ["gram", "around"]
+    first_anchors = _first(anchors, around)
+
+    unsettled = _by_document(_differing(first_anchors, "gram"))
+    blocks = _blocks(texts.join(unsettled, "doc_id").select("doc_id", "packed", "places"),
                      length).checkpoint()
-    return (_later(anchors, first, ["gram", "around"])
-            .unionAll(_later(halves, _first(halves, ["head", "tail"]), ["head", "tail"])))
+    sides = ["core", "left", "right", "skipped", "more"]
+    first_blocks = _first(blocks, sides)
+
+    passages = _passages(_differing(first_blocks, "core")).checkpoint()
+    bytes_of = ["core", "nth", "others"]
+    return (_later(anchors, first_anchors, around)
+            .unionAll(_later(blocks, first_blocks, sides))
+            .unionAll(_later(passages, _first(passages, bytes_of), bytes_of)))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -185,9 +231,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Each byte covered by a `length`-byte string that also starts earlier is removed: in a
     document of smaller doc_id, or further ahead in the same one. Matches may overlap and are
-    judged on the input. A null text counts as empty. Rows that repeat doc_id and text are one
-    document; different texts under one doc_id are documents of their own, in a fixed order. A row
-    without doc_id is left out. Columns other than doc_id and text are ignored.
+    judged on the input. `length` must be 16 or more. A null text counts as empty. Rows that
+    repeat doc_id and text are one document; different texts under one doc_id are documents of
+    their own, in a fixed order. A row without doc_id is left out. Columns other than doc_id and
+    text are ignored.
     """
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
