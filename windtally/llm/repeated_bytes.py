@@ -25,8 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windtally.llm.saved import saved
 from windtally.llm.textbytes import BYTE_CODES, STEP, blocks, mixed
-from windtally.settings import ensure_checkpoint_dir
 
 BACK = np.uint64(pow(int(STEP), -1, 2**64))
 # A place in a document is one number: a mark of the text (25 bits), where a run of positions
@@ -61,17 +61,24 @@ class _Hashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
+    def of_all(self, length: int) -> np.ndarray:
+        """The hashes of all parts of this length, in order."""
+        sums = self.sums[length:] - self.sums[:-length]
+        return mixed(sums * self.back[:len(sums)])
+
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Where the smallest of each `width` neighbours stands, the first one of equals."""
-    where, reach = np.arange(len(values)), 1
+    """Where the smallest of each `width` neighbours stands, the first one of equals.
+
+    Only the upper bits of the values are compared; the lower ones make room for the position.
+    """
+    room = np.uint64(START_BITS)
+    least, reach = values >> room << room | np.arange(len(values), dtype=np.uint64), 1
     while reach < width:
         step = min(reach, width - reach)
-        later = values[step:] < values[:-step]
-        where = np.where(later, where[step:], where[:-step])
-        values = np.where(later, values[step:], values[:-step])
+        least = np.minimum(least[:-step], least[step:])
         reach += step
-    return where
+    return (least & np.uint64((1 << START_BITS) - 1)).astype(np.int64)
 
 
 def _anchor_length(length: int) -> int:
@@ -89,16 +96,17 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                 if len(data) < length:
                     continue
                 hashes = _Hashes(data)
-                at = np.arange(len(data) - short + 1)
-                grams = hashes.of(at, at + short)
+                grams = hashes.of_all(short)
                 anchor = _smallest(grams, length - short + 1)
-                text = np.searchsorted(offsets, np.arange(len(anchor)), "right") - 1
-                at = np.flatnonzero(np.arange(len(anchor)) + length <= offsets[text + 1])
+                room = np.diff(offsets) - length + 1  # passages of each text
+                text = np.repeat(np.arange(len(room)), np.maximum(room, 0))
+                before = np.cumsum(np.maximum(room, 0)) - np.maximum(room, 0)
+                at = np.arange(len(text)) + (offsets[:-1] - before)[text]
                 if not len(at):
                     continue
                 new = np.append(True, (np.diff(anchor[at]) != 0) | (np.diff(at) != 1))
                 starts, lasts = at[new], at[np.append(new[1:], True)]
-                text = text[starts]
+                text = text[new]
                 marks = np.array([_mark(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])])
                 around = hashes.of(starts, lasts + length) + (lasts - starts).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
@@ -115,16 +123,22 @@ def _first(positions: DataFrame, keys: list[str]) -> DataFrame:
 
     It is saved, so that the join that follows can split keys with very many positions.
     """
-    return positions.groupBy(*keys).agg(F.min(F.struct("doc_id", "place")).alias("first"),
-                                        F.count("*").alias("n")).checkpoint()
+    return saved(positions.groupBy(*keys).agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                              F.count("*").alias("n")))
 
 
 def _later(positions: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
     """`doc_id`, `place` of the positions whose keys stood before."""
-    return (positions.join(first.where("n > 1"), keys)
+    return (positions.join(first.where("n > 1").hint("merge"), keys)
             .where("first <> struct(doc_id, place)").select("doc_id", "place"))
 
 
+def _of_several(positions: DataFrame, key: str) -> DataFrame:
+    """The positions whose key is not theirs alone."""
+    several = saved(positions.groupBy(key).count().where("count > 1").select(key))
+    return positions.join(several.hint("merge"), key, "left_semi")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """`doc_id`, `packed`: the texts compressed, as they are shuffled twice."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +173,8 @@ def _blocks(texts: DataFrame, length: int) -> DataFrame:
                 firsts, lasts = _runs(places.values.to_numpy(), mark)
                 if not len(firsts):
                     continue
-                hashes, at = _Hashes(data), np.arange(len(data) - short + 1)
-                anchors = _smallest(hashes.of(at, at + short), length - short + 1)[firsts]
+                hashes = _Hashes(data)
+                anchors = _smallest(hashes.of_all(short), length - short + 1)[firsts]
                 sizes = lasts - firsts + 1
                 run = np.repeat(np.arange(len(sizes)), sizes)
                 at = np.arange(len(run)) + (firsts - np.cumsum(sizes) + sizes)[run]
@@ -195,35 +209,26 @@ def _passages(blocks: DataFrame) -> DataFrame:
                            " | shiftright(right, 56 - 8 * nth)").alias("others")))
 
 
-def _differing(first: DataFrame, shared: str) -> DataFrame:
-    """The first positions of all kinds that share a key with another kind."""
-    several = first.groupBy(shared).count().where("count > 1").select(shared).checkpoint()
-    return first.join(several, shared, "left_semi").select("*", "first.*")
-
-
 def repeated_places(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """`doc_id`, `place` of all `length`-byte strings that also start earlier.
 
     `texts` holds the compressed texts of `docs`.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    anchors = _anchors(docs, length)
-    repeated = anchors.groupBy("gram").count().where("count > 1").select("gram").checkpoint()
-    anchors = anchors.join(repeated, "gram", "left_semi").checkpoint()
+    anchors = saved(_of_several(_anchors(docs, length), "gram"))
     around = ["gram", "around"]
     first_anchors = _first(anchors, around)
 
-    unsettled = _by_document(_differing(first_anchors, "gram"))
-    blocks = _blocks(texts.join(unsettled, "doc_id").select("doc_id", "packed", "places"),
-                     length).checkpoint()
+    unsettled = _by_document(_of_several(first_anchors, "gram").select("first.*"))
+    blocks = saved(_blocks(texts.join(unsettled, "doc_id").select("doc_id", "packed", "places"),
+                           length))
     sides = ["core", "left", "right", "skipped", "more"]
     first_blocks = _first(blocks, sides)
 
-    passages = _passages(_differing(first_blocks, "core")).checkpoint()
-    bytes_of = ["core", "nth", "others"]
-    return (_later(anchors, first_anchors, around)
-            .unionAll(_later(blocks, first_blocks, sides))
-            .unionAll(_later(passages, _first(passages, bytes_of), bytes_of)))
+    passages = saved(_passages(_of_several(first_blocks, "core").select("*", "first.*")))
+    own = ["core", "nth", "others"]
+    return saved(_later(anchors, first_anchors, around)
+                 .unionAll(_later(blocks, first_blocks, sides))
+                 .unionAll(_later(passages, _first(passages, own), own)))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
