@@ -98,12 +98,38 @@ def test_large_family_in_parts(spark, monkeypatch):
 
 def test_personal_data(docs):
     for r in personal_data.add_spans(docs).collect():
-        got = [(s.kind, s.start, s.end) for s in r.spans if s.kind != "iban"]
+        got = [(s.kind, s.start, s.end) for s in r.spans if s.kind in brute.PATTERNS]
         assert got == brute.personal_spans(r.text or "")
     for r in personal_data.redact(docs).collect():
         assert not brute.personal_spans(r.text or "")
 
 
+def test_numbers_beside_each_other(spark):
+    # Made-up numbers: test cards, and phones and addresses that belong to nobody.
+    card, grouped, amex = "4465758382889437", "4111 1111 1111 1111", "3782 822463 10005"
+    cases = {
+        f"é {card} {card}.": ("é [CARD] [CARD].", [card, card]),
+        f"7536784127813051 {card}": ("7536784127813051 [CARD]", [card]),
+        f"pay {grouped} 12/27": ("pay [CARD] 12/27", [grouped]),
+        f"2024 {grouped} 5": ("2024 [CARD] 5", [grouped]),
+        f"12 {amex} 5": ("12 [CARD] 5", [amex]),
+        # Shifted by a group it is valid too, so all of it counts as one.
+        f"{grouped} {grouped}": ("[CARD]", [f"{grouped} {grouped}"]),
+        f"{card} 10.0.0.1": ("[CARD] [IP]", [card]),
+        "+1 (826) 555-4081 190.137.223.204": ("[PHONE] [IP]", ["+1 (826) 555-4081"]),
+        f"+4930123456 {card}": ("[PHONE] [CARD]", [card, "+4930123456"]),
+        "+4930123456 1234567890": ("[PHONE] 1234567890", ["+4930123456"]),
+        "1 2 3 4 5 6 7 8 9 10 11 12 13 14": ("1 2 3 4 5 6 7 8 9 10 11 12 13 14", []),
+        card: ("[CARD]", []),
+    }
+    table = spark.createDataFrame([(t,) for t in cases], "text string")
+    spans = {r.text: [r.text[s.start:s.end] for s in r.spans if s.kind.startswith("inner_")]
+             for r in personal_data.add_spans(table).collect()}
+    redacted = [r.text for r in personal_data.redact(table.coalesce(1)).collect()]
+    assert spans == {t: inner for t, (_, inner) in cases.items()}
+    assert sorted(redacted) == sorted(t for t, _ in cases.values())
+
+
 @pytest.mark.parametrize("length", [16, 33, 100, 150])
 def test_repeats(docs, length):
     data = {i: t.encode() for i, t in texts().items()}

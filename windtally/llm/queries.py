@@ -41,17 +41,19 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data per document: counts by kind and digests of where it stands."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     found = personal_data.add_spans(docs)
-    written = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     base = ("email", "ip", "card", "phone")
 
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
 
     return found.select(
         "doc_id", *[count(k).alias(f"n_{k}") for k in base],
-        digest(F.array_join(F.filter(written, lambda s: ~s.startswith("iban:")), ","))
-        .alias("base_sha256"),
-        F.array_join(written, ",").alias("spans"),
+        digest(written(F.filter("spans", lambda s: s["kind"].isin(*base)))).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
         F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0))
         .alias("top_score"))
 
