@@ -214,6 +214,17 @@ def test_benchmark_passages(spark):
     assert got == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: [7], 6: []}
 
 
+def test_quoted_parts_of_benchmark_items(spark):
+    """A part of 110 letters is found wherever it starts, in a long item and in a short one."""
+    random.seed(8)
+    items = [(n, "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=n))) for n in (150, 420)]
+    parts = [(n, f"{BASE}{item[i:i + 110]} {BASE}") for n, item in items for i in range(n - 109)]
+    find = decontamination.passage_finder(spark.createDataFrame(items, "item_id long, text string"))
+    found = spark.createDataFrame(parts, "item_id long, text string").select(
+        "item_id", find(F.col("text"))["item_id"].alias("found")).collect()
+    assert len(found) == len(parts) and all(r.found == [r.item_id] for r in found)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_byte_bpe_equals_library(docs):
     import tiktoken

@@ -22,9 +22,11 @@ from windtally.llm.textbytes import STEP, blocks
 
 Q = 10
 SEGMENT = 100
+# A segment starts every so many characters, so any part of SEGMENT + STRIDE holds a whole one.
+STRIDE = 10
 EDITS = 0.08
 # Benchmarks are searched in parts of about so many characters, each sent to all tasks.
-PART_CHARS = 5_000_000
+PART_CHARS = 1_000_000
 SLOTS = 22
 MATCH = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
                             ("edits", pa.int64())]))
@@ -163,9 +165,9 @@ def segments_of(text: str) -> list[np.ndarray]:
     chars, _ = plain(np.frombuffer(text.encode("utf-32-le"), np.uint32))
     if len(chars) < 2 * Q:
         return []
-    if len(chars) <= SEGMENT * 3 // 2:
+    if len(chars) <= SEGMENT:
         return [chars]
-    starts = [*range(0, len(chars) - SEGMENT, SEGMENT // 2), len(chars) - SEGMENT]
+    starts = [*range(0, len(chars) - SEGMENT, STRIDE), len(chars) - SEGMENT]
     return [chars[s:s + SEGMENT] for s in starts]
 
 
@@ -174,7 +176,8 @@ def passage_finder(benchmark: DataFrame) -> Callable[[Column], Column]:
 
     `benchmark` has item_id and text. Start and end (exclusive) count code points and span all
     segments found of an item; `edits` is the most in one segment. A segment is found if at most
-    EDITS of its characters differ, so an item is also found by a part of some SEGMENT characters.
+    EDITS of its characters differ, so an item is also found by any part of SEGMENT + STRIDE letters
+    and digits.
     Null and empty texts hold no passages; items without an id or with under 2 * Q letters and
     digits are not looked for. The benchmark is read here, in parts of bounded size.
     """
