@@ -225,6 +225,25 @@ def test_quoted_parts_of_benchmark_items(spark):
     assert len(found) == len(parts) and all(r.found == [r.item_id] for r in found)
 
 
+def test_large_benchmark_in_parts(spark, monkeypatch):
+    """No finder gets more than a part of the benchmark, and all parts are searched."""
+    random.seed(9)
+    items = [(i, "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=120))) for i in range(12)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([*items, (20, items[0][1] + items[5][1]), (21, BASE), (22, None)],
+                                 "doc_id long, text string")
+    sizes = []
+    monkeypatch.setattr(decontamination, "PART_CHARS", 400)
+    monkeypatch.setattr(decontamination, "_finder", lambda p, make=decontamination._finder: (
+        sizes.append(len(set(p.items))), make(p))[1])
+    found = queries.passages_in(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(
+        [*((i, i) for i, _ in items), (20, 0), (20, 5)])
+    assert len(sizes) == 4 and sum(sizes) == 12 and max(sizes) < 12
+    left = queries.without_benchmark_passages(docs, benchmark)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [21, 22]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
 def test_byte_bpe_equals_library(docs):
     import tiktoken

@@ -25,8 +25,8 @@ SEGMENT = 100
 # A segment starts every so many characters, so any part of SEGMENT + STRIDE holds a whole one.
 STRIDE = 10
 EDITS = 0.08
-# Benchmarks are searched in parts of about so many characters, each sent to all tasks.
-PART_CHARS = 1_000_000
+# Benchmarks are searched in parts of about so many characters, one after the other.
+PART_CHARS = 500_000
 SLOTS = 22
 MATCH = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
                             ("edits", pa.int64())]))
@@ -171,26 +171,28 @@ def segments_of(text: str) -> list[np.ndarray]:
     return [chars[s:s + SEGMENT] for s in starts]
 
 
+def parts_of(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark in parts of some PART_CHARS characters; equal texts stay together."""
+    total = benchmark.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
+    count = total // PART_CHARS + 1
+    return [benchmark.where(F.pmod(F.xxhash64("text"), F.lit(count)) == part)
+            for part in range(count)] if count > 1 else [benchmark]
+
+
 def passage_finder(benchmark: DataFrame) -> Callable[[Column], Column]:
     """A column function from texts to their passages: item_id, start, end, edits.
 
     `benchmark` has item_id and text. Start and end (exclusive) count code points and span all
     segments found of an item; `edits` is the most in one segment. A segment is found if at most
     EDITS of its characters differ, so an item is also found by any part of SEGMENT + STRIDE letters
-    and digits.
-    Null and empty texts hold no passages; items without an id or with under 2 * Q letters and
-    digits are not looked for. The benchmark is read here, in parts of bounded size.
+    and digits. Null and empty texts hold no passages; items without an id or with under 2 * Q
+    letters and digits are not looked for. The benchmark is read here and sent to all tasks as a
+    whole, so a large one is to be given in parts (`parts_of`), each used up before the next.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("bigint"), "text").distinct()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = total // PART_CHARS + 1
-    finders = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        cut = [(row.item_id, s) for row in sorted(rows) for s in segments_of(row.text)]
-        finders.append(_finder(Passages([i for i, _ in cut], [s for _, s in cut])))
-    return lambda text: F.flatten(F.array(*[find(text) for find in finders]))
+    rows = benchmark.where("item_id is not null and text is not null").select(
+        F.col("item_id").cast("bigint"), "text").distinct().collect()
+    cut = [(row.item_id, s) for row in sorted(rows) for s in segments_of(row.text)]
+    return _finder(Passages([i for i, _ in cut], [s for _, s in cut]))
 
 
 def _finder(passages: Passages) -> Callable[[Column], Column]:

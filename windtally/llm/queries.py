@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.llm import (byte_bpe, chat_format, decontamination, fingerprints, near_duplicates,
                            personal_data, repeated_bytes, shards, toxicity, url_rules)
+from windtally.llm.saved import saved
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -105,10 +107,24 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, exactly or nearly, and where."""
-    find = decontamination.passage_finder(table(spark, tables_dir, "benchmark"))
-    return (table(spark, tables_dir, "documents")
-            .select("doc_id", F.explode(find(F.col("text"))).alias("passage"))
-            .select("doc_id", "passage.*"))
+    return passages_in(table(spark, tables_dir, "documents"),
+                       table(spark, tables_dir, "benchmark"))
+
+
+def passages_in(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The passages of benchmark items in `docs`: doc_id, item_id, start, end, edits.
+
+    A large benchmark is searched in parts. The matches of each are written before the next part
+    is read, so that only one is in memory.
+    """
+    def found(part: DataFrame) -> DataFrame:
+        find = decontamination.passage_finder(part)
+        return (docs.select("doc_id", F.explode(find(F.col("text"))).alias("passage"))
+                .select("doc_id", "passage.*"))
+
+    *earlier, last = decontamination.parts_of(benchmark)
+    written = [saved(found(part)) for part in earlier]
+    return reduce(DataFrame.unionByName, written, found(last))
 
 
 def vocabulary_of(ranks: str | None) -> byte_bpe.Vocabulary:
@@ -166,9 +182,22 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`docs` without those that hold a passage of a benchmark item."""
-    find = decontamination.passage_finder(benchmark)
-    return docs.where(F.size(find(F.col("text"))) == 0)
+    """`docs` without those that hold a passage of a benchmark item.
+
+    Of a large benchmark, one part is in memory at a time; the texts found with the others are
+    written as digests.
+    """
+    def holds(part: DataFrame) -> Column:
+        return F.size(decontamination.passage_finder(part)(F.col("text"))) > 0
+
+    *earlier, last = decontamination.parts_of(benchmark)
+    written = [saved(docs.where(holds(part)).select(digest(F.col("text")).alias("_leaked")))
+               for part in earlier]
+    left = docs.where(~holds(last))
+    if not written:
+        return left
+    leaked = reduce(DataFrame.union, written)
+    return left.join(leaked, digest(left["text"]) == leaked["_leaked"], "left_anti")
 
 
 def with_redacted_texts(docs: DataFrame) -> DataFrame:
