@@ -1,17 +1,17 @@
-"""Passages that occur earlier in the corpus, found by prefix doubling over anchors.
+"""Passages that occur earlier in the corpus, found by hashes of anchors and their surroundings.
 
-A position's rank names the text that starts there; ranks are refined to longer and longer text,
-and positions drop out as soon as their text stands nowhere else. To keep the first ranks few, they
-are given to anchors only: of the short strings inside each passage of the full length, the one
-with the smallest hash. Equal passages have equal anchors at equal places.
+Comparing every position with all others would take a row for each byte. So each passage of the
+full length is first represented by its anchor: of the short strings inside it, the one with the
+smallest hash. Equal passages have equal anchors at equal places. Hashes of fixed parts of the text
+are grouped, from anchors to single passages, and each step keeps only what the last left open.
 
-1. Anchors are ranked by their short string; those that stand once drop out.
-2. The others are ranked by their surroundings, all passages that share the anchor. Wherever the
+1. Anchors are grouped by their short string; those that stand once drop out.
+2. The others are grouped by their surroundings, all passages that share the anchor. Wherever the
    same surroundings stood before, all these passages repeat.
 3. First surroundings that share an anchor with different ones may still share some passages.
    They are cut into blocks of eight passages. These have a long core in common, and only seven
    bytes on either side tell them apart.
-4. First blocks that share a core with different ones are ranked passage by passage.
+4. First blocks that share a core with different ones are compared passage by passage.
 """
 
 from __future__ import annotations
