@@ -13,6 +13,9 @@ to the tables of a folder. Nothing else in windtally imports this package.
     decontamination   benchmark passages inside documents
     byte_bpe          byte-level BPE encoding and decoding
     repeated_bytes    passages that occur earlier in the corpus
+    token_counts      lengths in tokens, by a tokenizer file
+    hard_negatives    rows of another label that are nearly as alike as the positives
+    whitening         uncorrelated components of embeddings
     toxicity          toxic spans and document scores by a conditional random field
-    arrays, textbytes helpers for array columns and for UTF-8 batches
+    arrays, textbytes, vectors  helpers for array columns, UTF-8 batches and vector columns
 """

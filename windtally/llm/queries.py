@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.llm import (byte_bpe, chat_format, decontamination, fingerprints, near_duplicates,
-                           personal_data, repeated_bytes, shards, toxicity, url_rules)
+from windtally.llm import (byte_bpe, chat_format, decontamination, fingerprints, hard_negatives,
+                           near_duplicates, personal_data, repeated_bytes, shards, token_counts,
+                           toxicity, url_rules, vectors, whitening)
 from windtally.llm.saved import saved
 
 
@@ -221,3 +222,47 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         "doc_id", (F.octet_length("kept") + F.col("removed")).alias("n_bytes"),
         F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives of the anchors among `rows`: vec_id, label, embedding and anchor (boolean).
+
+    Vectors are compared in steps of 1/256. Rows without a label or a usable vector take no part.
+    """
+    known, size = vectors.usable(rows.where("label is not null"), "embedding")
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("bigint"))
+    return hard_negatives.hard_negatives(known.select(
+        F.col("vec_id").alias("id"), F.col("label").cast("bigint"), steps.alias("vector"),
+        "anchor"), size)
+
+
+def whitened_vectors(rows: DataFrame) -> DataFrame:
+    """Each vector's components of unit variance, with what they explain and how exact they are.
+
+    `rows` has vec_id and vector (array<bigint>). `deviation` is the vector's squared distance from
+    the mean, times the squared number of vectors, which keeps it whole.
+    """
+    known, size = vectors.usable(rows)
+    fitted, error = whitening.fit(known, "vector", size)
+    n = F.lit(fitted.count).cast("bigint")
+    sums = F.array(*[F.lit(int(s)) for s in fitted.sums]).cast("array<bigint>")
+    gaps = F.zip_with("vector", sums, lambda x, s: n * x - s)
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, d: total + d * d)
+    explained = F.array(*[F.lit(float(v / fitted.variance)) for v in fitted.values])
+    return (known.select("vec_id", deviation.alias("deviation"),
+                         F.posexplode(whitening.whitener(fitted)(F.col("vector"))))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), n.alias("n"), "deviation",
+                    F.col("col").alias("whitened"),
+                    F.get(explained.cast("array<double>"), F.col("pos")).alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def counted_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None,
+                   limit: int = 512) -> DataFrame:
+    """Every document's length in tokens, and whether it is over the limit."""
+    count = token_counts.counter(tokenizer or os.path.join(
+        os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return (table(spark, tables_dir, "documents")
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+                    .alias("n_bytes"), count(F.col("text")).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > limit))

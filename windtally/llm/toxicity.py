@@ -76,7 +76,10 @@ class Field:
         Both passes keep one number per word, the odds of the toxic state. They go through all
         chains at once, longest first, so a step works on the chains that are still going.
         """
-        emit = np.exp(np.clip(self.weights[features].sum(axis=0), -30, 30))
+        emit = np.zeros(features.shape[1])
+        for row in features:
+            emit += self.weights[row]
+        emit = np.exp(np.clip(emit, -30, 30))
         (cc, ct), (tc, tt) = np.exp(self.change)
         lengths = np.diff(chains)
         order = np.argsort(-lengths, kind="stable")
@@ -107,12 +110,12 @@ class Field:
         inside = np.flatnonzero(inside)
         seen = np.bincount(2 * toxic[inside] + toxic[inside + 1], minlength=4).reshape(2, 2)
         squares, change_squares = np.full(WEIGHTS, 1e-2), np.full((2, 2), 1e-2)
-        flat = tokens.features.ravel()
         for _ in range(rounds):
             expected = np.zeros((2, 2))
             missing = toxic - self.marginals(tokens.features, tokens.chains, expected)
-            slope = np.bincount(flat, np.tile(missing, len(tokens.features)), WEIGHTS)
-            slope -= 0.01 * self.weights
+            slope = -0.01 * self.weights
+            for row in tokens.features:
+                slope += np.bincount(row, missing, WEIGHTS)
             squares += slope**2
             self.weights += 0.5 * slope / np.sqrt(squares)
             slope = seen - expected - 0.01 * self.change
@@ -154,30 +157,45 @@ def labelled_words(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     return (peculiar & (toxic[text] == 1)).astype(np.int64)
 
 
+def training_tokens(texts: pa.Array) -> Tokens:
+    """The words of all texts, without their places, found a block at a time to save memory."""
+    features, firsts, chains, words = [np.zeros((len(BEGINNINGS) + 1, 0), np.int32)], [[0]], [[0]], 0
+    for _, data, offsets in blocks(texts, 1_000_000):
+        found = tokens_of(data, offsets)
+        features.append(found.features)
+        firsts.append(found.firsts[1:] + words)
+        chains.append(found.chains[1:] + words)
+        words += len(found.starts)
+    none = np.zeros(0, np.int64)
+    return Tokens(none, none, np.concatenate(firsts), np.concatenate(features, axis=1),
+                  np.concatenate(chains))
+
+
 def train(docs: DataFrame, labels: DataFrame, most_documents: int = 8000,
-          most_chars: int = 20_000) -> Field:
+          most_chars: int = 20_000, alike_chars: int = 40) -> Field:
     """A field fitted to labelled documents.
 
     `labels` has doc_id and toxic (0 or 1). At most `most_documents` labelled rows are
-    drawn by a hash of doc_id; those longer than `most_chars` are not used for fitting. Without documents of both kinds every score is 0.5. Of texts that begin or end alike only
-    one is used. Null labels and texts are left out.
+    drawn by a hash of doc_id; those longer than `most_chars` are not used for fitting. Of texts
+    with the same first or last `alike_chars` characters only one is used, as copies would make
+    every word of theirs look peculiar to their label. Without documents of both kinds every score
+    is 0.5. Null labels and texts are left out; other columns are ignored.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy(
         F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("_toxic"))
     drawn = known.orderBy(F.xxhash64("_id"), "_id").limit(most_documents)
-    rows = (docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
             .where(F.length("text") <= most_chars)
             .select("doc_id", "text", "_toxic").toPandas()
-            .sort_values("doc_id"))
-    # Copies and near copies would make every word of theirs look peculiar to their label.
-    for end in (rows["text"].str[:40], rows["text"].str[-40:]):
+            .sort_values(["doc_id", "text"]))
+    for end in (rows["text"].str[:alike_chars], rows["text"].str[-alike_chars:]):
         rows = rows[~end.loc[rows.index].duplicated()]
     field, toxic = Field(), rows["_toxic"].to_numpy(np.int64)
     if len(set(toxic)) < 2:
         return field
-    column = pa.array(rows["text"], pa.string())
-    (_, data, offsets), = blocks(column, 1 << 62)
-    tokens = tokens_of(data, offsets)
+    texts = pa.array(rows["text"], pa.string())
+    del rows
+    tokens = training_tokens(texts)
     field.fit(tokens, labelled_words(tokens, toxic))
     field.fit_curve(field.summary(field.marginals(tokens.features, tokens.chains),
                                   tokens.firsts), toxic)
