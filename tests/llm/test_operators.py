@@ -96,6 +96,18 @@ def test_large_family_in_parts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in out} == groups
 
 
+def test_different_texts_under_one_id_are_documents_of_their_own(spark):
+    """Made-up rows: id 1 has an unrelated text, a blank one and a near copy of document 0."""
+    random.seed(11)
+    first, second, third = (" ".join(f"w{random.random()}" for _ in range(80)) for _ in range(3))
+    rows = [(0, first), (1, first + " more"), (1, second), (1, " "), (1, second), (2, second),
+            (3, third), (None, third), (None, third)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {(r.doc_id, r.text) for r in queries.without_near_duplicates(table).collect()}
+    assert {t.removesuffix(" more") for _, t in left} == {first, second, third, " "}
+    assert (1, second) in left and (3, third) in left and (2, second) not in left
+
+
 def test_personal_data(docs):
     for r in personal_data.add_spans(docs).collect():
         got = [(s.kind, s.start, s.end) for s in r.spans if s.kind in brute.PATTERNS]
@@ -239,7 +251,13 @@ def test_large_benchmark_in_parts(spark, monkeypatch):
     found = queries.passages_in(docs, benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted(
         [*((i, i) for i, _ in items), (20, 0), (20, 5)])
-    assert len(sizes) == 4 and sum(sizes) == 12 and max(sizes) < 12
+    assert len(sizes) > 1 and sum(sizes) == 12 and max(sizes) < 12
+    # Three texts of one item, in one part however large the benchmark is, give one passage.
+    several = benchmark.where("item_id < 3").withColumn("item_id", F.lit(50))
+    text = "".join(items[i][1] for i in range(3))
+    own = spark.createDataFrame([(30, text)], "doc_id long, text string")
+    assert [r.item_id for r in queries.passages_in(
+        own, several.unionByName(benchmark.where("item_id > 2"))).collect()] == [50]
     left = queries.without_benchmark_passages(docs, benchmark)
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [21, 22]
 

@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Large-star links each larger neighbour of a node to the smallest node it knows; small-star
     does so for the smaller neighbours and the node itself. In turn they make every component a
     star around its smallest node. A node with very many links is no special case: minima are
-    combined before the shuffle, and Spark splits the join that sends them back. Each turn is
-    written to the checkpoint folder. Links with a null end and those from a node to itself are
+    combined before the shuffle and saved, and then Spark can split the join that sends them back.
+    Each turn is written to the checkpoint folder. Links with a null end and those from a node to itself are
     ignored; without links the result is empty.
     """
     ensure_checkpoint_dir(links.sparkSession)
@@ -38,13 +38,13 @@ def _state(edges: DataFrame) -> tuple:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        "a", F.least("a", "m").alias("m"))
+        "a", F.least("a", "m").alias("m")).checkpoint()
     return (both.where("b > a").join(least, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
     return (edges.join(least, "a").where("b <> m")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(least.withColumnRenamed("m", "b")).distinct())

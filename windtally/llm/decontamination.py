@@ -172,10 +172,10 @@ def segments_of(text: str) -> list[np.ndarray]:
 
 
 def parts_of(benchmark: DataFrame) -> list[DataFrame]:
-    """The benchmark in parts of some PART_CHARS characters; equal texts stay together."""
+    """The benchmark in parts of some PART_CHARS characters; all texts of an item stay together."""
     total = benchmark.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
     count = total // PART_CHARS + 1
-    return [benchmark.where(F.pmod(F.xxhash64("text"), F.lit(count)) == part)
+    return [benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == part)
             for part in range(count)] if count > 1 else [benchmark]
 
 

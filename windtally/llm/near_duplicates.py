@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.llm.components import connected_components
@@ -75,12 +75,22 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield shingles(hashes[i:j], size)
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart the texts of rows that share a doc_id."""
+    return F.xxhash64(text)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), "text",
+                       text_key(F.col("text")).alias("text_key"))
+
+
 def signed_documents(docs: DataFrame, size: int, minhash: MinHash) -> DataFrame:
-    """`doc_id`, `n_shingles`, `set_key` (equal for equal sets) and `buckets`."""
+    """`doc_id`, `text_key`, `n_shingles`, `set_key` (equal for equal sets) and `buckets`."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, signatures = [], [], []
-            for found in shingle_sets(batch.column(1), size):
+            for found in shingle_sets(batch.column(2), size):
                 counts.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest()
                             if len(found) else None)
@@ -88,12 +98,14 @@ def signed_documents(docs: DataFrame, size: int, minhash: MinHash) -> DataFrame:
             buckets = minhash.buckets(np.array(signatures)) if signatures else np.zeros((0, 1), "i8")
             ends = np.arange(len(counts) + 1, dtype=np.int32) * minhash.bands
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
+                 pa.array(keys, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(buckets.ravel()))],
-                ["doc_id", "n_shingles", "set_key", "buckets"])
+                ["doc_id", "text_key", "n_shingles", "set_key", "buckets"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>")
+    return (keyed(docs).select("doc_id", "text_key", "text")
+            .mapInArrow(sign, "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, "
+                              "buckets array<bigint>"))
 
 
 def compare(sets: list[np.ndarray], first: int, minhash: MinHash,
@@ -171,43 +183,52 @@ def verified_links(members: DataFrame, size: int, minhash: MinHash, percent: int
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id`, `kept`.
+    """One row per document: `doc_id`, `n_shingles`, `component_id`, `kept`, `text_key`.
 
     Two documents are linked if their shingle sets share at least `percent` of their union;
     `component_id` is the smallest doc_id reachable by links, and `kept` marks that document.
     Texts are lower-cased (A-Z) and split at ASCII white space; one with fewer than
     `shingle_words` words is one shingle. A text without words has no shingles and no links. Rows
-    that repeat a doc_id with its text share a group and are all marked alike. A row without
-    doc_id has no group and is kept. Columns other than doc_id and text are ignored.
+    that repeat a doc_id with its text share a group and are all marked alike. Of different texts
+    under one doc_id, one is compared; the others are only matched with texts of equal shingles, and
+    `text_key` tells them apart. A row without doc_id has no group and is kept. Columns other than
+    doc_id and text are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     minhash = MinHash(percent)
     signed = signed_documents(docs, shingle_words, minhash).checkpoint()
+    compared = F.min("text_key").over(Window.partitionBy("doc_id"))
     classes = (signed.where("set_key is not null and doc_id is not null")
-               .groupBy("set_key").agg(F.min("doc_id").alias("first_id"),
-                                       F.max("n_shingles").alias("size")))
+               .select("doc_id", "text_key", "set_key", "n_shingles", compared.alias("compared"))
+               .where("text_key = compared").groupBy("set_key")
+               .agg(F.min("doc_id").alias("first_id"),
+                    F.min_by("text_key", "doc_id").alias("text_key"),
+                    F.max("n_shingles").alias("size")).checkpoint())
     banded = (signed.select("doc_id", "set_key", "buckets")
               .join(classes.select(F.col("first_id").alias("doc_id"), "set_key"),
                     ["doc_id", "set_key"], "left_semi")
               .select("doc_id", F.explode("buckets").alias("bucket")))
+    # Saved first, as Spark splits the tasks of a join only if neither side is summed up in them.
     shared = (banded.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("z"))
-              .where("b <> z").select("bucket", "b"))
+              .where("b <> z").select("bucket", "b").checkpoint())
     families = connected_components(
         banded.join(shared, "bucket").select(F.col("doc_id").alias("a"), "b"))
 
     family_members = (families.join(classes, F.col("node") == F.col("first_id"))
-                      .select("node", F.col("component").alias("family"), "size", "set_key"))
+                      .select("node", F.col("component").alias("family"), "size", "text_key"))
     parts = family_members.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / PART_DOCUMENTS), F.ceil(F.sum("size") / PART_SHINGLES))
         .cast("int").alias("parts"))
-    members = (docs.select(F.col("doc_id").cast("bigint"), "text")
+    members = (keyed(docs)
                .join(family_members.join(parts, "family")
-                     .select(F.col("node").alias("doc_id"), "family", "parts"), "doc_id"))
+                     .select(F.col("node").alias("doc_id"), "text_key", "family", "parts"),
+                     ["doc_id", "text_key"]))
     groups = connected_components(verified_links(members, shingle_words, minhash, percent))
 
     placed = (classes.join(groups, F.col("first_id") == F.col("node"), "left")
               .select("set_key", F.coalesce("component", "first_id").alias("component_id")))
-    out = signed.select("doc_id", "n_shingles", "set_key").join(placed, "set_key", "left")
+    out = signed.drop("buckets").join(placed, "set_key", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
-                      F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+                      F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
+                      "text_key")

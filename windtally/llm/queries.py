@@ -166,7 +166,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.7) -> DataFrame:
-    """`docs` without those whose toxicity score is `most` or more."""
+    """`docs` without those whose toxicity score is `most` or more.
+
+    A null text scores like one without toxic words.
+    """
     score = toxicity.scorer(toxicity.train(docs, labels))
     return docs.where(score(F.col("text"))["score"] < most)
 
@@ -174,11 +177,14 @@ def without_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.7) -> Data
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """`docs` with one document of each group of near duplicates (five words, 80 %).
 
-    Rows that repeat a doc_id count as copies of one document; rows without one are all kept.
+    Rows that repeat a doc_id with its text count as copies of one document; different texts under
+    one doc_id are different documents. Rows without a doc_id are all kept.
     """
     found = near_duplicates.near_duplicates(docs)
-    kept = found.where("kept and doc_id is not null").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = found.where("kept and doc_id is not null").select("doc_id", "text_key").distinct()
+    same = (docs["doc_id"] == kept["doc_id"]) & (
+        near_duplicates.text_key(docs["text"]) == kept["text_key"])
+    return (docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
             .unionByName(docs.where("doc_id is null")))
 
 
@@ -209,7 +215,10 @@ def with_redacted_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_token_ids(docs: DataFrame, ranks: str | None = None) -> DataFrame:
-    """`docs` with `token_ids` (little-endian unsigned 32-bit integers) and `n_tokens`."""
+    """`docs` with `token_ids` (little-endian unsigned 32-bit integers) and `n_tokens`.
+
+    A null text has no tokens, like an empty one.
+    """
     encode = byte_bpe.encoder(vocabulary_of(ranks))
     return (docs.withColumn("token_ids", encode(F.col("text")))
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint")))

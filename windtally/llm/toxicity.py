@@ -42,7 +42,8 @@ class Tokens:
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     starts, ends, hashes, firsts = words(data, offsets, PARTING)
-    features = np.empty((len(BEGINNINGS) + 1, len(starts)), np.int32)
+    # The last row is one feature that all words have: most words are clean, unknown ones too.
+    features = np.zeros((len(BEGINNINGS) + 2, len(starts)), np.int32)
     features[0] = hashes >> np.uint64(64 - 20)
     total, row = np.zeros(len(starts), np.uint64), 1
     powers = np.cumprod(np.full(max(BEGINNINGS), STEP))
@@ -159,7 +160,7 @@ def labelled_words(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
 
 def training_tokens(texts: pa.Array) -> Tokens:
     """The words of all texts, without their places, found a block at a time to save memory."""
-    features, firsts, chains, words = [np.zeros((len(BEGINNINGS) + 1, 0), np.int32)], [[0]], [[0]], 0
+    features, firsts, chains, words = [np.zeros((len(BEGINNINGS) + 2, 0), np.int32)], [[0]], [[0]], 0
     for _, data, offsets in blocks(texts, 1_000_000):
         found = tokens_of(data, offsets)
         features.append(found.features)
