@@ -17,7 +17,7 @@ BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying by it loses nothing
 
 
-def blocks(column: pa.Array, most_bytes: int = 4_000_000) -> Iterator[tuple[int, np.ndarray,
+def blocks(column: pa.Array, most_bytes: int = 1_000_000) -> Iterator[tuple[int, np.ndarray,
                                                                             np.ndarray]]:
     """(first row, bytes, offsets) for runs of texts of about `most_bytes`, a null as empty.
 
