@@ -49,6 +49,16 @@ PAYLOAD_CASES = [
     ('{"id":"1"},{"id":"2"}', "not_json"),
     ('{"id":"1"}],[{"id":"2"}', "not_json"),
     ('{"id":1e3,"make":"A","year":2020.50}', ("1e3", "A", "2020.50")),
+    ('{"id":"1","id":"2"}', ("2", "", "")),
+    ('{"id":"1","id":null,"x":{"a":1,"a":2}}', (None, "", "")),
+    ('{"id":"1","id":[2]}', "bad_field"),
+    ('{"id":"1","id":"2"} x', "not_json"),
+    ('{"id":"1","id":"2"}}', "not_json"),
+    ('{"id":"1","id":"2",}', "not_json"),
+    ("{'id':'1','id':'2'}", "not_json"),
+    ('{"year":2020.5,"x":{"year":2020.50}}', ("", "", "2020.5")),
+    ('{"x":[{"year":1.0},{"y":{"year":2.0}}],"year":3.10,"s":"\\"year\\":4.0}"}', ("", "", "3.10")),
+    ('{"id":-0,"make":0,"year":1.50e2}', ("-0", "0", "1.50e2")),
     ('\u2028', "not_json"),
     ('\x85', "not_json"),
     ('ping', "not_json"),

@@ -3,10 +3,12 @@
 import json
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.helpers import assert_same_rows
 from windtally.operators import encode, transform, uploads
 from windtally.plans import batch
 
@@ -55,11 +57,25 @@ def test_durable_copy_by_key(spark):
         assert all(v == sorted(v) for v in by_key.values())
 
 
-def test_materialize_replaces(spark):
-    location = tempfile.mkdtemp(prefix="windtally-stats-") + "/stats"
-    first = batch.materialize_stats(spark, data_dir("sf0.001"), location).count()
-    second = batch.materialize_stats(spark, data_dir("sf0.001"), location).count()
-    assert first == second == batch.windowed_stats(spark, data_dir("sf0.001")).count()
+def test_published_table_is_replaced(spark):
+    """A plain read of the name gives the statistics once, after two runs; lookups may use it."""
+    name, folder = f"stats_{uuid.uuid4().hex}", data_dir("sf0.001")
+    for _ in range(2):
+        batch.materialize_stats(spark, folder, name)
+    stats = batch.windowed_stats(spark, folder).toPandas()
+    assert_same_rows(spark.table(name).toPandas(), stats)
+    assert_same_rows(batch.lookup_stored_stats(spark, folder, name).toPandas(),
+                     batch.lookup_stored_stats(spark, folder).toPandas())
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_each_part_of_a_keyed_copy_has_its_own_task(spark, scratch_dir):
+    rows = spark.range(2000).selectExpr("cast(id % 97 as string) key", "id arrival_seq")
+    encode.write_through(rows, scratch_dir, 10)
+    written = spark.read.parquet(scratch_dir).select(F.input_file_name().alias("f"), "part")
+    files = {r.f: r.part for r in written.distinct().collect()}
+    # File names start with the number of the task that wrote them.
+    assert sorted(int(f.rsplit("/part-", 1)[1][:5]) for f in files) == list(range(10))
 
 
 class CountingTransformer(transform.RecordTransformer):

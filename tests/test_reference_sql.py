@@ -8,10 +8,11 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
-from windtally.plans import batch
+from windtally.plans import batch, review, review_sql
 from windtally.plans import reference_sql as sql
 
-TABLES = ("sale_messages", "sale_upload_lines", "stat_requests")
+TABLES = ("sale_messages", "sale_upload_lines", "stat_requests", "consumer_sessions",
+          "upload_pickups")
 
 JOBS = [
     "decode_sales", "quarantine_bad_records", "normalize_keys", "rekey_sales",
@@ -41,3 +42,14 @@ def test_job_matches_reference_sql(spark, scale, job):
     actual = getattr(batch, job)(spark, folder).toPandas()
     expected = duck(folder).execute(getattr(sql, job.upper())).df()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job", [
+    "retention_sizing", "overcount_by_session", "correct_stats_history", "build_sales_ledger",
+    "hourly_best_sellers", "upload_late_loads"])
+def test_review_job_matches_reference_sql(spark, scale, job):
+    folder = data_dir(scale)
+    actual = getattr(review, job)(spark, folder).toPandas()
+    expected = duck(folder).execute(getattr(review_sql, job.upper())).df()
+    assert_same_rows(actual, expected)

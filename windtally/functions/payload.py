@@ -10,6 +10,8 @@ boolean. Decoding follows the producer's object mapper:
 * a number or boolean gives its JSON text (2020 gives "2020"),
 * any other field is ignored.
 
+Of a field given twice the last value counts.
+
 Parsing runs inside the JVM through Spark's variant type (`try_parse_json`), which rejects
 trailing commas, single quotes and non-numeric numbers, and reports the type of every field, so
 an object or array in a sale field is caught without a second parse.
@@ -50,24 +52,43 @@ def is_blank(text: Column) -> Column:
     return F.regexp_like(text, F.lit(f"\\A{_BLANK_CLASS}*\\z"))
 
 
+def _top_level(body: Column) -> Column:
+    """The payload without string values and without anything inside nested objects and lists.
+
+    Strings go first, as they may hold brackets. Then the innermost brackets are removed as often as
+    there are opening ones.
+    """
+    string = r'"(?:[^"\\]|\\.)*+"'
+    plain = F.regexp_replace(body, rf"({string}\s*:)|{string}", "$1")  # field names stay
+    inner = F.regexp_replace(plain, r"\A\s*\{|\}\s*\z", "")
+    depth = F.length(inner) - F.length(F.translate(inner, "{[", ""))
+    return F.when(depth == 0, inner).otherwise(F.aggregate(
+        F.sequence(F.lit(1), depth), inner,
+        lambda text, _: F.regexp_replace(text, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "")))
+
+
 def _number_text(body: Column, name: str, value: Column) -> Column:
-    """A number as the payload spells it: the last one given for the field with this value."""
-    spelled = F.regexp_extract_all(body, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), 1)
-    same = F.filter(spelled, lambda n: n.try_cast("double") == value.try_cast("double"))
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+    """A number as the payload spells it; of a field given twice, the last one counts."""
+    spelled = F.regexp_extract_all(
+        _top_level(body), F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    return F.coalesce(F.try_element_at(spelled, F.lit(-1)), value)
 
 
-def _field(parsed: Column, body: Column, name: str) -> tuple[Column, Column, Column]:
-    """(value, is_present, is_container) of one top-level field of a parsed object."""
-    raw = F.try_variant_get(parsed, f"$[0].{name}", "variant")
-    present = raw.isNotNull()
+def _field(raw: Column, body: Column, name: str) -> tuple[Column, Column]:
+    """(value, is_container) of one top-level field of a parsed object."""
     kind = F.schema_of_variant(raw)
-    container = kind.rlike("^(OBJECT|ARRAY)<")
     text = F.try_variant_get(raw, "$", "string")
-    value = (F.when(~present, F.lit(""))
-             .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), _number_text(body, name, text))
+    respelled = kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") | (text == "0")
+    value = (F.when(raw.isNull(), F.lit(""))
+             .when(respelled, _number_text(body, name, text))
              .otherwise(text))
-    return value, present, F.coalesce(container, F.lit(False))
+    return value, F.coalesce(kind.rlike("^(OBJECT|ARRAY)<"), F.lit(False))
+
+
+# The same rules for from_json as variant parsing has.
+_STRICT = {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false",
+           "allowNonNumericNumbers": "false"}
+_FIELDS = "struct<" + ", ".join(f"{name}: variant" for name in SALE_FIELDS) + ">"
 
 
 def decoded_payload(text: Column | str) -> Column:
@@ -79,26 +100,31 @@ def decoded_payload(text: Column | str) -> Column:
     raw = _col(text)
     body = without_bom(raw)
     trimmed = F.btrim(body, F.lit(_JSON_SPACE))
-    # try_parse_json stops after the first complete value. Inside a list and inside an object
-    # the payload must end where its value ends; no text after it passes both.
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    closed = F.try_parse_json(F.concat(F.lit('{"a":'), body, F.lit("}"))).isNotNull()
+    # Parsing stops after the first complete value. Inside a list and inside an object the payload
+    # must end where its value ends; no text after it passes both.
+    in_list, in_object = (F.concat(F.lit(start), body, F.lit(end))
+                          for start, end in (("[", "]"), ('{"a":', "}")))
+    parsed = F.try_parse_json(in_list)
+    closed = F.try_parse_json(in_object).isNotNull()
+    # Variants refuse objects that name a field twice. Those few payloads are read again with the
+    # sale fields declared, where the last value counts.
+    again = F.get(F.from_json(in_list, f"array<{_FIELDS}>", _STRICT), F.lit(0))
+    closed_again = F.from_json(in_object, f"a {_FIELDS}", _STRICT)["a"].isNotNull()
     is_object = trimmed.startswith("{")
-    fields = {name: _field(parsed, body, name) for name in SALE_FIELDS}
-    bad_field = fields["id"][2] | fields["make"][2] | fields["year"][2]
+    fields = {name: _field(
+        F.when(parsed.isNotNull(), F.try_variant_get(parsed, f"$[0].{name}", "variant"))
+        .otherwise(again[name]), body, name) for name in SALE_FIELDS}
+    bad_field = fields["id"][1] | fields["make"][1] | fields["year"][1]
+    is_json = F.when(parsed.isNotNull(), closed).otherwise(
+        is_object & again.isNotNull() & closed_again)
     reason = (
         F.when(raw.isNull(), F.lit("null"))
         .when(is_blank(raw), F.lit("empty"))
-        .when(parsed.isNull() | ~closed, F.lit("not_json"))
+        .when(~is_json, F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
         .when(bad_field, F.lit("bad_field"))
     )
-    return F.struct(
-        fields["id"][0].alias("id"),
-        fields["make"][0].alias("make"),
-        fields["year"][0].alias("year"),
-        reason.alias("reason"),
-    )
+    return F.struct(*[fields[name][0].alias(name) for name in SALE_FIELDS], reason.alias("reason"))
 
 
 def sale_json(id_: Column | str = "id", make: Column | str = "make",

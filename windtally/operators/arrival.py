@@ -153,6 +153,38 @@ def running_over_arrival(
     return joined.withColumn(out_col, result).drop(*drop)
 
 
+def latest_before(
+    events: DataFrame,
+    probes: DataFrame,
+    value: str,
+    out_col: str,
+    by: tuple[str, ...] = (),
+    inclusive: bool = True,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add `out_col` to `probes`: the largest `value` among the events up to each one's position.
+
+    Both tables have an integer column `position` and the columns `by`; events and probes are
+    matched within a group. With `inclusive=False` only events before the position count. Probes at
+    one position of a group must be one row, and so must events. A probe without an event before
+    it gets null.
+
+    Events and probes are laid out on one line, a probe just after or just before an event at its
+    position, and a running maximum is taken over that line (`running_over_arrival`). So neither a
+    long line nor a large group runs in one task.
+    """
+    shift = 0 if inclusive else 1
+    line = events.select(*by, (F.col("position") * 2 + shift).alias("_place"),
+                         F.col(value).alias("_value")).unionByName(
+        probes.withColumns({"_place": F.col("position") * 2 + 1 - shift,
+                            "_probe": F.lit(True)}), allowMissingColumns=True)
+    ends = [arrival_range(side.select("position"), "position") for side in (events, probes)]
+    rng = ArrivalRange(2 * min(e.lo for e in ends), 2 * max(e.hi for e in ends) + 1)
+    found = running_over_arrival(line, rng, F.col("_value"), "max", out_col, by=by,
+                                 order_col="_place", rows_per_bucket=rows_per_bucket)
+    return found.where("_probe").select(*probes.columns, out_col)
+
+
 def kth_smallest(df: DataFrame, col: str, k: int, bins: int = 4096) -> int | None:
     """The exact k-th smallest (1-based) value of an integer column.
 

@@ -7,9 +7,11 @@ again under a later `arrival_seq`; the landing sometimes wrote one delivery twic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windtally.operators.arrival import latest_before
+
 MESSAGE = ("topic_partition", "topic_offset")
 
 
@@ -114,3 +116,33 @@ def restart_overcount(windowed: DataFrame) -> DataFrame:
         .select("key", "window_start", "counted", "distinct_messages",
                 (F.col("counted") - F.col("distinct_messages")).alias("extra"))
     )
+
+
+def mark_repeats(decoded: DataFrame) -> DataFrame:
+    """Decoded deliveries, valid or not, with `repeat`: whether the message came before.
+
+    Copies of a delivery are collapsed.
+    """
+    first = F.min("arrival_seq").over(Window.partitionBy(*MESSAGE))
+    return _by_message(decoded).withColumn("repeat", F.col("arrival_seq") > first)
+
+
+def overcount_by_session(windowed: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The extra counts of each consumer session: session_id, key, window_start, extra.
+
+    `windowed` holds sales with window and `repeat`. A repeated sale belongs to the session that
+    started last in its topic partition, up to its own arrival; of several that started with the
+    same delivery, to the largest session_id; before any session, to none (null).
+    """
+    starts = (sessions.groupBy("topic_partition", F.col("first_seq").alias("position"))
+              .agg(F.max("session_id").alias("session_id")))
+    repeats = (windowed.where("repeat")
+               .select("topic_partition", F.col("arrival_seq").alias("position"), "key",
+                       "window_start").checkpoint())
+    placed = latest_before(starts.withColumn("start", F.col("position")), repeats, "start", "start",
+                           by=("topic_partition",)).drop("position")
+    return (placed.groupBy("topic_partition", "start", "key", "window_start")
+            .agg(F.count(F.lit(1)).alias("extra"))
+            .join(starts.withColumnRenamed("position", "start"), ["topic_partition", "start"],
+                  "left")
+            .groupBy("session_id", "key", "window_start").agg(F.sum("extra").alias("extra")))

@@ -7,9 +7,6 @@ survives the round trip through `from_json`.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,12 +51,12 @@ def write_through(keyed: DataFrame, location: str, partitions: int = 10,
                   key_col: str = "key", order_col: str = "arrival_seq") -> None:
     """Write keyed records to a durable copy split into `partitions` parts by key.
 
-    Each part is one folder (`part=N`) written by one task, sorted by (key, arrival), so a
+    Each part is one folder (`part=N`) written by a task of its own, sorted by (key, arrival), so a
     reader of a part gets every record of its keys in arrival order.
     """
     (
         keyed.withColumn("part", key_partition(key_col, partitions))
-        .repartition(partitions, "part")
+        .repartitionById(partitions, F.col("part"))
         .sortWithinPartitions("part", key_col, order_col)
         .write.mode("overwrite").partitionBy("part").parquet(location)
     )
@@ -78,33 +75,3 @@ def through(keyed: DataFrame, location: str, partitions: int = 10) -> DataFrame:
     """Write the keyed copy and continue from it, cutting the lineage at the durable copy."""
     write_through(keyed, location, partitions)
     return read_through(keyed.sparkSession, location)
-
-
-def _new_run_folder(location: str) -> str:
-    return f"{location.rstrip('/')}/run={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-
-
-def materialize(stats: DataFrame, location: str) -> DataFrame:
-    """Publish `stats` as the new content of the statistics table at `location`.
-
-    Each run writes a new version folder (`run=...`) and readers take the newest one, so a
-    rerun replaces the table's content without deleting anything and a reader never sees a
-    half-written version. Rows are range-clustered and sorted by key, so a key lookup skips the
-    files and row groups of other keys.
-    """
-    folder = _new_run_folder(location)
-    (
-        stats.repartitionByRange("key", "window_start")
-        .sortWithinPartitions("key", "window_start")
-        .write.parquet(folder)
-    )
-    (stats.sparkSession.createDataFrame([(folder,)], "folder string")
-     .write.mode("append").json(f"{location.rstrip('/')}/_versions"))
-    return stats.sparkSession.read.schema(stats.schema).parquet(folder)
-
-
-def read_materialized(spark: SparkSession, location: str) -> DataFrame:
-    """The newest published version of a statistics table written by `materialize`."""
-    versions = spark.read.schema("folder string").json(f"{location.rstrip('/')}/_versions")
-    newest = versions.agg(F.max("folder")).first()[0]
-    return spark.read.parquet(newest)

@@ -101,3 +101,47 @@ def late_drop_summary(flagged: DataFrame) -> DataFrame:
             F.max("arrival_seq").alias("last_arrival"),
         )
     )
+
+
+def retention_costs(flagged: DataFrame, window_us: int, settings_count: int) -> DataFrame:
+    """What retention of 1, 2, ... `settings_count` windows would have cost over the same sales.
+
+    One row each: retention_ms, late_sales, lost_windows (no sale of theirs was on time) and
+    live_rows (windows in the store at the end). `flagged` has each sale's clock_start; any flag in
+    it is ignored.
+
+    A sale is late under a retention of k windows when its window starts at least k windows before
+    the clock. So each sale's lag decides for all settings at once: the sales are read once and
+    summed up by lag, and only these sums meet the settings.
+    """
+    def windows_between(start: Column, end: Column) -> Column:
+        gap = (F.unix_micros(end) - F.unix_micros(start)) / F.lit(window_us)
+        return F.least(gap, F.lit(settings_count)).cast("int")
+
+    lag = windows_between(F.col("window_start"), F.col("clock_start"))
+    per_window = (flagged.groupBy("key", "window_start", lag.alias("lag"))
+                  .agg(F.count(F.lit(1)).alias("sales"))
+                  .groupBy("key", "window_start")
+                  .agg(F.min("lag").alias("least_lag"),
+                       F.collect_list(F.struct("lag", "sales")).alias("by_lag"))
+                  .checkpoint())
+    age = windows_between(F.col("window_start"), newest_window(per_window))
+    # At most one row per lag, and one per pair of least lag and age.
+    sales = (per_window.select(F.inline("by_lag")).groupBy("lag")
+             .agg(F.sum("sales").alias("sales"))
+             .select("lag", "sales", F.lit(None).cast("int").alias("age"),
+                     F.lit(0).cast("bigint").alias("windows")))
+    windows = (per_window.groupBy(F.col("least_lag").alias("lag"), age.alias("age"))
+               .agg(F.count(F.lit(1)).alias("windows"))
+               .select("lag", F.lit(0).cast("bigint").alias("sales"), "age", "windows"))
+    kept = F.explode(F.sequence(F.lit(1), F.lit(settings_count))).alias("kept")
+    costs = (sales.unionByName(windows).select("*", kept).groupBy("kept")
+             .agg(F.sum(F.when(F.col("lag") >= F.col("kept"), F.col("sales"))).alias("late_sales"),
+                  F.sum(F.when(F.col("lag") >= F.col("kept"), F.col("windows")))
+                  .alias("lost_windows"),
+                  F.sum(F.when(F.col("age") < F.col("kept"), F.col("windows"))).alias("live_rows")))
+    settings = flagged.sparkSession.range(1, settings_count + 1)
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+              for c in ("late_sales", "lost_windows", "live_rows")]
+    return settings.join(costs, F.col("id") == F.col("kept"), "left").select(
+        (F.col("id") * F.lit(window_us // 1000)).alias("retention_ms"), *counts)

@@ -24,6 +24,7 @@ from windtally.operators import audit, decode, encode, keyed, lateness, lookups,
 from windtally.operators import uploads as up
 from windtally.operators import windows
 from windtally.operators.arrival import arrival_range, lower_median, running_over_arrival
+from windtally.operators.tables import publish
 from windtally.settings import StatsSettings, shared_work_dir
 from windtally.sources.tables import read_requests, read_upload_lines
 from windtally.sources.tables import read_messages as _read_landed
@@ -236,18 +237,15 @@ def lookup_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.miss_reasons(read_requests(spark, tables_dir), live, history)
 
 
-def lookup_stored_stats(spark: SparkSession, tables_dir: str,
-                        location: str | None = None) -> DataFrame:
+def lookup_stored_stats(spark: SparkSession, tables_dir: str, table: str | None = None
+                        ) -> DataFrame:
     """Store the window statistics as a table, then answer all requests from that table.
 
-    With `location` of a table stored earlier, only the second half runs. A missing table is an
+    With the name of a table stored earlier, only the second half runs. A missing table is an
     error, not a miss.
     """
-    if location is None:
-        location = shared_work_dir(spark, "stored-stats")
-        encode.materialize(windowed_stats(spark, tables_dir), location)
-    return lookups.lookup_many(read_requests(spark, tables_dir),
-                               encode.read_materialized(spark, location))
+    stats = spark.table(table) if table else materialize_stats(spark, tables_dir)
+    return lookups.lookup_many(read_requests(spark, tables_dir), stats)
 
 
 def lookup_responses_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,11 +307,10 @@ def repartition_by_key(spark: SparkSession, tables_dir: str, partitions: int = 1
                        F.col("part").cast("int").alias("part"))
 
 
-def materialize_stats(spark: SparkSession, tables_dir: str, location: str | None = None
+def materialize_stats(spark: SparkSession, tables_dir: str, table: str | None = None
                       ) -> DataFrame:
     """Replace the named statistics table with windowed_stats and return its contents."""
-    location = location or shared_work_dir(spark, "stats-table")
-    return encode.materialize(windowed_stats(spark, tables_dir), location)
+    return publish(windowed_stats(spark, tables_dir), table, ("key", "window_start"))
 
 
 # ---------------------------------------------------------------- record transformers

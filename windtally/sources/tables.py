@@ -1,4 +1,4 @@
-"""Declared schemas and batch readers for the three landed tables.
+"""Declared schemas and batch readers for the landed tables.
 
 Every reader passes its schema explicitly, so nothing is inferred and a drifted file fails
 loudly instead of changing types downstream.
@@ -8,6 +8,9 @@ loudly instead of changing types downstream.
   message, which consumer restarts may deliver again under a later `arrival_seq`.
 * `sale_upload_lines`: one row per text line of an uploaded JSON-lines file and load.
 * `stat_requests`: one row per statistic lookup request.
+* `consumer_sessions`: one row per consumer session and topic partition, with the first arrival
+  position it delivered there.
+* `upload_pickups`: one row per uploaded load, with the time a reader picked it up.
 """
 
 from __future__ import annotations
@@ -38,9 +41,25 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("make", T.StringType()),
 ])
 
+SESSION_SCHEMA = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+])
+
+PICKUP_SCHEMA = T.StructType([
+    T.StructField("pickup_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("picked_at", T.TimestampType()),
+])
+
 MESSAGES = "sale_messages"
 UPLOAD_LINES = "sale_upload_lines"
 REQUESTS = "stat_requests"
+SESSIONS = "consumer_sessions"
+PICKUPS = "upload_pickups"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -60,6 +79,14 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(tables_dir, REQUESTS))
 
 
+def read_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(SESSION_SCHEMA).parquet(table_path(tables_dir, SESSIONS))
+
+
+def read_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(PICKUP_SCHEMA).parquet(table_path(tables_dir, PICKUPS))
+
+
 def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     """Give a scan of a few large row groups enough tasks for CPU-heavy work (JSON decoding).
 

@@ -19,7 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.operators import audit, decode, encode, lookups
+from windtally.operators import audit, decode, lookups
+from windtally.operators.tables import publish
 from windtally.operators.windows import STAT_COLUMNS
 from windtally.plans import batch
 from windtally.settings import StatsSettings, ensure_checkpoint_dir, shared_work_dir
@@ -153,7 +154,7 @@ def rebuild_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     the store, write it as a new statistics table and return it."""
     layout = run_topic_store(spark, tables_dir, "rebuild")
     recovered = st.rebuild_from_changelog(st.read_changelog(spark, layout))
-    return encode.materialize(recovered, layout.table("recovered_stats"))
+    return publish(recovered, None, ("key", "window_start"))
 
 
 def merge_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
