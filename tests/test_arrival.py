@@ -1,13 +1,16 @@
 """Running values in arrival order, checked against brute force on made-up rows with many
 small buckets, so the carry between buckets is exercised."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from windtally.operators.arrival import (
-    ArrivalRange, arrival_range, kth_smallest, lower_median, running_over_arrival)
+    ArrivalRange, arrival_range, kth_smallest, latest_before, lower_median,
+    running_over_arrival)
 
 
 def make_rows(seed, n=400):
@@ -59,3 +62,21 @@ def test_kth_smallest_and_median(spark):
         assert kth_smallest(df, "v", k, bins=4) == s[k - 1]
     assert lower_median(df, "v") == s[(len(values) + 1) // 2 - 1]
     assert kth_smallest(df, "v", 0) is None
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_latest_before(spark, inclusive):
+    """Against a plain search, in stretches of a few rows."""
+    random.seed(3)
+    events = [(g, p, random.randrange(50)) for g in (0, 1) for p in random.sample(range(10**6), 40)]
+    probes = [(g, p, "x") for g in (0, 1, 2) for p in random.sample(range(10**6), 60)]
+    probes += [(g, p, "same") for g, p, _ in events[:20]]
+    found = latest_before(
+        spark.createDataFrame(events, "g int, position long, v long"),
+        spark.createDataFrame(probes, "g int, position long, name string"),
+        "v", "latest", by=("g",), inclusive=inclusive, rows_per_task=10).collect()
+    assert len(found) == len(probes)
+    for r in found:
+        before = [v for g, p, v in events if g == r.g and (p < r.position or (
+            inclusive and p == r.position))]
+        assert r.latest == max(before, default=None)

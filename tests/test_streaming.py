@@ -15,6 +15,7 @@ from tests.helpers import T0, assert_same_rows, messages_df, sale_payload
 from windtally.operators import decode, keyed, lateness, transform, windows
 from windtally.operators.arrival import arrival_range
 from windtally.sources.streams import arrival_ranges, landed_topic_stream, replay_topic
+from windtally.streaming import compaction
 from windtally.streaming import store as st
 from windtally.streaming import topic
 
@@ -101,6 +102,41 @@ def test_exactly_once_drops_redeliveries(spark, scratch_dir):
     assert_same_rows(st.read_live(spark, layout).toPandas(), retained.toPandas())
 
 
+@pytest.mark.parametrize("mode", st.MODES)
+def test_copies_in_different_batches_count_once(spark, scratch_dir, mode):
+    """Arrival 2 and the bad arrival 6 come again in the second batch; 3 comes there first."""
+    rows = {seq: (seq, 0, seq, None, sale_payload("A", "2024", str(seq)) if seq != 6 else "ping", T0)
+            for seq in range(1, 8)}
+    store = st.StatisticsStore(st.StoreLayout(scratch_dir), decode_mode=decode.LENIENT, mode=mode)
+    for batch, seqs in enumerate([(1, 2, 4, 6, 1), (2, 3, 6, 5, 7, 7), (4, 2)]):
+        store.process_batch(messages_df(spark, [rows[q] for q in seqs]), batch)
+        if batch:  # as a retry after a failure would
+            store.process_batch(messages_df(spark, [rows[q] for q in seqs]), batch)
+    live, = st.read_live(spark, store.layout).collect()
+    reasons = spark.read.parquet(store.layout.bad_reasons).select("reason", "deliveries").collect()
+    assert live["quantity"] == 6 and [tuple(r) for r in reasons] == [("not_json", 1)]
+
+
+def test_job_goes_on_after_compaction(spark, scratch_dir):
+    """The log shrinks to the live windows, and the resumed job ends like one never compacted."""
+    msgs = deliveries(spark)
+    _, _, retained = batch_results(spark, msgs)
+    source, layout = f"{scratch_dir}/source", st.StoreLayout(scratch_dir)
+    for part in ("arrival_seq <= 9", "arrival_seq > 9"):
+        replay_topic(msgs.where(part), source, 3)
+        store = st.StatisticsStore(layout, decode_mode=decode.LENIENT, publish_live=True)
+        st.run_until_caught_up(landed_topic_stream(spark, source), store)
+        logs = [compaction.compact(spark, layout).toPandas() for _ in range(2)]
+        assert_same_rows(*logs)
+        assert_same_rows(logs[0].drop(columns="batch_id"), st.read_live(spark, layout).toPandas())
+        kept = {p.name for p in Path(layout.table("changelog")).glob("batch_id=*")}
+        assert kept == {f"batch_id={b}" for b in logs[0]["batch_id"]}
+        assert len(list(Path(layout.live_state).glob("batch_id=*"))) <= 2
+    assert_same_rows(st.read_live(spark, layout).toPandas(), retained.toPandas())
+    # Plain readers find the current statistics, and nothing else, under one path.
+    assert_same_rows(spark.read.parquet(layout.table("live_stats")).toPandas(), retained.toPandas())
+
+
 @pytest.mark.parametrize("mode", [st.PREDICTABLE, st.UNPREDICTABLE])
 def test_transformer_modes_agree(spark, scratch_dir, mode):
     msgs = deliveries(spark)

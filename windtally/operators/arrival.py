@@ -160,7 +160,7 @@ def latest_before(
     out_col: str,
     by: tuple[str, ...] = (),
     inclusive: bool = True,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_task: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add `out_col` to `probes`: the largest `value` among the events up to each one's position.
 
@@ -170,18 +170,21 @@ def latest_before(
     it gets null.
 
     Events and probes are laid out on one line, a probe just after or just before an event at its
-    position, and a running maximum is taken over that line (`running_over_arrival`). So neither a
-    long line nor a large group runs in one task.
+    position, and a running maximum is taken over that line (`running_over_arrival`), in stretches of
+    about `rows_per_task` rows. So neither a long line nor a large group runs in one task. Both
+    tables are read twice, so they are best saved before.
     """
     shift = 0 if inclusive else 1
     line = events.select(*by, (F.col("position") * 2 + shift).alias("_place"),
                          F.col(value).alias("_value")).unionByName(
         probes.withColumns({"_place": F.col("position") * 2 + 1 - shift,
                             "_probe": F.lit(True)}), allowMissingColumns=True)
-    ends = [arrival_range(side.select("position"), "position") for side in (events, probes)]
-    rng = ArrivalRange(2 * min(e.lo for e in ends), 2 * max(e.hi for e in ends) + 1)
+    ends = line.agg(F.min("_place"), F.max("_place"), F.count(F.lit(1))).first()
+    rng = ArrivalRange(ends[0] or 0, ends[1] or 0)
+    # Positions may be far apart, like times in microseconds.
+    stretch = math.ceil((rng.hi - rng.lo + 1) / math.ceil(max(ends[2], 1) / rows_per_task))
     found = running_over_arrival(line, rng, F.col("_value"), "max", out_col, by=by,
-                                 order_col="_place", rows_per_bucket=rows_per_bucket)
+                                 order_col="_place", rows_per_bucket=stretch)
     return found.where("_probe").select(*probes.columns, out_col)
 
 

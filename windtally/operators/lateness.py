@@ -15,7 +15,7 @@ stage needs a single partition over the sales.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.operators.arrival import ArrivalRange, running_over_arrival
@@ -49,6 +49,24 @@ def flag_late(
     return clocked.withColumn("late", F.unix_micros("window_start") <= expired_before)
 
 
+def last_chances(windowed: DataFrame, settings: StatsSettings = StatsSettings()) -> DataFrame:
+    """For each window start, the arrival position at which it expired: window_start, expired_at.
+
+    A window expires with the first sale of any window that starts R or more after it. So one
+    minimum per window tells, and no sale needs a clock of its own. Null while a window is live.
+    """
+    firsts = windowed.groupBy("window_start").agg(F.min("arrival_seq").alias("first"))
+    later = Window.orderBy(F.unix_micros("window_start")).rangeBetween(
+        settings.retention_us, Window.unboundedFollowing)
+    return firsts.select("window_start", F.min("first").over(later).alias("expired_at"))
+
+
+def on_time(windowed: DataFrame, chances: DataFrame) -> DataFrame:
+    """The sales that arrived before their window expired (`chances` from `last_chances`)."""
+    expired = F.coalesce(F.col("arrival_seq") >= F.col("expired_at"), F.lit(False))
+    return windowed.join(chances, "window_start").where(~expired).drop("expired_at")
+
+
 def late_aware_statistics(flagged: DataFrame, settings: StatsSettings = StatsSettings()
                           ) -> DataFrame:
     """Statistics as the store builds them: late sales discarded, every window that was ever

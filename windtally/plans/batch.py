@@ -20,6 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from windtally.functions.keys import sale_key
 from windtally.operators import audit, decode, encode, keyed, lateness, lookups, transform
 from windtally.operators import uploads as up
 from windtally.operators import windows
@@ -206,8 +207,12 @@ def late_drop_summary(spark: SparkSession, tables_dir: str, settings: StatsSetti
 
 def fetch_windows(spark: SparkSession, tables_dir: str, year: str = FETCH_YEAR,
                   make: str = FETCH_MAKE, start=FETCH_START, end=FETCH_END) -> DataFrame:
-    return lookups.fetch_windows(window_stats_late_aware(spark, tables_dir), year, make,
-                                 start, end)
+    """One key's windows as the store kept them. Other keys' sales only tell when windows expired;
+    they are summed up per window and never shuffled."""
+    sold = windowed_sales(spark, tables_dir)
+    wanted = sold.where(F.col("key") == sale_key(F.lit(year), F.lit(make)))
+    stats = windows.window_statistics(lateness.on_time(wanted, lateness.last_chances(sold)))
+    return lookups.fetch_windows(stats, year, make, start, end)
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str, as_of=LATEST_AS_OF) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from windtally.operators.arrival import arrival_range
 from windtally.sources.tables import MESSAGE_SCHEMA, REQUEST_SCHEMA, UPLOAD_LINE_SCHEMA
@@ -67,10 +66,13 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return kafka_records_to_messages(raw)
 
 
-def arrival_ranges(messages: DataFrame, parts: int, order_col: str = "arrival_seq"
-                   ) -> list[tuple[int, int]]:
-    """Cut the arrival positions of `messages` into `parts` consecutive ranges."""
+def arrival_ranges(messages: DataFrame, parts: int, order_col: str = "arrival_seq",
+                   most: int | None = None) -> list[tuple[int, int]]:
+    """Cut the arrival positions of `messages` into consecutive ranges: `parts` of them, or more
+    if these would span more than `most` positions each."""
     rng = arrival_range(messages, order_col)
+    if most is not None:
+        parts = max(parts, -(-(rng.hi - rng.lo + 1) // most))
     width = max(1, -(-(rng.hi - rng.lo + 1) // parts))
     ranges = []
     for i in range(parts):
@@ -138,8 +140,3 @@ def request_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
     return (spark.readStream.schema(REQUEST_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_dir))
-
-
-STREAM_SCHEMAS: dict[str, T.StructType] = {
-    "messages": MESSAGE_SCHEMA, "upload_lines": UPLOAD_LINE_SCHEMA, "requests": REQUEST_SCHEMA,
-}

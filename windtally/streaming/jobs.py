@@ -35,12 +35,14 @@ from windtally.sources.streams import (
 )
 from windtally.sources.tables import MESSAGE_SCHEMA, read_messages, read_requests, \
     read_upload_lines
+from windtally.streaming import compaction
 from windtally.streaming import store as st
 from windtally.streaming.topic import TopicStore, read_topic_history
 from windtally.streaming.uploads import UploadStore
 
-# Files (and so micro-batches) a landed table is replayed into.
+# Micro-batches a landed table is replayed in, at least, and the arrival positions one may span.
 REPLAY_FILES = 4
+MOST_POSITIONS = 50_000_000
 
 
 def _layout(spark: SparkSession, purpose: str) -> st.StoreLayout:
@@ -59,9 +61,9 @@ def replay_into_store(spark: SparkSession, messages: DataFrame, layout: st.Store
     Each arrival range is landed in parallel, then the stream catches up on it and stops
     (trigger availableNow), restarting from its checkpoint for the next range. Micro-batches
     therefore follow arrival order whatever the file timestamps, and every range after the
-    first also exercises a restart.
+    first also exercises a restart. A long topic takes more ranges than `parts`.
     """
-    for lo, hi in arrival_ranges(messages, parts):
+    for lo, hi in arrival_ranges(messages, parts, most=MOST_POSITIONS):
         land_range(messages, _source(layout), lo, hi)
         st.run_until_caught_up(landed_topic_stream(spark, _source(layout), None), store)
 
@@ -102,7 +104,7 @@ def read_sales_stream(spark: SparkSession, tables_dir: str, files: int = REPLAY_
     layout = _layout(spark, "deliveries")
     messages = read_messages(spark, tables_dir)
     log_writer = DeliveryLog(layout)
-    for lo, hi in arrival_ranges(messages, files):
+    for lo, hi in arrival_ranges(messages, files, most=MOST_POSITIONS):
         land_range(messages, _source(layout), lo, hi)
         q = (landed_topic_stream(spark, _source(layout), None).writeStream
              .foreachBatch(log_writer.process_batch)
@@ -149,6 +151,12 @@ def write_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.read_changelog(spark, layout)
 
 
+def compact_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default job's changelog, compacted to what a restart needs."""
+    layout = run_topic_store(spark, tables_dir, "compacted")
+    return compaction.compact(spark, layout).select(*STAT_COLUMNS)
+
+
 def rebuild_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover the statistics table from the default job's changelog alone, as after losing
     the store, write it as a new statistics table and return it."""
@@ -165,8 +173,8 @@ def merge_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_live_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live-statistics table: upserted and expired after every micro-batch."""
-    layout = run_topic_store(spark, tables_dir, "live")
-    return st.read_live(spark, layout)
+    layout = run_topic_store(spark, tables_dir, "live", publish_live=True)
+    return spark.read.schema(st.STAT_SCHEMA).parquet(layout.table("live_stats"))
 
 
 def late_sales_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:

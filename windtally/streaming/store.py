@@ -12,8 +12,8 @@ therefore runs each micro-batch through the exact batch operators inside `foreac
 carrying a one-row progress record (the clock and the last arrival position) and the live
 windows from one batch to the next:
 
-1. in exactly-once mode, drop topic positions delivered in an earlier batch (copies the landing
-   wrote twice share an arrival position and so a batch; they are collapsed there),
+1. drop deliveries that an earlier batch already had: the landing writes some twice, and the copies
+   may fall into different batches; in exactly-once mode, drop all messages delivered before,
 2. decode payloads (strict: the first bad one fails the batch; lenient: bad ones go to the
    quarantine table),
 3. key the sales and optionally run the record transformer, regrouped by key through a durable
@@ -27,9 +27,10 @@ windows from one batch to the next:
 Every write goes to the micro-batch's own `batch_id` partition with dynamic overwrite, and
 each batch reads only state written by earlier batch ids, so a retried batch rewrites exactly
 what it wrote before. The saved state (progress, live windows, delivered positions) lives in
-the store folder inside the job's checkpoint folder and double as the table of live
-statistics; the other output tables (changelog, history, late sales, quarantine) live beside
-it.
+the store folder inside the job's checkpoint folder; the output tables (changelog, history, live
+statistics, late sales, quarantine) live beside it. Of the live windows only the versions stay that
+a retry may need: a run removes those it wrote itself two batches earlier. See
+`windtally.streaming.compaction` for the changelog.
 """
 
 from __future__ import annotations
@@ -83,6 +84,8 @@ LATE_SCHEMA = T.StructType([
 ])
 LATE_COLUMNS = tuple(LATE_SCHEMA.fieldNames())
 
+ARRIVAL_SCHEMA = T.StructType([T.StructField("arrival_seq", T.LongType())])
+
 
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -119,6 +122,10 @@ class StoreLayout:
     def positions(self) -> str:
         return f"{self.state}/positions"
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.state}/arrivals"
+
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
@@ -134,6 +141,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """A table written per batch, or None before its first batch."""
     try:
@@ -173,6 +186,7 @@ class StatisticsStore:
     factory: transform.TransformerFactory = transform.RecordTransformer
     through_partitions: int = 10
     keep_history: bool = False
+    publish_live: bool = False  # keep the table live_stats at the current live statistics
     trace: bool = True
     runs: list = field(default_factory=list)
     _last: object = field(default=None, repr=False)
@@ -244,6 +258,27 @@ class StatisticsStore:
          .write.mode("append").partitionBy("topic_partition").parquet(self.layout.positions))
         return first_here
 
+    def _new_deliveries(self, decoded: DataFrame, bounds: Row, prev, batch_id: int) -> DataFrame:
+        """Leave out deliveries of earlier batches and remember the others.
+
+        Copies are told by their arrival position. Positions that never came before count, however
+        late they are. Only a batch that reaches back behind the newest position reads what is
+        remembered, and of that only its own range.
+        """
+        if bounds["lo"] is None:
+            return decoded
+        spark = decoded.sparkSession
+        if prev is not None and prev["last_seq"] is not None and bounds["lo"] <= prev["last_seq"]:
+            seen = read_table(spark, self.layout.arrivals, ARRIVAL_SCHEMA)
+            if seen is not None:
+                decoded = decoded.join(
+                    seen.where((F.col("batch_id") < batch_id)
+                               & F.col("arrival_seq").between(bounds["lo"], bounds["hi"]))
+                    .select("arrival_seq").distinct(), "arrival_seq", "left_anti")
+        _write_batch(decoded.select("arrival_seq").distinct().sortWithinPartitions("arrival_seq"),
+                     self.layout.arrivals, batch_id)
+        return decoded
+
     # ------------------------------------------------------------------ record transformer
 
     def _transformed(self, keyed: DataFrame, batch_id: int) -> DataFrame:
@@ -289,9 +324,15 @@ class StatisticsStore:
                 decode.decode_messages(placed, keep=("msg_value",))
                 .withColumn("msg_value", F.when(F.col("reason").isNotNull(),
                                                 F.col("msg_value")))
-                .persist(StorageLevel.MEMORY_AND_DISK)
             )
+            if self.mode != UNPREDICTABLE:
+                decoded = decode.deliveries(decoded)
+            decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(decoded)
+            if not self.exactly_once:
+                bounds = decoded.agg(F.min("arrival_seq").alias("lo"),
+                                     F.max("arrival_seq").alias("hi")).first()
+                decoded = self._new_deliveries(decoded, bounds, prev, batch_id)
             self._process(spark, decoded, batch_id, prev)
         finally:
             for df in cached:
@@ -299,12 +340,12 @@ class StatisticsStore:
 
     def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int, prev) -> None:
         s = self.settings
-        counts = decoded.agg(
+        # In place, copies within the batch are still there.
+        once = (decoded.select("arrival_seq", "reason").distinct()
+                if self.mode == UNPREDICTABLE else decoded)
+        counts = once.agg(
             F.min("arrival_seq").alias("lo"), F.max("arrival_seq").alias("hi"),
-            F.count_distinct("arrival_seq").alias("n"),
-            F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("arrival_seq")))
-            .alias("bad"),
-        ).first()
+            F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
         if counts["bad"] and self.decode_mode == decode.STRICT:
             first_bad = decoded.where(F.col("reason").isNotNull()).agg(
                 F.min_by(F.struct("arrival_seq", "reason"), "arrival_seq")).first()[0]
@@ -352,6 +393,13 @@ class StatisticsStore:
         _write_batch(progress, self.layout.progress, batch_id)
         self._last = Row(clock=clock, last_seq=last_seq, deliveries=int(counts["n"]),
                          bad=int(counts["bad"]), late=int(summary["late"]), batch_id=batch_id)
+        self._finish(spark, batch_id)
+
+    def _finish(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove what no retry needs any more, of what this run has written."""
+        for old in [b for b in self.runs if b < batch_id - 1]:
+            remove_own_folder(spark, f"{self.layout.live_state}/batch_id={old}")
+            self.runs.remove(old)
         self.runs.append(batch_id)
 
     def _merge(self, spark: SparkSession, batch_stats: DataFrame, prev, clock, batch_id: int
@@ -380,9 +428,10 @@ class StatisticsStore:
                 live = merged.where(F.lit(False))
             else:
                 live = merged.where(F.unix_micros("window_start") > clock - s.retention_us)
-            # The live windows are both the store's saved state and its published table of
-            # live statistics: one versioned copy per micro-batch, read at the newest version.
             _write_batch(live.select(*STAT_COLUMNS), self.layout.live_state, batch_id)
+            if self.publish_live:
+                live.select(*STAT_COLUMNS).write.mode("overwrite").parquet(
+                    self.layout.table("live_stats"))
         finally:
             merged.unpersist()
 
