@@ -258,26 +258,36 @@ class StatisticsStore:
          .write.mode("append").partitionBy("topic_partition").parquet(self.layout.positions))
         return first_here
 
-    def _new_deliveries(self, decoded: DataFrame, bounds: Row, prev, batch_id: int) -> DataFrame:
+    def _counts(self, decoded: DataFrame) -> Row:
+        """The range of arrival positions, and the number of deliveries and of bad ones."""
+        if self.mode == UNPREDICTABLE:  # copies within the batch are still there
+            decoded = decoded.select("arrival_seq", "reason").distinct()
+        return decoded.agg(
+            F.min("arrival_seq").alias("lo"), F.max("arrival_seq").alias("hi"),
+            F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
+
+    def _new_deliveries(self, decoded: DataFrame, counts: Row, prev, batch_id: int
+                        ) -> tuple[DataFrame, Row]:
         """Leave out deliveries of earlier batches and remember the others.
 
         Copies are told by their arrival position. Positions that never came before count, however
         late they are. Only a batch that reaches back behind the newest position reads what is
         remembered, and of that only its own range.
         """
-        if bounds["lo"] is None:
-            return decoded
+        if counts["lo"] is None:
+            return decoded, counts
         spark = decoded.sparkSession
-        if prev is not None and prev["last_seq"] is not None and bounds["lo"] <= prev["last_seq"]:
+        if prev is not None and prev["last_seq"] is not None and counts["lo"] <= prev["last_seq"]:
             seen = read_table(spark, self.layout.arrivals, ARRIVAL_SCHEMA)
             if seen is not None:
                 decoded = decoded.join(
                     seen.where((F.col("batch_id") < batch_id)
-                               & F.col("arrival_seq").between(bounds["lo"], bounds["hi"]))
+                               & F.col("arrival_seq").between(counts["lo"], counts["hi"]))
                     .select("arrival_seq").distinct(), "arrival_seq", "left_anti")
-        _write_batch(decoded.select("arrival_seq").distinct().sortWithinPartitions("arrival_seq"),
+                counts = self._counts(decoded)
+        _write_batch(decoded.select("arrival_seq").sortWithinPartitions("arrival_seq"),
                      self.layout.arrivals, batch_id)
-        return decoded
+        return decoded, counts
 
     # ------------------------------------------------------------------ record transformer
 
@@ -329,23 +339,17 @@ class StatisticsStore:
                 decoded = decode.deliveries(decoded)
             decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(decoded)
+            counts = self._counts(decoded)
             if not self.exactly_once:
-                bounds = decoded.agg(F.min("arrival_seq").alias("lo"),
-                                     F.max("arrival_seq").alias("hi")).first()
-                decoded = self._new_deliveries(decoded, bounds, prev, batch_id)
-            self._process(spark, decoded, batch_id, prev)
+                decoded, counts = self._new_deliveries(decoded, counts, prev, batch_id)
+            self._process(spark, decoded, counts, batch_id, prev)
         finally:
             for df in cached:
                 df.unpersist()
 
-    def _process(self, spark: SparkSession, decoded: DataFrame, batch_id: int, prev) -> None:
+    def _process(self, spark: SparkSession, decoded: DataFrame, counts: Row, batch_id: int, prev
+                 ) -> None:
         s = self.settings
-        # In place, copies within the batch are still there.
-        once = (decoded.select("arrival_seq", "reason").distinct()
-                if self.mode == UNPREDICTABLE else decoded)
-        counts = once.agg(
-            F.min("arrival_seq").alias("lo"), F.max("arrival_seq").alias("hi"),
-            F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
         if counts["bad"] and self.decode_mode == decode.STRICT:
             first_bad = decoded.where(F.col("reason").isNotNull()).agg(
                 F.min_by(F.struct("arrival_seq", "reason"), "arrival_seq")).first()[0]
