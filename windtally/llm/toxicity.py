@@ -186,16 +186,41 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 8000,
         F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("_toxic"))
     drawn = known.orderBy(F.xxhash64("_id"), "_id").limit(most_documents)
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
-            .where(F.length("text") <= most_chars)
-            .select("doc_id", "text", "_toxic").toPandas()
-            .sort_values(["doc_id", "text"]))
-    for end in (rows["text"].str[:alike_chars], rows["text"].str[-alike_chars:]):
-        rows = rows[~end.loc[rows.index].duplicated()]
-    field, toxic = Field(), rows["_toxic"].to_numpy(np.int64)
+            .where(F.length("text") <= most_chars).select("doc_id", "text", "_toxic"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted(row for batch in batches
+                       for row in zip(*(column.to_pylist() for column in batch.columns)))
+        ends, texts, toxic = set(), [], []
+        for _, text, label in found:
+            own = {("first", text[:alike_chars]), ("last", text[-alike_chars:])}
+            if not own & ends:
+                texts.append(text)
+                toxic.append(label)
+                ends |= own
+        field = fitted(pa.array(texts, pa.string()), np.array(toxic, np.int64))
+        used = np.flatnonzero(field.weights)
+        yield pa.RecordBatch.from_pylist([{
+            "used": used.tobytes(), "weights": field.weights[used].tobytes(),
+            "change": field.change.tobytes(), "curve": field.curve.tobytes()}])
+
+    # One task fits the bounded sample, which so never comes to the driver.
+    trained = (rows.select(F.col("doc_id").cast("bigint"), "text", F.col("_toxic").cast("bigint"))
+               .repartition(1)
+               .mapInArrow(fit, "used binary, weights binary, change binary, curve binary").collect())
+    field = Field()
+    for row in trained:
+        field.weights[np.frombuffer(row.used, np.int64)] = np.frombuffer(row.weights)
+        field.change = np.frombuffer(row.change).reshape(2, 2)
+        field.curve = np.frombuffer(row.curve)
+    return field
+
+
+def fitted(texts: pa.Array, toxic: np.ndarray) -> Field:
+    """A field fitted to texts that are toxic (1) or not (0)."""
+    field = Field()
     if len(set(toxic)) < 2:
         return field
-    texts = pa.array(rows["text"], pa.string())
-    del rows
     tokens = training_tokens(texts)
     field.fit(tokens, labelled_words(tokens, toxic))
     field.fit_curve(field.summary(field.marginals(tokens.features, tokens.chains),
