@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windtally.settings import ensure_checkpoint_dir
+from windtally.llm.saved import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,17 +15,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     does so for the smaller neighbours and the node itself. In turn they make every component a
     star around its smallest node. A node with very many links is no special case: minima are
     combined before the shuffle and saved, and then Spark can split the join that sends them back.
-    Each turn is written to the checkpoint folder. Links with a null end and those from a node to itself are
-    ignored; without links the result is empty.
+    Each turn is written to the shared folder. Links with a null end and those from a node to itself
+    are ignored; without links the result is empty.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = (links.where("a <> b")
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    edges = saved(links.where("a <> b")
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                  .distinct())
     state = None
     while (now := _state(edges)) != state:
         state = now
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = saved(_small_star(_large_star(edges)))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
 
@@ -37,14 +36,14 @@ def _state(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        "a", F.least("a", "m").alias("m")).checkpoint()
+    least = saved(both.groupBy("a").agg(F.min("b").alias("m")).select(
+        "a", F.least("a", "m").alias("m")))
     return (both.where("b > a").join(least, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
+    least = saved(edges.groupBy("a").agg(F.min("b").alias("m")))
     return (edges.join(least, "a").where("b <> m")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(least.withColumnRenamed("m", "b")).distinct())

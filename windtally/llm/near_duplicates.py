@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windtally.llm.components import connected_components
+from windtally.llm.saved import saved
 from windtally.llm.textbytes import blocks, mixed, shingles, words
-from windtally.settings import ensure_checkpoint_dir
 
 ROWS = 8
 MISS = 1e-5
@@ -194,23 +194,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     `text_key` tells them apart. A row without doc_id has no group and is kept. Columns other than
     doc_id and text are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     minhash = MinHash(percent)
-    signed = signed_documents(docs, shingle_words, minhash).checkpoint()
+    signed = saved(signed_documents(docs, shingle_words, minhash))
     compared = F.min("text_key").over(Window.partitionBy("doc_id"))
-    classes = (signed.where("set_key is not null and doc_id is not null")
+    classes = saved(signed.where("set_key is not null and doc_id is not null")
                .select("doc_id", "text_key", "set_key", "n_shingles", compared.alias("compared"))
                .where("text_key = compared").groupBy("set_key")
                .agg(F.min("doc_id").alias("first_id"),
                     F.min_by("text_key", "doc_id").alias("text_key"),
-                    F.max("n_shingles").alias("size")).checkpoint())
+                    F.max("n_shingles").alias("size")))
     banded = (signed.select("doc_id", "set_key", "buckets")
               .join(classes.select(F.col("first_id").alias("doc_id"), "set_key"),
                     ["doc_id", "set_key"], "left_semi")
               .select("doc_id", F.explode("buckets").alias("bucket")))
     # Saved first, as Spark splits the tasks of a join only if neither side is summed up in them.
-    shared = (banded.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("z"))
-              .where("b <> z").select("bucket", "b").checkpoint())
+    shared = saved(banded.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("z"))
+              .where("b <> z").select("bucket", "b"))
     families = connected_components(
         banded.join(shared, "bucket").select(F.col("doc_id").alias("a"), "b"))
 
