@@ -101,7 +101,7 @@ class Passages:
 
     def search(self, texts: pa.Array) -> Iterator[list[dict]]:
         """For each text its passages: one per item, over all its segments found."""
-        for _, data, offsets in blocks(texts, 2_000_000):
+        for _, data, offsets in blocks(texts, 500_000):
             points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
             begins = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
             chars, kept = plain(points)
