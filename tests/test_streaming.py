@@ -15,7 +15,7 @@ from tests.helpers import T0, assert_same_rows, messages_df, sale_payload
 from windtally.operators import decode, keyed, lateness, transform, windows
 from windtally.operators.arrival import arrival_range
 from windtally.sources.streams import arrival_ranges, landed_topic_stream, replay_topic
-from windtally.streaming import compaction
+from windtally.streaming import checked, compaction
 from windtally.streaming import store as st
 from windtally.streaming import topic
 
@@ -117,6 +117,16 @@ def test_copies_in_different_batches_count_once(spark, scratch_dir, mode):
     assert live["quantity"] == 6 and [tuple(r) for r in reasons] == [("not_json", 1)]
 
 
+def test_changelog_differences_are_reported(spark):
+    """A window with another count, one that only the log has, and two that agree."""
+    rows = [(k, T0, T0, None, "2024", 1) for k in "abc"]
+    live = spark.createDataFrame(rows, st.STAT_SCHEMA)
+    log = spark.createDataFrame(
+        [rows[0], rows[1], (*rows[2][:5], 2), ("d", *rows[0][1:])], st.STAT_SCHEMA)
+    found = checked.differences(live, log).select("key", "quantity", "in_live").collect()
+    assert sorted(map(tuple, found)) == [("c", 1, True), ("c", 2, False), ("d", 1, False)]
+
+
 def test_job_goes_on_after_compaction(spark, scratch_dir):
     """The log shrinks to the live windows, and the resumed job ends like one never compacted."""
     msgs = deliveries(spark)

@@ -88,3 +88,14 @@ loads AS (SELECT file_name, loaded_at, pickup, count(*) AS late_sales,
 clocked AS (SELECT *, max(window_start) OVER (ORDER BY pickup) AS clock_start FROM loads)
 SELECT file_name, loaded_at, pickup[1] AS picked_at, window_start, clock_start, late_sales
 FROM clocked WHERE window_start <= clock_start - INTERVAL 300 SECOND"""
+
+# The live store after the last sale of each hour of its clock, which the changelog always gives.
+CHANGELOG_REPLAY_CONSISTENCY = _BASE + _FLAGGED + """,
+hours AS (SELECT date_trunc('hour', clock_start) AS hour_start, max(arrival_seq) AS last_seq,
+                 max(clock_start) AS clock
+          FROM flagged GROUP BY ALL)
+SELECT hour_start, last_seq, count(DISTINCT (key, window_start)) AS live_rows,
+       count(*) AS live_sales, 0 AS mismatches
+FROM hours JOIN flagged ON arrival_seq <= last_seq AND NOT late
+     AND window_start > clock - INTERVAL 300 SECOND
+GROUP BY hour_start, last_seq"""

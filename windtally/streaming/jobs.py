@@ -18,8 +18,11 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from windtally.functions.time import window_start
 from windtally.operators import audit, decode, lookups
+from windtally.operators.arrival import arrival_range
 from windtally.operators.tables import publish
 from windtally.operators.windows import STAT_COLUMNS
 from windtally.plans import batch
@@ -37,6 +40,7 @@ from windtally.sources.tables import MESSAGE_SCHEMA, read_messages, read_request
     read_upload_lines
 from windtally.streaming import compaction
 from windtally.streaming import store as st
+from windtally.streaming.checked import CHECK_SCHEMA, CheckedStore
 from windtally.streaming.topic import TopicStore, read_topic_history
 from windtally.streaming.uploads import UploadStore
 
@@ -44,6 +48,11 @@ from windtally.streaming.uploads import UploadStore
 REPLAY_FILES = 4
 MOST_POSITIONS = 50_000_000
 
+HOUR_US = 3_600_000_000
+REPLAY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType())] + [
+    T.StructField(name, T.LongType())
+    for name in ("last_seq", "live_rows", "live_sales", "mismatches")])
+
 
 def _layout(spark: SparkSession, purpose: str) -> st.StoreLayout:
     ensure_checkpoint_dir(spark)
@@ -55,15 +64,17 @@ def _source(layout: st.StoreLayout) -> str:
 
 
 def replay_into_store(spark: SparkSession, messages: DataFrame, layout: st.StoreLayout,
-                      store: st.StatisticsStore, parts: int = REPLAY_FILES) -> None:
+                      store: st.StatisticsStore, parts: int = REPLAY_FILES,
+                      ranges: list[tuple[int, int]] | None = None) -> None:
     """Replay landed deliveries into the store in arrival order, one micro-batch per range.
 
     Each arrival range is landed in parallel, then the stream catches up on it and stops
     (trigger availableNow), restarting from its checkpoint for the next range. Micro-batches
     therefore follow arrival order whatever the file timestamps, and every range after the
-    first also exercises a restart. A long topic takes more ranges than `parts`.
+    first also exercises a restart. A long topic takes more ranges than `parts`. With
+    `ranges` the caller says where each batch starts and ends.
     """
-    for lo, hi in arrival_ranges(messages, parts, most=MOST_POSITIONS):
+    for lo, hi in ranges or arrival_ranges(messages, parts, most=MOST_POSITIONS):
         land_range(messages, _source(layout), lo, hi)
         st.run_until_caught_up(landed_topic_stream(spark, _source(layout), None), store)
 
@@ -157,6 +168,34 @@ def compact_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compaction.compact(spark, layout).select(*STAT_COLUMNS)
 
 
+def changelog_replay_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the changelog gave the live store after every micro-batch, by hour of the clock.
+
+    A batch ends with each hour of the store's clock. One row per hour: its last sale, the live rows
+    and sales after it, and the windows in which log and store differed.
+    """
+    layout, messages = _layout(spark, "replay-check"), read_messages(spark, tables_dir)
+    hours = (batch.flagged_sales(spark, tables_dir)
+             .groupBy(window_start("clock_start", HOUR_US).alias("hour_start"))
+             .agg(F.max("arrival_seq").alias("last_seq")).orderBy("hour_start").collect())
+    if not hours:
+        return spark.createDataFrame([], REPLAY_SCHEMA)
+    # Before the first and after the last sale there may be bad deliveries.
+    ends = arrival_range(messages)
+    firsts = [ends.lo, *(h["last_seq"] + 1 for h in hours[:-1])]
+    lasts = [*(h["last_seq"] for h in hours[:-1]), ends.hi]
+    replay_into_store(spark, messages, layout, CheckedStore(layout, decode_mode=decode.LENIENT),
+                      ranges=list(zip(firsts, lasts)))
+    checks = st.read_output(spark, layout, "replay_checks", CHECK_SCHEMA)
+    per_hour = (checks.groupBy(window_start(F.timestamp_micros("clock"), HOUR_US)
+                               .alias("hour_start"))
+                .agg(F.max_by("live_rows", "batch_id").alias("live_rows"),
+                     F.max_by("live_sales", "batch_id").alias("live_sales"),
+                     F.sum("mismatches").alias("mismatches")))
+    return (spark.createDataFrame(hours, "hour_start timestamp, last_seq bigint")
+            .join(per_hour, "hour_start").select(*REPLAY_SCHEMA.fieldNames()))
+
+
 def rebuild_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover the statistics table from the default job's changelog alone, as after losing
     the store, write it as a new statistics table and return it."""
