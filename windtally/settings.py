@@ -44,15 +44,6 @@ class StatsSettings:
     def retention_us(self) -> int:
         return self.retention * 1000
 
-    @property
-    def window_interval(self) -> str:
-        return f"{self.window_ms} milliseconds"
-
-    @property
-    def watermark_delay(self) -> str:
-        """Spark watermark delay that expires a window exactly when retention does: R - W."""
-        return f"{self.retention - self.window_ms} milliseconds"
-
     @classmethod
     def from_retention_ms(cls, retention_ms: int) -> "StatsSettings":
         """One millisecond setting for both: window size and retention are the same length."""

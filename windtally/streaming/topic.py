@@ -91,16 +91,3 @@ def read_topic_history(spark: SparkSession, layout: StoreLayout,
             .agg(F.sum("quantity").alias("quantity"), F.max("last").alias("last"))
             .withColumn("window_end", window_end("window_start", settings.window_us))
             .select("*", "last.make", "last.year").select(*STAT_COLUMNS))
-
-
-def read_live_windows(spark: SparkSession, layout: StoreLayout,
-                      settings: StatsSettings = StatsSettings()) -> DataFrame:
-    """The history without windows that have expired by every partition's clock."""
-    clocks = read_table(spark, f"{layout.state}/clocks", CLOCKS)
-    history = read_topic_history(spark, layout, settings)
-    if clocks is None:
-        return history
-    slowest = clocks.groupBy("topic_partition").agg(F.max("clock").alias("clock")).agg(
-        F.min("clock")).scalar()
-    return history.where(F.unix_micros("window_start")
-                         > F.unix_micros(slowest) - F.lit(settings.retention_us))
