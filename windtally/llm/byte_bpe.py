@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # The published split pattern of the vocabulary.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The ids of so many different words are remembered by a process; others are computed again.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 # Results leave a task in batches of so many rows, however large those that come in are.
 ROWS = 500
 MASK = (1 << 64) - 1
