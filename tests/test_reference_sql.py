@@ -23,7 +23,7 @@ JOBS = [
     "lookup_miss_reasons", "dedupe_redeliveries", "offset_audit", "exactly_once_stats",
     "repeated_sale_ids", "restart_overcount", "trace_records", "transform_records",
     "bulk_load_upload_files", "upload_validation_report", "upload_file_stats",
-    "upload_first_load_stats",
+    "upload_first_load_stats", "answer_requests_live",
 ]
 
 

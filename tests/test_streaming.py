@@ -8,6 +8,7 @@ import uuid
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,29 @@ def test_retried_batch_is_idempotent(spark, scratch_dir):
     assert_same_rows(st.read_changelog(spark, layout).toPandas(), before)
 
 
+@pytest.mark.parametrize("files", [1, 3, 7])
+def test_closed_windows_are_published_once(spark, scratch_dir, files):
+    """Published and live windows together are the whole history, whatever the batches."""
+    msgs = deliveries(spark)
+    flags, history, retained = batch_results(spark, msgs)
+    layout = run_store(spark, msgs, scratch_dir, files, publish_closed=True)
+    published = st.read_output(spark, layout, "closed_windows", st.CLOSED_SCHEMA).toPandas()
+    both = published.drop(columns=["closed_seq", "batch_id"])
+    assert_same_rows(pd.concat([both, retained.toPandas()]), history.toPandas())
+    firsts = flags.groupBy("window_start").agg(F.min("arrival_seq")).collect()
+    for row in published.itertuples():
+        assert row.closed_seq == min(first for start, first in firsts
+                                     if start - row.window_start >= timedelta(seconds=300))
+    # Run the last micro-batch again, as a retry after a failure would.
+    last = st.latest_batch(spark, layout)["batch_id"]
+    part = spark.read.schema(msgs.schema).parquet(f"{scratch_dir}/source")
+    written = sorted(Path(layout.table("closed_windows")).rglob("*.parquet"))
+    if files == 1:
+        st.StatisticsStore(layout, publish_closed=True, decode_mode=decode.LENIENT).process_batch(
+            part, last)
+        assert sorted(Path(layout.table("closed_windows")).rglob("*.parquet")) == written
+
+
 def test_exactly_once_drops_redeliveries(spark, scratch_dir):
     msgs = deliveries(spark, redeliver=True)
     first = deliveries(spark, redeliver=False)
@@ -202,6 +226,31 @@ def test_topic_history_does_not_depend_on_batches(spark, scratch_dir, files):
     assert (sum(got.values()), late, bad) == (9, 3, 1)
 
 
+@pytest.mark.parametrize("resume", [False, True])
+def test_live_topic_store_keeps_open_windows(spark, scratch_dir, resume):
+    """The slowest partition decides what stays, even one whose first sale comes last."""
+    # Made-up messages (partition, seconds), a list for each micro-batch.
+    batches = [[(0, 10), (0, 400)], [(0, 1000), (0, 4000)], [(0, 4010), (1, 650)], [(1, 1010)],
+               [(1, 3800), (0, 3950)]]
+    expected = [{0: 1, 300: 1}, {0: 1, 300: 1, 900: 1, 3900: 1}, {600: 1, 900: 1, 3900: 2},
+                {900: 2, 3900: 2}, {3600: 1, 3900: 3}]
+    layout = st.StoreLayout(scratch_dir)
+    store = topic.LiveTopicStore(layout, partitions=(0, 1))
+    for number, sold in enumerate(batches):
+        rows = [(0, part, 10 * number + i, None, sale_payload("A", "2024"), T0 + timedelta(seconds=s))
+                for i, (part, s) in enumerate(sold)]
+        if resume:
+            store = topic.LiveTopicStore(layout, partitions=(0, 1))
+        for _ in range(1 + resume):  # the second time as a retry after a failure would
+            store.process_batch(messages_df(spark, rows), number)
+        stored = spark.read.parquet(f"{layout.live_state}/batch_id={number}")
+        assert {int((r["window_start"] - T0.replace(tzinfo=None)).total_seconds()): r["quantity"]
+                for r in stored.collect()} == expected[number]
+    if not resume:
+        assert len(list(Path(layout.live_state).glob("batch_id=*"))) == 2
+    assert topic.read_live_topic(spark, layout).count() == 2
+
+
 class Counting(transform.RecordTransformer):
     """Writes one file per batch of records it is given, named for their number."""
 

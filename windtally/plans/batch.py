@@ -25,6 +25,7 @@ from windtally.operators import audit, decode, encode, keyed, lateness, lookups,
 from windtally.operators import uploads as up
 from windtally.operators import windows
 from windtally.operators.arrival import arrival_range, lower_median, running_over_arrival
+from windtally.operators.live_answers import answer_live
 from windtally.operators.tables import publish
 from windtally.settings import StatsSettings, shared_work_dir
 from windtally.sources.tables import read_requests, read_upload_lines
@@ -83,8 +84,9 @@ def _sale_rows(messages: DataFrame, settings: StatsSettings) -> DataFrame:
 
 
 def flagged_sales(spark: SparkSession, tables_dir: str, settings: StatsSettings = DEFAULT,
-                  clock_by: tuple[str, ...] = (), up_to_seq: int | None = None) -> DataFrame:
-    """Windowed sales (one row per delivery) with clock_start and late."""
+                  clock_by: tuple[str, ...] = (), up_to_seq: int | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Windowed sales (one row per delivery) with clock_start, late and the columns `keep`."""
     messages = _read_landed(spark, tables_dir)
     if up_to_seq is not None:
         messages = messages.where(F.col("arrival_seq") <= F.lit(up_to_seq))
@@ -92,7 +94,7 @@ def flagged_sales(spark: SparkSession, tables_dir: str, settings: StatsSettings
     messages = spread(messages)
     # What the lateness jobs use; these rows are written to the checkpoint folder.
     rows = _sale_rows(messages, settings).select(
-        "arrival_seq", "topic_partition", "key", "make", "year", "window_start")
+        "arrival_seq", "topic_partition", "key", "make", "year", "window_start", *keep)
     return lateness.flag_late(rows, rng, settings, clock_by)
 
 
@@ -236,6 +238,13 @@ def lookup_many_retained(spark: SparkSession, tables_dir: str) -> DataFrame:
                                retained_stats(spark, tables_dir))
 
 
+def answer_requests_live(spark: SparkSession, tables_dir: str,
+                         settings: StatsSettings = DEFAULT) -> DataFrame:
+    """Every request against the live store of its own moment, while sales were coming in."""
+    flagged = flagged_sales(spark, tables_dir, settings, keep=("ts",)).checkpoint()
+    return answer_live(read_requests(spark, tables_dir), flagged, arrival_range(flagged), settings)
+
+
 def lookup_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = window_stats_late_aware(spark, tables_dir)
     live = lateness.live_after(history, lateness.newest_window(history), DEFAULT)

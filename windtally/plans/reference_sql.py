@@ -187,6 +187,30 @@ LOOKUP_MANY = _BASE + _FLAGGED + _LATE_AWARE + _lookup_many("stats")
 
 LOOKUP_MANY_RETAINED = _BASE + _FLAGGED + _LATE_AWARE + _RETAINED + _lookup_many("retained")
 
+# The store of the moment a request was asked at: sales up to seen_seq, windows live by then.
+ANSWER_REQUESTS_LIVE = _BASE + _FLAGGED + """,
+consumed AS (SELECT arrival_seq, clock_start, max(ts) OVER (ORDER BY arrival_seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS consumed_at FROM flagged),
+moments AS (SELECT consumed_at, max(arrival_seq) AS seen_seq, max(clock_start) AS clock
+            FROM consumed GROUP BY consumed_at),
+req AS (SELECT request_id, timezone('UTC', requested_at) AS requested_at, """ + _key() + """ AS key
+        FROM stat_requests),
+seen AS (SELECT req.*, seen_seq, clock FROM req ASOF LEFT JOIN moments
+         ON requested_at >= consumed_at)
+SELECT request_id, requested_at, s.key, seen_seq, max(f.window_start) AS window_start,
+       arg_max({'v': f.make}, f.arrival_seq).v AS make,
+       arg_max({'v': f.year}, f.arrival_seq).v AS year,
+       nullif(count(f.arrival_seq), 0) AS quantity
+FROM seen s LEFT JOIN (SELECT * FROM flagged WHERE NOT late) f
+  ON f.key = s.key AND f.arrival_seq <= seen_seq AND f.window_start > clock - INTERVAL 300 SECOND
+GROUP BY ALL"""
+
+# A window closes with the first sale of any window that starts 300 s or more after it.
+PUBLISH_CLOSED_WINDOWS = _BASE + _FLAGGED + _LATE_AWARE + """,
+firsts AS (SELECT window_start AS later, min(arrival_seq) AS first_seq FROM keyed GROUP BY ALL)
+SELECT stats.*, min(first_seq) AS closed_seq
+FROM stats JOIN firsts ON later >= window_start + INTERVAL 300 SECOND GROUP BY ALL"""
+
 LOOKUP_MISS_REASONS = _BASE + _FLAGGED + _LATE_AWARE + _RETAINED + """,
 req AS (SELECT request_id, timezone('UTC', requested_at) AS requested_at, """ + _key() + """ AS key
         FROM stat_requests)
@@ -321,3 +345,15 @@ FROM sale_messages"""
 STREAM_UPLOAD_FILES = _upload_stats("") .replace(
     "FROM k GROUP BY key, window_start",
     "FROM k WHERE window_start = (SELECT max(window_start) FROM k) GROUP BY key, window_start")
+
+# Each message once, one clock per partition; windows that some partition could still add to.
+LIVE_TOPIC_STORE = (_FIRST + """,
+first_sales AS (SELECT * FROM first WHERE reason IS NULL)""" + _windowed(source="first_sales") + """,
+clocked AS (SELECT *, max(window_start) OVER (PARTITION BY topic_partition ORDER BY topic_offset
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clock FROM keyed),
+counted AS (SELECT key, window_start, window_end, count(*) AS quantity,
+                   arg_max({'make': make, 'year': year}, (ts, topic_partition, topic_offset)) AS l
+            FROM clocked WHERE window_start > clock - INTERVAL 300 SECOND GROUP BY ALL)
+SELECT key, window_start, window_end, l.make AS make, l.year AS year, quantity FROM counted
+WHERE window_start > (SELECT min(c) FROM (SELECT max(clock) AS c FROM clocked
+                                          GROUP BY topic_partition)) - INTERVAL 300 SECOND""")

@@ -41,7 +41,8 @@ from windtally.sources.tables import MESSAGE_SCHEMA, read_messages, read_request
 from windtally.streaming import compaction
 from windtally.streaming import store as st
 from windtally.streaming.checked import CHECK_SCHEMA, CheckedStore
-from windtally.streaming.topic import TopicStore, read_topic_history
+from windtally.streaming.topic import LiveTopicStore, TopicStore, read_live_topic, \
+    read_topic_history
 from windtally.streaming.uploads import UploadStore
 
 # Micro-batches a landed table is replayed in, at least, and the arrival positions one may span.
@@ -216,6 +217,15 @@ def merge_live_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(st.STAT_SCHEMA).parquet(layout.table("live_stats"))
 
 
+def publish_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each window's final statistic, appended once when the window closes.
+
+    `closed_seq` is the arrival position of the sale that closed it. Live windows are left out.
+    """
+    layout = run_topic_store(spark, tables_dir, "closed", publish_closed=True)
+    return st.read_output(spark, layout, "closed_windows", st.CLOSED_SCHEMA).drop("batch_id")
+
+
 def late_sales_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The side table of sales the store discarded as late."""
     layout = run_topic_store(spark, tables_dir, "late")
@@ -268,22 +278,31 @@ def run_configured_mode(spark: SparkSession, tables_dir: str, mode: str | None =
 
 # ---------------------------------------------------------------------- a live topic
 
-def live_topic_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The statistics history of a topic that has order only within each partition.
-
-    Each message of the landed table is replayed once, in ranges of offsets.
-    """
-    layout = _layout(spark, "live-topic")
-    messages = audit.dedupe_redeliveries(read_messages(spark, tables_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    store = TopicStore(layout)
+def _replay_partitions(spark: SparkSession, messages: DataFrame, store: TopicStore) -> None:
+    """Replay each message of the landed topic once, in ranges of offsets."""
+    layout = store.layout
+    messages = audit.dedupe_redeliveries(messages).persist(StorageLevel.MEMORY_AND_DISK)
     for lo, hi in arrival_ranges(messages, REPLAY_FILES, "topic_offset"):
         land_range(messages, _source(layout), lo, hi, "topic_offset")
         st.run_until_caught_up(landed_topic_stream(spark, _source(layout), None), store)
     messages.unpersist()
+
+
+def live_topic_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics history of a topic that has order only within each partition."""
+    layout = _layout(spark, "live-topic")
+    _replay_partitions(spark, read_messages(spark, tables_dir), TopicStore(layout))
     return read_topic_history(spark, layout)
 
 
+def live_topic_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store of such a topic, kept to the windows that can still change."""
+    layout, messages = _layout(spark, "live-topic-store"), read_messages(spark, tables_dir)
+    partitions = [row[0] for row in messages.select("topic_partition").distinct().collect()]
+    _replay_partitions(spark, messages, LiveTopicStore(layout, partitions=tuple(partitions)))
+    return read_live_topic(spark, layout)
+
+
 # ---------------------------------------------------------------------- restart and state
 
 def _run_in_two_parts(spark: SparkSession, tables_dir: str, purpose: str,

@@ -46,7 +46,7 @@ from pyspark.sql import types as T
 from windtally.operators import decode, encode, transform
 from windtally.operators.arrival import ArrivalRange
 from windtally.operators.keyed import KEYED_COLUMNS, rekey
-from windtally.operators.lateness import flag_late
+from windtally.operators.lateness import flag_late, last_chances
 from windtally.operators.windows import STAT_COLUMNS, assign_windows, window_statistics
 from windtally.settings import StatsSettings, ensure_checkpoint_dir
 from windtally.sources.tables import spread
@@ -63,6 +63,8 @@ STAT_SCHEMA = T.StructType([
     T.StructField("quantity", T.LongType()),
 ])
 
+CLOSED_SCHEMA = T.StructType([*STAT_SCHEMA.fields, T.StructField("closed_seq", T.LongType())])
+
 # One row per micro-batch: the clock and last arrival position after it, and its counts.
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("clock", T.LongType()),  # microseconds since 1970, whatever the time zone
@@ -187,6 +189,7 @@ class StatisticsStore:
     through_partitions: int = 10
     keep_history: bool = False
     publish_live: bool = False  # keep the table live_stats at the current live statistics
+    publish_closed: bool = False  # append windows to the table closed_windows as they close
     trace: bool = True
     runs: list = field(default_factory=list)
     _last: object = field(default=None, repr=False)
@@ -383,8 +386,7 @@ class StatisticsStore:
                              self.layout.table("late_sales"), batch_id)
             clock = max([c for c in (prev_clock, summary["newest"]) if c is not None],
                         default=None)
-            batch_stats = window_statistics(flagged.where(~F.col("late")), s)
-            self._merge(spark, batch_stats, prev, clock, batch_id)
+            self._merge(spark, flagged, prev, clock, batch_id)
         finally:
             flagged.unpersist()
             keyed.unpersist()
@@ -406,12 +408,25 @@ class StatisticsStore:
             self.runs.remove(old)
         self.runs.append(batch_id)
 
-    def _merge(self, spark: SparkSession, batch_stats: DataFrame, prev, clock, batch_id: int
+    def _publish_closed(self, closed: DataFrame, flagged: DataFrame, batch_id: int) -> None:
+        """Append the final statistics of windows that closed in this batch, with the sale that
+        closed them. A retried batch leaves alone what it has published already."""
+        table = self.layout.table("closed_windows")
+        before = read_table(closed.sparkSession, table, CLOSED_SCHEMA)
+        if before is not None and not before.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        starts = closed.select("window_start", F.lit(None).cast("bigint").alias("arrival_seq"))
+        ends = last_chances(flagged.select("window_start", "arrival_seq").unionByName(starts),
+                            self.settings)
+        _write_batch(closed.join(ends, "window_start").withColumnRenamed("expired_at", "closed_seq")
+                     .select(*CLOSED_SCHEMA.fieldNames()), table, batch_id)
+
+    def _merge(self, spark: SparkSession, flagged: DataFrame, prev, clock, batch_id: int
                ) -> None:
         """Add the batch's counts to the live windows, log and publish the changes."""
         s = self.settings
         old = self.previous_live(spark, prev).alias("o")
-        new = batch_stats.alias("n")
+        new = window_statistics(flagged.where(~F.col("late")), s).alias("n")
         merged = old.join(new, on=["key", "window_start"], how="full").select(
             "key", "window_start",
             F.coalesce("n.window_end", "o.window_end").alias("window_end"),
@@ -433,6 +448,9 @@ class StatisticsStore:
             else:
                 live = merged.where(F.unix_micros("window_start") > clock - s.retention_us)
             _write_batch(live.select(*STAT_COLUMNS), self.layout.live_state, batch_id)
+            if self.publish_closed and clock is not None:
+                self._publish_closed(merged.where(
+                    F.unix_micros("window_start") <= clock - s.retention_us), flagged, batch_id)
             if self.publish_live:
                 live.select(*STAT_COLUMNS).write.mode("overwrite").parquet(
                     self.layout.table("live_stats"))

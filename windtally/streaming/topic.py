@@ -7,7 +7,7 @@ these additions, so it depends neither on where batches end nor on how partition
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from windtally.operators.keyed import rekey
 from windtally.operators.lateness import flag_late
 from windtally.operators.windows import STAT_COLUMNS, assign_windows
 from windtally.settings import StatsSettings, ensure_checkpoint_dir
-from windtally.streaming.store import StoreLayout, _write_batch, read_table
+from windtally.streaming.store import StoreLayout, _write_batch, read_table, remove_own_folder
 
 CLOCKS = T.StructType([T.StructField("topic_partition", T.IntegerType()),
                        T.StructField("clock", T.TimestampType())])
@@ -55,6 +55,9 @@ class TopicStore:
         return (clocks.where(F.col("batch_id") < batch_id).groupBy("topic_partition")
                 .agg(F.max("clock").alias("clock")))
 
+    def _add(self, additions: DataFrame, batch_id: int) -> None:
+        _write_batch(additions, self.layout.table("additions"), batch_id)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, table = batch.sparkSession, self.layout.table
         ensure_checkpoint_dir(spark)
@@ -72,22 +75,77 @@ class TopicStore:
             order_col="topic_offset", materialize=False).persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch(flagged.where("late").drop("clock", "late"), table("late_sales"), batch_id)
         last = F.struct(*LAST.fieldNames())
-        _write_batch(flagged.where("not late").groupBy("key", "window_start").agg(
-            F.count(F.lit(1)).alias("quantity"), F.max(last).alias("last")),
-            table("additions"), batch_id)
         _write_batch(flagged.groupBy("topic_partition").agg(F.max("clock_start").alias("clock")),
                      f"{self.layout.state}/clocks", batch_id)
+        self._add(flagged.where("not late").groupBy("key", "window_start").agg(
+            F.count(F.lit(1)).alias("quantity"), F.max(last).alias("last")), batch_id)
         flagged.unpersist()
         decoded.unpersist()
 
 
+@dataclass
+class LiveTopicStore(TopicStore):
+    """A `TopicStore` that keeps only the windows some partition could still add to.
+
+    Such a window starts after the slowest partition's clock less the retention. The others are
+    deleted with all that led to them, so there is no history. `partitions` are those of the topic:
+    one that had no sale yet may begin with any window, so nothing is deleted before it does. The
+    store can be read at any time (`read_live_topic`): the version before the newest stays.
+    """
+
+    partitions: tuple[int, ...] = ()
+    runs: list[int] = field(default_factory=list)
+
+    def _add(self, additions: DataFrame, batch_id: int) -> None:
+        spark, path = additions.sparkSession, self.layout.live_state
+        live, before = additions, read_table(spark, path, ADDITIONS)
+        if before is not None:
+            live = summed(additions.unionByName(
+                before.where(F.col("batch_id") == batch_id - 1).drop("batch_id")))
+        clocks = self._clocks(spark, batch_id + 1)
+        begun = {row.topic_partition for row in clocks.select("topic_partition").collect()}
+        if begun.issuperset(self.partitions):
+            live = still_open(live, clocks, self.settings)
+        _write_batch(live, path, batch_id)
+        for old in [b for b in self.runs if b < batch_id - 1]:
+            remove_own_folder(spark, f"{path}/batch_id={old}")
+            self.runs.remove(old)
+        self.runs.append(batch_id)
+
+
+def summed(additions: DataFrame) -> DataFrame:
+    return additions.groupBy("key", "window_start").agg(
+        F.sum("quantity").alias("quantity"), F.max("last").alias("last"))
+
+
+def still_open(stats: DataFrame, clocks: DataFrame, settings: StatsSettings) -> DataFrame:
+    """The windows that a partition could still add a sale to on time."""
+    slowest = (clocks.groupBy("topic_partition").agg(F.max("clock").alias("clock"))
+               .agg(F.min(F.unix_micros("clock"))).first()[0])
+    return stats.where(F.unix_micros("window_start") > F.lit(slowest) - settings.retention_us)
+
+
+def read_live_topic(spark: SparkSession, layout: StoreLayout,
+                    settings: StatsSettings = StatsSettings()) -> DataFrame:
+    """What a `LiveTopicStore` holds. Partitions without any sale don't count."""
+    live = read_table(spark, layout.live_state, ADDITIONS)
+    clocks = read_table(spark, f"{layout.state}/clocks", CLOCKS)
+    newest = None if live is None else live.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return _statistics(spark.createDataFrame([], ADDITIONS), settings)
+    return _statistics(still_open(live.where(F.col("batch_id") == newest),
+                                  clocks.where(F.col("batch_id") <= newest), settings), settings)
+
+
 def read_topic_history(spark: SparkSession, layout: StoreLayout,
                        settings: StatsSettings = StatsSettings()) -> DataFrame:
     """Every window that was ever live, at its value so far."""
     additions = read_table(spark, layout.table("additions"), ADDITIONS)
     if additions is None:
         additions = spark.createDataFrame([], ADDITIONS)
-    return (additions.groupBy("key", "window_start")
-            .agg(F.sum("quantity").alias("quantity"), F.max("last").alias("last"))
-            .withColumn("window_end", window_end("window_start", settings.window_us))
+    return _statistics(summed(additions), settings)
+
+
+def _statistics(sums: DataFrame, settings: StatsSettings) -> DataFrame:
+    return (sums.withColumn("window_end", window_end("window_start", settings.window_us))
             .select("*", "last.make", "last.year").select(*STAT_COLUMNS))
