@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from tests.helpers import T0, assert_same_rows, messages_df, sale_payload
 from windtally.operators import decode, keyed, lateness, transform, windows
 from windtally.operators.arrival import arrival_range
-from windtally.sources.streams import arrival_ranges, landed_topic_stream, replay_topic
+from windtally.sources.streams import arrival_ranges, landed_topic_stream, replay_loads, \
+    replay_topic, upload_stream
+from windtally.sources.tables import UPLOAD_LINE_SCHEMA
 from windtally.streaming import checked, compaction
 from windtally.streaming import store as st
 from windtally.streaming import topic
+from windtally.streaming.uploads import UploadStore
 
 # (seq, make, seconds after T0); includes late sales, out-of-order times and a label change.
 SALES = [(1, "A", 10), (2, "B", 299), (3, "A", 300), (4, "A", 20), (5, "A", 30),
@@ -269,3 +272,28 @@ def test_transformer_sees_each_record_once(spark, scratch_dir, mode):
     seen.mkdir()
     run_store(spark, msgs, scratch_dir, 2, mode=mode, factory=lambda: Counting(str(seen)))
     assert sum(int(p.name.split("-")[1]) for p in seen.iterdir()) == len(SALES)
+
+
+def test_upload_store_takes_loads_in_order(spark, scratch_dir):
+    """One batch per load; a load's bad lines are set aside, live windows add up."""
+    # Made-up loads (file, seconds after T0), named against their order; "b" has a bad line.
+    loads = [("d", 10), ("c", 290), ("b", 301), ("a", 599)]
+    rows = [(name, n, sale_payload(name, "2024"), T0 + timedelta(seconds=s))
+            for name, s in loads for n in (1, 2)]
+    rows.append(("b", 3, "not json", T0 + timedelta(seconds=301)))
+    lines = spark.createDataFrame(rows, UPLOAD_LINE_SCHEMA).repartition(3)
+    source, layout = f"{scratch_dir}/source", st.StoreLayout(scratch_dir)
+    assert replay_loads(lines, source) == 4
+    st.run_until_caught_up(upload_stream(spark, source),
+                           UploadStore(layout, decode_mode=decode.LENIENT))
+    log = st.read_changelog(spark, layout).select("batch_id", "make", "quantity").collect()
+    assert sorted(map(tuple, log)) == [(0, "d", 2), (1, "c", 2), (2, "b", 2), (3, "a", 2)]
+    live = st.read_live(spark, layout).select("make", "quantity").collect()
+    assert sorted(map(tuple, live)) == [("a", 2), ("b", 2)]
+    assert spark.read.parquet(layout.table("quarantine")).select("line").collect() == [("not json",)]
+    # A load for a window that has expired is late.
+    store = UploadStore(layout, decode_mode=decode.LENIENT)
+    store.process_batch(lines.where("file_name = 'd'"), 4)
+    assert spark.read.parquet(layout.table("late_lines")).count() == 2
+    assert_same_rows(st.read_live(spark, layout).select("make", "quantity").toPandas(),
+                     pd.DataFrame({"make": ["a", "b"], "quantity": [2, 2]}))
