@@ -71,10 +71,10 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 def arrival_ranges(messages: DataFrame, parts: int, order_col: str = "arrival_seq",
                    most: int | None = None) -> list[tuple[int, int]]:
     """Cut the arrival positions of `messages` into consecutive ranges: `parts` of them, or more
-    if these would span more than `most` positions each."""
+    if these would hold more than `most` rows each on average."""
     rng = arrival_range(messages, order_col)
     if most is not None:
-        parts = max(parts, -(-(rng.hi - rng.lo + 1) // most))
+        parts = max(parts, -(-messages.count() // most))
     width = max(1, -(-(rng.hi - rng.lo + 1) // parts))
     ranges = []
     for i in range(parts):
@@ -87,10 +87,9 @@ def arrival_ranges(messages: DataFrame, parts: int, order_col: str = "arrival_se
 
 def land_range(messages: DataFrame, target_dir: str, lo: int, hi: int,
                order_col: str = "arrival_seq") -> None:
-    """Append the rows with lo <= order_col <= hi to a landed folder, written in parallel and
-    sorted by arrival within each file. Rows sharing a position land together."""
-    (messages.where(F.col(order_col).between(lo, hi))
-     .repartitionByRange(order_col).sortWithinPartitions(order_col)
+    """Append the rows with lo <= order_col <= hi to a landed folder, written in parallel by the
+    tasks that read them and sorted by arrival within each file."""
+    (messages.where(F.col(order_col).between(lo, hi)).sortWithinPartitions(order_col)
      .write.mode("append").parquet(target_dir))
 
 

@@ -45,9 +45,10 @@ from windtally.streaming.topic import LiveTopicStore, TopicStore, read_live_topi
     read_topic_history
 from windtally.streaming.uploads import UploadStore
 
-# Micro-batches a landed table is replayed in, at least, and the arrival positions one may span.
+# Micro-batches a landed table is replayed in, at least, and the deliveries one holds on average,
+# at most. Every micro-batch costs seconds whatever its size, so a long topic takes large ones.
 REPLAY_FILES = 4
-MOST_POSITIONS = 50_000_000
+MOST_DELIVERIES = 20_000_000
 
 HOUR_US = 3_600_000_000
 REPLAY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType())] + [
@@ -75,7 +76,7 @@ def replay_into_store(spark: SparkSession, messages: DataFrame, layout: st.Store
     first also exercises a restart. A long topic takes more ranges than `parts`. With
     `ranges` the caller says where each batch starts and ends.
     """
-    for lo, hi in ranges or arrival_ranges(messages, parts, most=MOST_POSITIONS):
+    for lo, hi in ranges or arrival_ranges(messages, parts, most=MOST_DELIVERIES):
         land_range(messages, _source(layout), lo, hi)
         st.run_until_caught_up(landed_topic_stream(spark, _source(layout), None), store)
 
@@ -116,7 +117,7 @@ def read_sales_stream(spark: SparkSession, tables_dir: str, files: int = REPLAY_
     layout = _layout(spark, "deliveries")
     messages = read_messages(spark, tables_dir)
     log_writer = DeliveryLog(layout)
-    for lo, hi in arrival_ranges(messages, files, most=MOST_POSITIONS):
+    for lo, hi in arrival_ranges(messages, files, most=MOST_DELIVERIES):
         land_range(messages, _source(layout), lo, hi)
         q = (landed_topic_stream(spark, _source(layout), None).writeStream
              .foreachBatch(log_writer.process_batch)
