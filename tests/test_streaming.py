@@ -297,3 +297,29 @@ def test_upload_store_takes_loads_in_order(spark, scratch_dir):
     assert spark.read.parquet(layout.table("late_lines")).count() == 2
     assert_same_rows(st.read_live(spark, layout).select("make", "quantity").toPandas(),
                      pd.DataFrame({"make": ["a", "b"], "quantity": [2, 2]}))
+
+
+def test_replay_is_cut_by_deliveries_not_by_positions(spark):
+    """Positions far apart don't add micro-batches; more deliveries do."""
+    far = spark.range(100).selectExpr("id * 100000000 arrival_seq")
+    assert len(arrival_ranges(far, 4, most=1000)) == 4
+    ranges = arrival_ranges(far, 4, most=10)
+    assert len(ranges) == 10 and ranges[0][0] == 0 and ranges[-1][1] == 9_900_000_000
+
+
+def test_changelog_is_checked_after_every_batch(spark, scratch_dir):
+    """The log agrees with the store; a wrong entry in it is found, counted and kept."""
+    msgs, layout = deliveries(spark), st.StoreLayout(scratch_dir)
+    store = checked.CheckedStore(layout, decode_mode=decode.LENIENT)
+    store.process_batch(msgs.where("arrival_seq <= 4"), 0)
+    store.process_batch(msgs.where("arrival_seq between 5 and 6"), 1)
+    # Made-up damage: a window that the store does not hold.
+    st._write_batch(spark.createDataFrame(
+        [("z", T0 + timedelta(seconds=900), T0 + timedelta(seconds=1200), None, "2024", 1)],
+        st.STAT_SCHEMA), layout.table("changelog"), 7)
+    store.process_batch(msgs.where("arrival_seq between 7 and 9"), 2)
+    checks = spark.read.parquet(layout.table("replay_checks")).orderBy("batch_id")
+    assert [tuple(r) for r in checks.select("live_rows", "live_sales", "mismatches").collect()] == [
+        (1, 1, 0), (1, 2, 0), (1, 1, 1)]
+    wrong = spark.read.parquet(layout.table("replay_differences")).select("key", "in_live")
+    assert [tuple(r) for r in wrong.collect()] == [("z", False)]

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windtally.operators.arrival import ArrivalRange, running_over_arrival
+from windtally.operators.arrival import DEFAULT_ROWS_PER_BUCKET, ArrivalRange, \
+    running_over_arrival
 from windtally.operators.windows import STAT_COLUMNS, window_statistics
 from windtally.settings import StatsSettings
 
@@ -31,6 +32,7 @@ def flag_late(
     initial_clock: Column | None = None,
     order_col: str = "arrival_seq",
     materialize: bool = True,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add clock_start (C at the sale's arrival) and late (window_start <= C - R).
 
@@ -42,6 +44,7 @@ def flag_late(
     clocked = running_over_arrival(
         windowed, rng, F.col("window_start"), "max", "clock_start",
         by=clock_by, order_col=order_col, materialize=materialize,
+        rows_per_bucket=rows_per_bucket,
     )
     if initial_clock is not None:
         clocked = clocked.withColumn("clock_start", F.greatest("clock_start", initial_clock))

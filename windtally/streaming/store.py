@@ -86,6 +86,9 @@ LATE_SCHEMA = T.StructType([
 ])
 LATE_COLUMNS = tuple(LATE_SCHEMA.fieldNames())
 
+# Sales of a micro-batch whose clock one task follows.
+ROWS_PER_CLOCK_TASK = 1 << 17
+
 ARRIVAL_SCHEMA = T.StructType([T.StructField("arrival_seq", T.LongType())])
 
 
@@ -376,7 +379,8 @@ class StatisticsStore:
         prev_clock = None if prev is None else prev["clock"]
         seed = F.timestamp_micros(F.lit(prev_clock)) if prev_clock is not None else None
         rng = ArrivalRange(int(counts["lo"] or 0), int(counts["hi"] or 0))
-        flagged = flag_late(windowed, rng, s, initial_clock=seed, materialize=False)
+        flagged = flag_late(windowed, rng, s, initial_clock=seed, materialize=False,
+                            rows_per_bucket=rng.stretch(counts["n"], ROWS_PER_CLOCK_TASK))
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             summary = flagged.agg(F.unix_micros(F.max("window_start")).alias("newest"),
