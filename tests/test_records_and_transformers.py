@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 from windtally.operators import encode, transform, uploads
+from windtally.operators.arrival import ArrivalRange
 from windtally.plans import batch
 
 # Made-up labels with quotes, backslashes, control and non-ASCII characters.
@@ -78,6 +79,19 @@ def test_each_part_of_a_keyed_copy_has_its_own_task(spark, scratch_dir):
     assert sorted(int(f.rsplit("/part-", 1)[1][:5]) for f in files) == list(range(10))
 
 
+def test_large_parts_of_a_keyed_copy_have_several_tasks(spark, scratch_dir):
+    """One hot key: its part is cut by arrival, and its files in order hold its sales in order."""
+    rows = spark.range(2000).selectExpr("if(id % 3 = 0, 'hot', cast(id % 97 as string)) key",
+                                        "id * 100 arrival_seq")
+    encode.write_through(rows.repartition(5), scratch_dir, 10, rng=ArrivalRange(0, 199_900), slices=4)
+    written = spark.read.parquet(scratch_dir).withColumn("f", F.input_file_name()).toPandas()
+    assert len(written) == 2000 and (written.groupby("key")["part"].nunique() == 1).all()
+    hot = written[written["key"] == "hot"]
+    assert hot["f"].nunique() == 4 and hot.groupby("f").size().max() <= 170
+    in_order = hot.sort_values("f", kind="stable")["arrival_seq"]
+    assert in_order.is_monotonic_increasing
+
+
 class CountingTransformer(transform.RecordTransformer):
     """Writes a marker file at setup and at teardown of each task."""
 
