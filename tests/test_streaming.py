@@ -323,3 +323,24 @@ def test_changelog_is_checked_after_every_batch(spark, scratch_dir):
         (1, 1, 0), (1, 2, 0), (1, 1, 1)]
     wrong = spark.read.parquet(layout.table("replay_differences")).select("key", "in_live")
     assert [tuple(r) for r in wrong.collect()] == [("z", False)]
+
+
+def written_in_order(monkeypatch, spark, tmp_path, **options):
+    """Run one micro-batch; the tables it wrote with their rows, and what stood there before."""
+    written, write = [], st._write_batch
+    layout = st.StoreLayout(str(tmp_path / "store"))
+
+    def record(df, path, batch_id):
+        written.append((Path(path).name, df, Path(layout.positions).exists()))
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(st, "_write_batch", record)
+    st.StatisticsStore(layout, decode_mode=decode.LENIENT, **options).process_batch(
+        deliveries(spark), 0)
+    return written
+
+
+def test_trace_in_place_needs_no_sort(spark, tmp_path, monkeypatch):
+    written = written_in_order(monkeypatch, spark, tmp_path, mode=st.UNPREDICTABLE)
+    trace = {name: df for name, df, _ in written}["trace"]
+    assert "Sort [arrival_seq" not in trace._jdf.queryExecution().optimizedPlan().toString()

@@ -308,16 +308,20 @@ class StatisticsStore:
             copy = encode.read_through(
                 keyed.sparkSession, location,
                 T.StructType(keyed.schema.fields + [T.StructField("part", T.IntegerType())]))
+            keyed = copy.select(*keyed.columns)
             placed = (copy.repartition(self.through_partitions, "part")
                       .sortWithinPartitions("part", "key", "arrival_seq")
                       .select(*keyed.columns))
         else:
             placed = keyed.sortWithinPartitions("arrival_seq")
         if self.trace:
-            # In place, a copied record is transformed like any other, and collapsed only here.
-            _write_batch(transform.trace_records(placed, label).select("arrival_seq", "trace")
-                         .dropDuplicates(["arrival_seq"]), self.layout.table("trace"), batch_id)
-        return transform.transform_records(placed, self.factory)
+            lines = transform.trace_records(keyed, label).select("arrival_seq", "trace")
+            if self.mode == UNPREDICTABLE:
+                lines = lines.distinct()
+            _write_batch(lines, self.layout.table("trace"), batch_id)
+        done = transform.transform_records(placed, self.factory)
+        # In place, a copied record is transformed like any other, and collapsed only here.
+        return done.dropDuplicates(["arrival_seq"]) if self.mode == UNPREDICTABLE else done
 
     # ------------------------------------------------------------------ one micro-batch
 
