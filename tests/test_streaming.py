@@ -340,6 +340,13 @@ def written_in_order(monkeypatch, spark, tmp_path, **options):
     return written
 
 
+def test_positions_are_remembered_after_the_statistics(spark, tmp_path, monkeypatch):
+    """Remembering them drops the cached sales, which the statistics would decode again."""
+    written = written_in_order(monkeypatch, spark, tmp_path, exactly_once=True)
+    assert {name: positions for name, _, positions in written}["progress"] is False
+    assert (tmp_path / "store/checkpoint/store/positions").exists()
+
+
 def test_trace_in_place_needs_no_sort(spark, tmp_path, monkeypatch):
     written = written_in_order(monkeypatch, spark, tmp_path, mode=st.UNPREDICTABLE)
     trace = {name: df for name, df, _ in written}["trace"]
