@@ -3,6 +3,7 @@
 import pytest
 
 from windtally.functions import decoded_payload, sale_key
+from windtally.functions.payload import SALE_FIELDS, plain_payload
 
 # (year, make, expected key); white space, case, nulls and separator collisions.
 KEY_CASES = [
@@ -77,3 +78,24 @@ def test_decode_payload(spark, payload, expected):
         assert (row["id"], row["make"], row["year"]) == expected
     else:
         assert row["reason"] == expected
+
+
+# Payloads that are taken apart without a parser, and near ones that must not be. Made up.
+PLAIN_CASES = [
+    ('{"id":"1","make":"","year":2020}', True), ('{"x":-0.50,"year":1.10,"id":true}', True),
+    ('﻿ { "make" : "a:b,c}" , "id" : "id" } ', True), ('{"id":"1","id":"2"}', True),
+    ('{"id":null}', False), ('{"id":"a\\n"}', False), ('{"id":01}', False), ('{"id":"1",}', False),
+    ('{"id":"a\tb"}', False), ('{"id":{"id":"1"}}', False), ('{"id":"1"} x', False), (None, False),
+]
+
+
+@pytest.mark.parametrize("payload,plain", PLAIN_CASES)
+def test_plain_payload_gives_the_parsers_fields(spark, payload, plain):
+    df = spark.createDataFrame([(payload,)], "v string")
+    row = df.select(plain_payload("v").alias("p"), decoded_payload("v").alias("d")).first()
+    assert row["p"]["plain"] is plain
+    assert row["p"]["rest"] == (None if plain else payload)
+    if plain:
+        assert row["d"]["reason"] is None
+        assert [row["p"][f"plain_{name}"] for name in SALE_FIELDS] == \
+            [row["d"][name] for name in SALE_FIELDS]

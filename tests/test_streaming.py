@@ -340,6 +340,13 @@ def written_in_order(monkeypatch, spark, tmp_path, **options):
     return written
 
 
+def test_live_windows_are_saved_after_closed_ones(spark, tmp_path, monkeypatch):
+    """Saving them drops the cached statistics, which the closed windows would compute again."""
+    names = [name for name, _, _ in
+             written_in_order(monkeypatch, spark, tmp_path, publish_closed=True)]
+    assert names[-3:] == ["closed_windows", "live", "progress"]
+
+
 def test_positions_are_remembered_after_the_statistics(spark, tmp_path, monkeypatch):
     """Remembering them drops the cached sales, which the statistics would decode again."""
     written = written_in_order(monkeypatch, spark, tmp_path, exactly_once=True)
@@ -351,3 +358,15 @@ def test_trace_in_place_needs_no_sort(spark, tmp_path, monkeypatch):
     written = written_in_order(monkeypatch, spark, tmp_path, mode=st.UNPREDICTABLE)
     trace = {name: df for name, df, _ in written}["trace"]
     assert "Sort [arrival_seq" not in trace._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("clock", [None, T0 + timedelta(seconds=600)])
+def test_late_sales_are_split_as_flagged(spark, clock):
+    sales = windows.assign_windows(keyed.keyed_sales(
+        decode.decode_sales(deliveries(spark)))).persist()
+    rng, seed = arrival_range(sales), None if clock is None else F.lit(clock)
+    flagged = lateness.flag_late(sales, rng, initial_clock=seed)
+    on_time, late = lateness.split_late(sales, lateness.first_arrivals(sales), rng,
+                                        initial_clock=seed)
+    assert_same_rows(on_time.toPandas(), flagged.where("not late").toPandas()[on_time.columns])
+    assert_same_rows(late.toPandas(), flagged.where("late").toPandas()[late.columns])

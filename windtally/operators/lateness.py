@@ -52,16 +52,50 @@ def flag_late(
     return clocked.withColumn("late", F.unix_micros("window_start") <= expired_before)
 
 
+def first_arrivals(windowed: DataFrame) -> DataFrame:
+    """For each window start, the arrival position of its first sale: window_start, arrival_seq.
+
+    The clock depends on nothing else.
+    """
+    return windowed.groupBy("window_start").agg(F.min("arrival_seq").alias("arrival_seq"))
+
+
 def last_chances(windowed: DataFrame, settings: StatsSettings = StatsSettings()) -> DataFrame:
     """For each window start, the arrival position at which it expired: window_start, expired_at.
 
     A window expires with the first sale of any window that starts R or more after it. So one
     minimum per window tells, and no sale needs a clock of its own. Null while a window is live.
     """
-    firsts = windowed.groupBy("window_start").agg(F.min("arrival_seq").alias("first"))
-    later = Window.orderBy(F.unix_micros("window_start")).rangeBetween(
-        settings.retention_us, Window.unboundedFollowing)
-    return firsts.select("window_start", F.min("first").over(later).alias("expired_at"))
+    # Newest first, so that the later windows of a row are a growing frame, summed up as it grows.
+    later = Window.orderBy(-F.unix_micros("window_start")).rangeBetween(
+        Window.unboundedPreceding, -settings.retention_us)
+    return first_arrivals(windowed).select(
+        "window_start", F.min("arrival_seq").over(later).alias("expired_at"))
+
+
+def split_late(windowed: DataFrame, firsts: DataFrame, rng: ArrivalRange,
+               settings: StatsSettings = StatsSettings(), initial_clock: Column | None = None,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """The sales on time, and the late ones with their clock_start, as `flag_late` tells them.
+
+    `firsts` from `first_arrivals` decides which sales are late. Only these are then put in order
+    to find their clock, together with the first sale of each window, which moves it. Each sale
+    must be one row.
+    """
+    chances = last_chances(firsts, settings).join(
+        firsts.withColumnRenamed("arrival_seq", "_first"), "window_start")
+    late = F.coalesce(F.col("arrival_seq") >= F.col("expired_at"), F.lit(False))
+    if initial_clock is not None:
+        late |= (F.unix_micros("window_start")
+                 <= F.unix_micros(initial_clock) - F.lit(settings.retention_us))
+    marked = windowed.join(chances, "window_start").withColumn("_late", late)
+    clocked = flag_late(
+        marked.where(F.col("_late") | (F.col("arrival_seq") == F.col("_first")))
+        .select(*windowed.columns),
+        rng, settings, initial_clock=initial_clock, materialize=False,
+        rows_per_bucket=rows_per_bucket)
+    return (marked.where(~F.col("_late")).select(*windowed.columns),
+            clocked.where(F.col("late")).drop("late"))
 
 
 def on_time(windowed: DataFrame, chances: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ windows from one batch to the next:
    quarantine table),
 3. key the sales and optionally run the record transformer, regrouped by key through a durable
    copy ('predictable') or in place ('unpredictable'),
-4. flag late sales with the clock seeded from the previous batch and write them to a side
+4. find late sales with the clock seeded from the previous batch and write them to a side
    table,
 5. aggregate the on-time sales, add them to the live windows of the previous batch, write the
    changed statistics to the changelog and merge them into the history table,
@@ -46,7 +46,7 @@ from pyspark.sql import types as T
 from windtally.operators import decode, encode, transform
 from windtally.operators.arrival import ArrivalRange
 from windtally.operators.keyed import KEYED_COLUMNS, rekey
-from windtally.operators.lateness import flag_late, last_chances
+from windtally.operators.lateness import first_arrivals, last_chances, split_late
 from windtally.operators.windows import STAT_COLUMNS, assign_windows, window_statistics
 from windtally.settings import StatsSettings, ensure_checkpoint_dir
 from windtally.sources.tables import spread
@@ -378,7 +378,7 @@ class StatisticsStore:
                          self.layout.bad_reasons, batch_id)
         valid = decoded.where(F.col("reason").isNull()).drop("reason", "msg_value")
         keyed = self._transformed(
-            rekey(valid).select(*KEYED_COLUMNS, "topic_partition", "topic_offset"), batch_id)
+            valid.select(*KEYED_COLUMNS, "topic_partition", "topic_offset"), batch_id)
         if self.mode != NONE:
             # Read twice below; the record transformer must see each record once.
             keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -387,26 +387,26 @@ class StatisticsStore:
         prev_clock = None if prev is None else prev["clock"]
         seed = F.timestamp_micros(F.lit(prev_clock)) if prev_clock is not None else None
         rng = ArrivalRange(int(counts["lo"] or 0), int(counts["hi"] or 0))
-        flagged = flag_late(windowed, rng, s, initial_clock=seed, materialize=False,
-                            rows_per_bucket=rng.stretch(counts["n"], ROWS_PER_CLOCK_TASK))
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        firsts = first_arrivals(windowed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            summary = flagged.agg(F.unix_micros(F.max("window_start")).alias("newest"),
-                                  F.count(F.when(F.col("late"), 1)).alias("late")).first()
-            if summary["late"]:
-                _write_batch(flagged.where(F.col("late")).select(*LATE_COLUMNS),
-                             self.layout.table("late_sales"), batch_id)
-            clock = max([c for c in (prev_clock, summary["newest"]) if c is not None],
-                        default=None)
-            self._merge(spark, window_statistics(flagged.where(~F.col("late")), s), prev, clock,
-                        batch_id, flagged)
+            newest = firsts.agg(F.unix_micros(F.max("window_start"))).first()[0]
+            clock = max([c for c in (prev_clock, newest) if c is not None], default=None)
+            on_time, late = split_late(
+                windowed, firsts, rng, s, initial_clock=seed,
+                rows_per_bucket=rng.stretch(counts["n"], ROWS_PER_CLOCK_TASK))
+            late = late.select(*LATE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+            late_sales = late.count()
+            if late_sales:
+                _write_batch(late, self.layout.table("late_sales"), batch_id)
+            late.unpersist()
+            self._merge(spark, window_statistics(on_time, s), prev, clock, batch_id, firsts)
         finally:
-            flagged.unpersist()
+            firsts.unpersist()
             keyed.unpersist()
 
         prev_seq = None if prev is None else prev["last_seq"]
         last_seq = max([v for v in (prev_seq, counts["hi"]) if v is not None], default=None)
-        self._finish(spark, batch_id, clock, last_seq, counts["n"], counts["bad"], summary["late"])
+        self._finish(spark, batch_id, clock, last_seq, counts["n"], counts["bad"], late_sales)
 
     def _finish(self, spark: SparkSession, batch_id: int, *record) -> None:
         """Write the progress record, given in the order of its schema. Then remove what no retry
@@ -421,24 +421,25 @@ class StatisticsStore:
             self.runs.remove(old)
         self.runs.append(batch_id)
 
-    def _publish_closed(self, closed: DataFrame, flagged: DataFrame, batch_id: int) -> None:
+    def _publish_closed(self, closed: DataFrame, old: DataFrame, firsts: DataFrame, batch_id: int
+                        ) -> None:
         """Append the final statistics of windows that closed in this batch, with the sale that
-        closed them. A retried batch leaves alone what it has published already."""
+        closed them. These windows are among the live ones before it, `old`, and those of its sales.
+        A retried batch leaves alone what it has published already."""
         table = self.layout.table("closed_windows")
         before = read_table(closed.sparkSession, table, CLOSED_SCHEMA)
         if before is not None and not before.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        starts = closed.select("window_start", F.lit(None).cast("bigint").alias("arrival_seq"))
-        ends = last_chances(flagged.select("window_start", "arrival_seq").unionByName(starts),
-                            self.settings)
+        starts = old.select("window_start", F.lit(None).cast("bigint").alias("arrival_seq"))
+        ends = last_chances(firsts.unionByName(starts), self.settings)
         _write_batch(closed.join(ends, "window_start").withColumnRenamed("expired_at", "closed_seq")
                      .select(*CLOSED_SCHEMA.fieldNames()), table, batch_id)
 
     def _merge(self, spark: SparkSession, stats: DataFrame, prev, clock, batch_id: int,
-               flagged: DataFrame | None = None) -> None:
+               firsts: DataFrame | None = None) -> None:
         """Add the batch's statistics to the live windows, log and publish the changes.
 
-        Closed windows are only published with `flagged`, the sales that `stats` came from.
+        Closed windows are only published with `firsts`, the first arrivals of the batch's windows.
         """
         s = self.settings
         old = self.previous_live(spark, prev).alias("o")
@@ -463,13 +464,14 @@ class StatisticsStore:
                 live = merged.where(F.lit(False))
             else:
                 live = merged.where(F.unix_micros("window_start") > clock - s.retention_us)
-            _write_batch(live.select(*STAT_COLUMNS), self.layout.live_state, batch_id)
-            if self.publish_closed and flagged is not None and clock is not None:
+            if self.publish_closed and firsts is not None and clock is not None:
                 self._publish_closed(merged.where(
-                    F.unix_micros("window_start") <= clock - s.retention_us), flagged, batch_id)
+                    F.unix_micros("window_start") <= clock - s.retention_us), old, firsts, batch_id)
             if self.publish_live:
                 live.select(*STAT_COLUMNS).write.mode("overwrite").parquet(
                     self.layout.table("live_stats"))
+            # Last, as a write to a table drops what is cached of it, and `merged` reads this one.
+            _write_batch(live.select(*STAT_COLUMNS), self.layout.live_state, batch_id)
         finally:
             merged.unpersist()
 
