@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import tempfile
 import uuid
 
@@ -127,6 +128,26 @@ def test_transform_by_key_places_keys_and_orders(spark):
     assert len(opens) == out["task"].nunique()
 
 
+def test_transform_by_key_sorts_a_hot_key_in_slices(spark):
+    """Half of the sales have one key; some have none, and some arrival positions come twice."""
+    sales = spark.range(30_000).selectExpr(
+        "id - id % 5 % 2 arrival_seq", "if(id % 2 = 0, 'hot', nullif(concat('k', id % 97), 'k7')) key",
+        "if(id % 11 = 0, null, cast(id as string)) id", "timestamp_seconds(id) ts").repartition(6)
+    out = transform.transform_by_key(sales, tasks=3, slices=7)
+    lines = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if re.search(r"Sort \[.*arrival_seq", line)]
+    assert below and all("rangepartitioning" in line for line in below)
+
+    assert_same_rows(out.drop("task", "seen").toPandas(), sales.toPandas())
+    placed = out.withColumn("part", F.expr("pmod(hash(key), 3)")).orderBy("task", "seen").collect()
+    assert all(r["task"] == r["part"] for r in placed)
+    for task in range(3):
+        rows = [r for r in placed if r["task"] == task]
+        assert [r["seen"] for r in rows] == list(range(1, len(rows) + 1))
+        order = [(r["key"] or "", r["arrival_seq"]) for r in rows]
+        assert order == sorted(order)
+
+
 def test_transform_in_place_and_trace(spark):
     out = batch.transform_in_place(spark, data_dir("sf0.001")).toPandas()
     assert out["arrival_seq"].is_unique
